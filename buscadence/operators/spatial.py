@@ -36,7 +36,8 @@ def nearest_within_radius(
 
     ``lat`` and ``lon`` name the coordinates of the points; those of the sites are always called
     ``lat`` and ``lon``. A site serves only points that equal it in ``keys``. ``nearest`` is a struct
-    of ``distance_m`` and the sites' other columns, whose lowest values, in column order, break ties.
+    of ``distance_m``, the site's other columns and its position. Of equally near sites, the one with
+    the lowest values in that order wins.
     """
     if radius_m < 0:
         raise ValueError(f"radius_m must not be negative, got {radius_m}")
@@ -47,7 +48,8 @@ def nearest_within_radius(
 
     def candidate(site: Column) -> Column:
         distance_m = haversine_km(F.col(lat), F.col(lon), site["lat"], site["lon"]) * 1000
-        return F.struct(distance_m.alias("distance_m"), *(site[name].alias(name) for name in details))
+        fields = (site[name].alias(name) for name in (*details, "lat", "lon"))
+        return F.struct(distance_m.alias("distance_m"), *fields)
 
     in_range = F.col("nearest.distance_m") <= radius_m
 

@@ -19,6 +19,18 @@ from buscadence.sources.gtfs import TRIP, Timetables
 # Scheduled speeds outside this range, in km/h, are registration errors.
 PLAUSIBLE_SPEED_KMH = (1, 80)
 
+SERVICE_SCHEMA = """
+    feed_id string, trip_id string, route_id string, service_id string, direction_id string, shape_id string,
+    n_stops bigint, start_s double, end_s double, origin_stop string, dest_stop string, duration_min double,
+    length_km double, corridor_share double, main_corridor string,
+    route_short_name string, route_long_name string,
+    origin_lat double, origin_lon double, origin_routes bigint,
+    dest_lat double, dest_lon double, dest_routes bigint,
+    origin_center_km double, dest_center_km double, speed_kmh double, stops_per_km double,
+    operating_area string, line_type string, day_type string, direction string,
+    start_hour int, day_period string, headway_s double
+"""
+
 
 def frequency_bands(frequencies: DataFrame) -> DataFrame:
     """One band per frequency row with a valid start and headway. A band counts for its start hour only."""

@@ -21,6 +21,7 @@ _CSV_DIALECT = {
 }
 # CSV with quoted line breaks cannot be split, so files are kept small enough for one task each.
 _CSV_RECORDS_PER_FILE = 1_000_000
+_BYTES_PER_BATCH = 256 * 2**30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -36,6 +37,14 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(files.require(spark, path, what))
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: str, what: str) -> DataFrame:
+    """Read a Parquet file, or the files arriving in a folder, as a stream of bounded batches."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    # The file source rejects the path of a single file, but accepts a pattern that matches just it.
+    folder, _, name = files.require(spark, path, what).rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder or '.'}/{{{name}}}")
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of the previous output and return the stored table."""
     spark = rows.sparkSession
@@ -43,10 +52,9 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so joins with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
     return spark.range(0).select(*columns).limit(0)
 
 
