@@ -28,7 +28,7 @@ def feature_frame(table: DataFrame, spec: FeatureSpec = DEFAULTS.features, keep:
     Numbers become doubles with null for anything not finite, and categories become text. Nothing
     is imputed, since that has to be learned from training rows alone.
     """
-    require_columns(table, [*keep, *spec.group, *spec.inputs, spec.target], "the band table")
+    require_columns(table, [*keep, *spec.columns], "the band table")
     return usable_bands(table, spec).select(
         *(name for name in dict.fromkeys([*keep, *spec.group]) if name not in spec.inputs),
         *(finite(F.col(name)).alias(name) for name in spec.numeric),

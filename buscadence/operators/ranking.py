@@ -13,6 +13,7 @@ from buscadence.runtime import materialize
 
 # monotonically_increasing_id puts the partition number above this many bits of row number.
 _ROW_NUMBER_BITS = 33
+_COPIES_PER_BLOCK = 4096
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -47,6 +48,23 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return ranked.join(shifted, ["position", *keys], "left").select(*rows.columns, "previous")
 
 
+def with_copy_number(rows: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which counts equal rows from 0 and so gives each row an identity made of content.
+
+    Equal rows are counted and then generated again in blocks, so a huge group of copies is not
+    numbered by one task.
+    """
+    n_copies, first = F.col("_n_copies"), F.col("_first_copy")
+    block_starts = F.sequence(F.lit(0), n_copies - 1, F.lit(_COPIES_PER_BLOCK))
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_n_copies"))
+        .withColumn("_first_copy", F.explode(block_starts))
+        .repartition(first, *rows.columns)
+        .select(*rows.columns, F.explode(F.sequence(first, F.least(first + _COPIES_PER_BLOCK, n_copies) - 1)).alias("copy_no"))
+    )
+
+
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows under ``order``, with ``place`` from 1. Each task forwards at most ``k``."""
     place = F.row_number().over(Window.orderBy(*order))

@@ -9,7 +9,7 @@ from buscadence.plans import fleet
 from buscadence.plans import observed_headways as tracking
 from buscadence.plans.service import service_table
 from buscadence.runtime import materialize, scratch_folder, spread
-from buscadence.sources.corridors import read_corridor_tables
+from buscadence.sources.corridors import read_corridor_stops
 from buscadence.sources.gtfs import Timetables
 from buscadence.sources.snapshots import read_polls, stream_polls
 from buscadence.sources.tables import table_path
@@ -61,7 +61,7 @@ def fleet_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_corridor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the polls as a stream and return the buses sighted per corridor and hour."""
     return streams.count_corridor_sightings(
-        _arriving(spark, data_dir), read_corridor_tables(spark, data_dir), scratch_folder(spark, "fleet-corridors")
+        _arriving(spark, data_dir), read_corridor_stops(spark, data_dir), scratch_folder(spark, "fleet-corridors")
     )
 
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buscadence.jobs.transform import write_service_table
 from buscadence.plans import feed_checks, service, stops, summaries, trips
+from buscadence.queries.inputs import current_service
 from buscadence.runtime import scratch_folder
 from buscadence.settings import DEFAULTS
-from buscadence.sources.corridors import read_corridor_tables
+from buscadence.sources.corridors import read_corridor_stops
 from buscadence.sources.gtfs import TRIP, Timetables
 
 
 def service_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform stage and return the stored table of plausible bands."""
-    feeds, corridor_stops = Timetables.from_parquet(spark, data_dir), read_corridor_tables(spark, data_dir)
+    feeds, corridor_stops = Timetables.from_parquet(spark, data_dir), read_corridor_stops(spark, data_dir)
     return write_service_table([feeds], corridor_stops, scratch_folder(spark, "service-table")).table
 
 
@@ -124,11 +125,6 @@ def corridor_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.corridor_service_summary(current_service(spark, data_dir))
 
 
-def current_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service table as a plan, so that joins whose columns go unused are pruned."""
-    return service.service_table(Timetables.from_parquet(spark, data_dir), read_corridor_tables(spark, data_dir))
-
-
 def _feeds_and_matches(spark: SparkSession, data_dir: str) -> tuple[Timetables, DataFrame]:
-    feeds, corridor_stops = Timetables.from_parquet(spark, data_dir), read_corridor_tables(spark, data_dir)
+    feeds, corridor_stops = Timetables.from_parquet(spark, data_dir), read_corridor_stops(spark, data_dir)
     return feeds, stops.match_corridors(feeds.stops, corridor_stops, DEFAULTS.city.corridor_radius_m)

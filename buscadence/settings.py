@@ -51,6 +51,10 @@ class FeatureSpec:
     def inputs(self) -> tuple[str, ...]:
         return (*self.numeric, *self.categorical)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys([*self.group, *self.inputs, self.target]))
+
 
 @dataclass(frozen=True)
 class Training:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buscadence.functions.parsing import is_finite, number
@@ -52,6 +56,13 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows, such as a model's coefficients, as a table. Going through Arrow starts no Python task."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so joins with it cost nothing."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
@@ -83,6 +94,12 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     )
 
 
+def write_summary_csv(summary: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Write an aggregate that is small enough to be read by people as a single sorted file."""
+    single = summary.repartition(1)
+    write_csv(single.sortWithinPartitions(*order) if order else single, path)
+
+
 def read_csv(
     spark: SparkSession, path: str, what: str, types: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -93,10 +110,21 @@ def read_csv(
     """
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
     types = types or {}
-    text = require_columns(reader.csv(files.require(spark, path, what)), types, what)
+    return cast_text(require_columns(reader.csv(files.require(spark, path, what)), types, what), types)
+
+
+def cast_text(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give text columns their declared ``types``; a field that does not parse becomes null."""
     return text.withColumns({name: _typed(_column(name), kind) for name, kind in types.items()})
 
 
+def write_json_document(spark: SparkSession, document: Mapping[str, Any], path: str) -> None:
+    """Write one small JSON document as the only data file of the folder ``path``."""
+    text = json.dumps(document, indent=2, ensure_ascii=False)
+    single_row = spark.range(1, numPartitions=1).select(F.lit(text))
+    single_row.write.mode("overwrite").text(files.replaceable(spark, path))
+
+
 def _typed(text: Column, kind: str) -> Column:
     if kind == "double":
         return number(text)
