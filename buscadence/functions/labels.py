@@ -56,8 +56,7 @@ def day_class(moment: Column) -> Column:
 
 def hour_start(moment: Column) -> Column:
     """A wall-clock time cut to the hour. ``date_trunc`` would pass it through the session's time zone."""
-    zero = F.lit(0)
-    return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(zero, F.hour(moment))
+    return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(moment))
 
 
 def direction_label(direction_id: Column) -> Column:

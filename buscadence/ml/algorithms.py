@@ -69,7 +69,7 @@ def _tree(context: FitContext, max_depth: int | None = None, max_bins: int = 32)
 
 
 def _forest(
-    context: FitContext, min_leaf_rows: int = 1, trees: int = 200, max_depth: int = 7, max_bins: int = 32
+    context: FitContext, min_leaf_rows: int = 1, trees: int = 200, max_depth: int = 6, max_bins: int = 32
 ) -> Regressor:
     """Trees on bootstrap samples, each free to split on any input."""
     return RandomForestRegressor(
@@ -78,6 +78,8 @@ def _forest(
         featureSubsetStrategy="all",
         maxDepth=max_depth,
         maxBins=max_bins,
+        cacheNodeIds=True,
+        maxMemoryInMB=64,
         seed=context.seed,
     )
 

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here rows are first
 reduced to counts per distinct value. While some group still has too many values, it is cut into
-slices, and each slice that holds none of the wanted ranks is replaced by a single value with the
-slice's total count. That leaves the wanted order statistics as they were, so the last step can use
+slices, and each run of slices that holds none of the wanted ranks is replaced by a single value with
+their total count. That leaves the wanted order statistics as they were, so the last step can use
 ``percentile`` on a bounded number of values.
 """
 
@@ -97,8 +97,10 @@ def _merge_unwanted_slices(counts: DataFrame, probabilities: Sequence[float], ma
     first_rank = last_rank - F.col("n") + 1
     targets = [(F.sum("n").over(group) - 1) * probability for probability in probabilities]
     wanted = reduce(or_, ((first_rank <= F.ceil(rank)) & (F.floor(rank) <= last_rank) for rank in targets))
-    totals = sliced.groupBy("_group", "slice").agg(F.min("value").alias("value"), F.sum("n").alias("n"))
-    slices = totals.withColumn("wanted", wanted)
+    as_one_value = F.min("value").alias("value"), F.sum("n").alias("n")
+    totals = sliced.groupBy("_group", "slice").agg(*as_one_value)
+    slices = totals.withColumn("wanted", wanted).withColumn("run", F.count_if("wanted").over(group.orderBy("slice")))
 
     kept = skew_join(sliced, slices.where("wanted").select("_group", "slice"), ["_group", "slice"])
-    return kept.select(*counts.columns).unionByName(slices.where(~F.col("wanted")).select(*counts.columns))
+    merged = slices.where(~F.col("wanted")).groupBy("_group", "run").agg(*as_one_value)
+    return kept.select(*counts.columns).unionByName(merged.drop("run"))

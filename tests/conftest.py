@@ -3,6 +3,7 @@ import os
 import pytest
 
 from buscadence.runtime import build_session
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +30,11 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A folder with small made-up versions of all tables, full of odd rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    made_up.write_all_tables(folder)
+    return str(folder)

@@ -3,8 +3,10 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -62,6 +64,14 @@ def configured(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def interrupted(owner, step):
+    """Expect the block to fail as if the application had stopped on reaching ``owner.step``."""
+    stop = mock.patch.object(owner, step, side_effect=RuntimeError("made-up stop"))
+    with stop, pytest.raises(Exception, match="made-up stop"):
+        yield
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
