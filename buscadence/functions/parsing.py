@@ -24,10 +24,18 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text is finite and decimal, with optional sign, point and exponent.
+
+    To drop the other rows, filter on this and then cast: a filter on :func:`number` would be pushed
+    below its projection, and every row would be parsed twice.
+    """
+    return text.rlike(_NUMBER) & is_finite(text.try_cast("double"))
+
+
 def number(text: Column) -> Column:
-    """Finite decimal text, with optional sign, point and exponent, as a double."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(value), value)
+    """Text for which :func:`is_number` holds, as a double."""
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def sequence_number(text: Column) -> Column:
@@ -35,18 +43,22 @@ def sequence_number(text: Column) -> Column:
     return F.when(text.rlike(_SEQUENCE_NUMBER), text.try_cast("int"))
 
 
+def is_service_time(text: Column) -> Column:
+    """Whether the text is ``H:M:S``, with one to three digits each. Night trips carry hours beyond 23."""
+    return text.rlike(_SERVICE_TIME)
+
+
 def service_seconds(text: Column) -> Column:
-    """``H:M:S`` as whole seconds into the service day. Night trips carry hours beyond 23."""
+    """Text for which :func:`is_service_time` holds, as whole seconds into the service day."""
+    return F.when(is_service_time(text), checked_service_seconds(text))
+
+
+def checked_service_seconds(text: Column) -> Column:
+    """:func:`service_seconds` for rows that have already been filtered on :func:`is_service_time`."""
     hours = F.substring_index(text, ":", 1).try_cast("int")
     minutes = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("int")
     seconds = F.substring_index(text, ":", -1).try_cast("int")
-    return F.when(text.rlike(_SERVICE_TIME), hours * 3600 + minutes * 60 + seconds)
-
-
-def category_text(value: Column) -> Column:
-    """A category of any type as text. Missing stays missing: a NaN does not become the text 'NaN'."""
-    text = value.cast("string")
-    return F.when(~(F.typeof(value).isin("double", "float") & (text == "NaN")), text)
+    return hours * 3600 + minutes * 60 + seconds
 
 
 def empty_as_null(text: Column) -> Column:

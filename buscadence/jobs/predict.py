@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from buscadence.ml.model import PREDICTED, load_model
+from buscadence.ml.algorithms import PREDICTED
+from buscadence.ml.model import load_model
 from buscadence.settings import DEFAULTS, FeatureSpec
 from buscadence.sources.bands import read_band_csv
 from buscadence.sources.tables import require_columns, write_csv

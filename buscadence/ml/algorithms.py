@@ -1,120 +1,212 @@
-"""The five regressors, their default grids, and how their parameters map to Spark ML's."""
+"""The five algorithms with their default grids.
+
+A learner prepares its training rows once and can then be fitted with any parameters. Each fit is a
+stock ``PipelineModel`` that takes raw bands and adds ``predicted_s``. Headways are skewed, so it is
+their logarithm that is learned, and the model turns its output back into seconds.
+"""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from itertools import product
-from typing import Any, NamedTuple
+from typing import Any, ClassVar
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
     LinearRegression,
     RandomForestRegressor,
+    RegressionModel,
     Regressor,
 )
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from buscadence.functions.parsing import is_finite
+from buscadence.ml import normal_equations
+from buscadence.ml.encoding import VECTOR, Encoding, Term
+from buscadence.operators.ranking import with_copy_number
+from buscadence.runtime import materialize
+from buscadence.settings import Settings
 
 Parameters = Mapping[str, Any]
 Grid = Mapping[str, Sequence[Any]]
 
-_DEEPEST_TREE = 30
-_LINEAR_SOLVER = {"standardization": False, "maxIter": 5000, "tol": 1e-13}
+PREDICTED = "predicted_s"
+LABEL = "_label"
 
+_OUTPUT = "_output"
+_DEEPEST_TREE = 30
+_FEWEST_ROWS_PER_TREE_TASK = 5_000
+_MOST_ROWS_PER_TREE_TASK = 1_000_000
 
-class FitContext(NamedTuple):
-    """What a regressor needs to know about the rows it is going to be fitted on."""
-
-    n_rows: int
-    label_sd: float
-    seed: int
 
+class Learner(ABC):
+    """An algorithm bound to training ``rows`` and to the ``encoding`` learned from them."""
 
-@dataclass(frozen=True)
-class Algorithm:
-    """``build`` takes a :class:`FitContext` and keyword parameters, and returns the unfitted regressor."""
+    default_grid: ClassVar[Grid]
 
-    build: Callable[..., Regressor]
-    default_grid: Grid
-    grows_trees: bool
+    def __init__(self, rows: DataFrame, encoding: Encoding, settings: Settings, log_target: bool = True) -> None:
+        self.encoding, self.seed, self.log_target = encoding, settings.training.seed, log_target
+        name = settings.features.target
+        label = F.log(name) if log_target else F.col(name).cast("double")
+        refusal = F.raise_error(f"{name} must be finite and above 0 in every training row")
+        self._prepare(rows.select(*settings.features.inputs, F.when(is_finite(label), label).otherwise(refusal).alias(LABEL)))
 
-    def candidates(self, grid: Grid | None = None) -> list[dict[str, Any]]:
+    @classmethod
+    def candidates(cls, grid: Grid | None = None) -> list[dict[str, Any]]:
         """Every combination in ``grid``. An empty grid is one candidate, with the default parameters."""
-        grid = self.default_grid if grid is None else grid
-        known = list(inspect.signature(self.build).parameters)[1:]
+        grid = cls.default_grid if grid is None else grid
+        known = list(inspect.signature(cls.fit).parameters)[1:]
         if invalid := [name for name, values in grid.items() if name not in known or not values]:
             raise ValueError(f"unknown or empty grid parameters {invalid}; give values for any of {known}")
         return [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
 
+    @abstractmethod
+    def fit(self) -> PipelineModel:
+        """Fit one model. Each algorithm adds its own keyword parameters."""
 
-def _ridge(context: FitContext, alpha: float = 1.0) -> Regressor:
-    """Minimizes the sum of squared errors plus ``alpha`` times the sum of squared weights.
+    @abstractmethod
+    def _prepare(self, labelled: DataFrame) -> None:
+        """Do the work on the rows that all fits share."""
 
-    Spark averages the errors and divides an L2 penalty by the label's standard deviation, so the
-    penalty has to be converted anew for each set of rows.
-    """
-    penalty = alpha * context.label_sd / context.n_rows
-    return LinearRegression(regParam=penalty, elasticNetParam=0.0, **_LINEAR_SOLVER)
+    def _prediction_sql(self, output: str) -> str:
+        return f"{'exp' if self.log_target else ''}({output}) AS {PREDICTED}"
+
+
+class Ridge(Learner):
+    """Minimizes the sum of squared errors plus ``alpha`` times the sum of squared weights."""
+
+    default_grid: ClassVar[Grid] = {"alpha": (0.1, 1.0, 10.0, 100.0)}
+
+    def fit(self, alpha: float = 1.0) -> PipelineModel:
+        """The whole model is one SQL expression, so scoring builds no vectors."""
+        prediction = self._prediction_sql(self.encoding.linear_sql(*self.weights(alpha)))
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")])
+
+    def weights(self, alpha: float) -> tuple[float, dict[Term, float]]:
+        """The intercept and the weight of each term."""
+        solution = normal_equations.solve(self._products, alpha).to_dict()
+        return solution[normal_equations.INTERCEPT], {term: solution[term.name] for term in self.encoding.terms()}
+
+    def _prepare(self, labelled: DataFrame) -> None:
+        numbers = dict(zip(self.encoding.scales, self.encoding.standardized(), strict=True))
+        products = normal_equations.sum_products(labelled, F.col(LABEL), numbers, self.encoding.tokens(), F.lit("all"))
+        self._products = products.toArrow().to_pandas()
+
+
+class VectorLearner(Learner):
+    """A Spark ML regressor on encoded vectors. They are materialized, since each fit reads them many times."""
+
+    @staticmethod
+    def regressor_of(model: PipelineModel) -> RegressionModel:
+        return model.stages[-2]
+
+    def _prepare(self, labelled: DataFrame) -> None:
+        self.vectors = materialize(self.encoding.transform(labelled).select(VECTOR, LABEL))
+
+    def _fit(self, regressor: Regressor) -> PipelineModel:
+        fitted = regressor.setParams(featuresCol=VECTOR, labelCol=LABEL, predictionCol=_OUTPUT).fit(self.vectors)
+        helpers = ", ".join([*self.encoding.helper_columns, VECTOR, _OUTPUT])
+        finish = f"SELECT * EXCEPT ({helpers}), {self._prediction_sql(_OUTPUT)} FROM __THIS__"
+        return PipelineModel([*self.encoding.stages, fitted, SQLTransformer(statement=finish)])
 
 
-def _lasso(context: FitContext, alpha: float = 1.0) -> Regressor:
+class Lasso(VectorLearner):
     """Minimizes half the mean squared error plus ``alpha`` times the sum of absolute weights."""
-    return LinearRegression(regParam=alpha, elasticNetParam=1.0, **_LINEAR_SOLVER)
 
+    default_grid: ClassVar[Grid] = {"alpha": (0.001, 0.01, 0.1)}
 
-def _tree(context: FitContext, max_depth: int | None = None, max_bins: int = 32) -> Regressor:
+    def fit(self, alpha: float = 1.0) -> PipelineModel:
+        return self._fit(LinearRegression(regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=5000, tol=1e-12))
+
+
+class TreeLearner(VectorLearner):
+    """Partitions and row order are fixed by content, so that the seed alone decides what is sampled."""
+
+    def _prepare(self, labelled: DataFrame) -> None:
+        # In each of the many jobs that grow a tree, every task ships a histogram per node, so tasks
+        # are kept few and full.
+        n_rows = self.encoding.n_rows
+        tasks = math.ceil(max(math.sqrt(n_rows / _FEWEST_ROWS_PER_TREE_TASK), n_rows / _MOST_ROWS_PER_TREE_TASK))
+        numbered = with_copy_number(labelled)
+        identity = F.xxhash64(*numbered.columns)
+        super()._prepare(numbered.repartition(tasks, identity).sortWithinPartitions(identity, *labelled.columns))
+
+
+class DecisionTree(TreeLearner):
     """One regression tree. Without a depth it grows as deep as Spark allows."""
-    return DecisionTreeRegressor(maxDepth=max_depth or _DEEPEST_TREE, maxBins=max_bins, seed=context.seed)
-
-
-def _forest(
-    context: FitContext, min_leaf_rows: int = 1, trees: int = 200, max_depth: int = 6, max_bins: int = 32
-) -> Regressor:
-    """Trees on bootstrap samples, each free to split on any input."""
-    return RandomForestRegressor(
-        numTrees=trees,
-        minInstancesPerNode=min_leaf_rows,
-        featureSubsetStrategy="all",
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        cacheNodeIds=True,
-        maxMemoryInMB=64,
-        seed=context.seed,
-    )
-
-
-def _boosting(
-    context: FitContext,
-    learning_rate: float = 0.1,
-    max_leaves: int = 31,
-    trees: int = 30,
-    min_leaf_rows: int = 20,
-    max_bins: int = 32,
-) -> Regressor:
-    """Boosted trees with squared loss. Spark grows trees by level, so 31 leaves become depth 5."""
-    return GBTRegressor(
-        lossType="squared",
-        stepSize=learning_rate,
-        maxDepth=(max_leaves - 1).bit_length(),
-        maxIter=trees,
-        minInstancesPerNode=min_leaf_rows,
-        maxBins=max_bins,
-        seed=context.seed,
-    )
-
-
-# The algorithms by the names that settings and reports use, each with its default grid.
-ALGORITHMS = {
-    "ridge": Algorithm(_ridge, {"alpha": (0.1, 1.0, 10.0, 100.0)}, grows_trees=False),
-    "lasso": Algorithm(_lasso, {"alpha": (0.001, 0.01, 0.1)}, grows_trees=False),
-    "arvore": Algorithm(_tree, {"max_depth": (4, 8, 12, None)}, grows_trees=True),
-    "floresta": Algorithm(_forest, {"min_leaf_rows": (1, 5, 20)}, grows_trees=True),
-    "boosting": Algorithm(_boosting, {"learning_rate": (0.05, 0.1), "max_leaves": (15, 31)}, grows_trees=True),
+
+    default_grid: ClassVar[Grid] = {"max_depth": (4, 8, 12, None)}
+
+    def fit(self, max_depth: int | None = None, max_bins: int = 32) -> PipelineModel:
+        return self._fit(DecisionTreeRegressor(maxDepth=max_depth or _DEEPEST_TREE, maxBins=max_bins, seed=self.seed))
+
+
+class RandomForest(TreeLearner):
+    """The mean of trees grown on bootstrap samples, each free to split on any input."""
+
+    default_grid: ClassVar[Grid] = {"min_leaf_rows": (1, 5, 20)}
+
+    def fit(self, min_leaf_rows: int = 1, trees: int = 200, max_depth: int = 6, max_bins: int = 32) -> PipelineModel:
+        forest = RandomForestRegressor(
+            numTrees=trees,
+            minInstancesPerNode=min_leaf_rows,
+            featureSubsetStrategy="all",
+            maxDepth=max_depth,
+            maxBins=max_bins,
+            cacheNodeIds=True,
+            maxMemoryInMB=64,
+            seed=self.seed,
+        )
+        return self._fit(forest)
+
+
+class Boosting(TreeLearner):
+    """Boosted trees with squared loss. Spark grows trees by level, so 31 leaves become depth 5.
+
+    Spark takes the first tree in full and fits the later ones to twice the residual, so it needs
+    far fewer trees than boosters that start from the mean.
+    """
+
+    default_grid: ClassVar[Grid] = {"learning_rate": (0.05, 0.1), "max_leaves": (15, 31)}
+
+    def fit(
+        self,
+        learning_rate: float = 0.1,
+        max_leaves: int = 31,
+        trees: int = 30,
+        min_leaf_rows: int = 20,
+        max_bins: int = 32,
+    ) -> PipelineModel:
+        booster = GBTRegressor(
+            lossType="squared",
+            stepSize=learning_rate,
+            maxDepth=(max_leaves - 1).bit_length(),
+            maxIter=trees,
+            minInstancesPerNode=min_leaf_rows,
+            maxBins=max_bins,
+            seed=self.seed,
+        )
+        return self._fit(booster)
+
+
+# The algorithms by the names that settings and reports use.
+ALGORITHMS: dict[str, type[Learner]] = {
+    "ridge": Ridge,
+    "lasso": Lasso,
+    "arvore": DecisionTree,
+    "floresta": RandomForest,
+    "boosting": Boosting,
 }
 
 
-def algorithm_named(name: str) -> Algorithm:
+def algorithm_named(name: str) -> type[Learner]:
     if name not in ALGORITHMS:
         raise ValueError(f"unknown algorithm {name!r}; choose one of {', '.join(ALGORITHMS)}")
     return ALGORITHMS[name]

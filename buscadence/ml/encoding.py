@@ -17,8 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buscadence.functions import sql_text as sql
 from buscadence.operators.joins import skew_join
-from buscadence.operators.quantiles import quantiles_of_counts
+from buscadence.operators.quantiles import ValueCounts
 from buscadence.operators.ranking import with_group_position
 from buscadence.runtime import materialize
 from buscadence.settings import FeatureSpec
@@ -37,7 +38,7 @@ _MEDIAN_ACCURACY = 10_000
 
 
 class Scale(NamedTuple):
-    """How a numeric feature is filled and scaled. ``sd`` is 0 for a constant feature."""
+    """How a numeric feature is filled and scaled. ``sd`` is 1 for a constant feature."""
 
     median: float
     mean: float
@@ -62,6 +63,12 @@ class Term(NamedTuple):
     level: str | None = None
     pooled: bool = False
 
+    @property
+    def name(self) -> str:
+        if self.pooled:
+            return f"{self.feature} (pooled)"
+        return self.feature if self.level is None else f"{self.feature}={self.level}"
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -79,6 +86,10 @@ class Encoding:
         """The imputed features, centered and divided by their population standard deviation."""
         return [F.expr(self._standardized_sql(name)).alias(name) for name in self.scales]
 
+    def tokens(self) -> list[Column]:
+        """For each category, the name of the term that a row sets. Levels without a slot name the pool."""
+        return [F.expr(self._token_sql(name)) for name in self.vocabularies]
+
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Replace each category by an array of 0 and 1. An unseen level takes the pooled slot, or none."""
         encoded = Encoding({}, self.vocabularies, self.n_rows).transform(rows)
@@ -101,11 +112,17 @@ class Encoding:
             terms += [Term(name, pooled=True)] * vocabulary.has_pool
         return terms
 
-    def without_constants(self) -> Encoding:
-        """Leave out features that never vary: they carry no signal and make normal equations singular."""
-        scales = {name: scale for name, scale in self.scales.items() if scale.sd > 0}
-        vocabularies = {name: words for name, words in self.vocabularies.items() if words.width > 1}
-        return Encoding(scales, vocabularies, self.n_rows) if scales or vocabularies else self
+    def linear_sql(self, intercept: float, weights: Mapping[Term, float]) -> str:
+        """SQL for ``intercept`` plus the weighted terms, straight from the raw columns."""
+        parts = []
+        for name, scale in self.scales.items():
+            slope = weights[Term(name)] / scale.sd
+            parts.append(f"{sql.double(slope)} * ({self._imputed_sql(name)} - {sql.double(scale.mean)})")
+        for name, vocabulary in self.vocabularies.items():
+            by_level = {level: weights[Term(name, level)] for level in vocabulary.levels}
+            parts.append(sql.lookup(_level_sql(name), by_level, weights.get(Term(name, pooled=True), 0.0)))
+        # Written with plus signs, the sum becomes one generated method too long for the JVM to compile.
+        return f"aggregate(array({', '.join(parts)}), {sql.double(intercept)}, (total, part) -> total + part)"
 
     @cached_property
     def stages(self) -> list[Transformer]:
@@ -120,7 +137,7 @@ class Encoding:
         selected = ", ".join([*numbers, f"array({tokens}) AS _tokens"])
         stages: list[Transformer] = [SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")]
         if self.vocabularies:
-            slots = [_token(term) for term in self.terms()[len(self.scales) :]]
+            slots = [term.name for term in self.terms()[len(self.scales) :]]
             stages.append(CountVectorizerModel.from_vocabulary(slots, inputCol="_tokens", outputCol="_slots"))
             inputs.append("_slots")
         return [*stages, VectorAssembler(inputCols=inputs, outputCol=VECTOR)]
@@ -131,23 +148,23 @@ class Encoding:
         return [*(f"_number_{i}" for i in range(len(self.scales))), "_tokens", *slots]
 
     def _imputed_sql(self, name: str) -> str:
-        return f"coalesce({_finite_sql(name)}, {double_sql(self.scales[name].median)})"
+        return sql.finite(name, otherwise=sql.double(self.scales[name].median))
 
     def _standardized_sql(self, name: str) -> str:
         scale = self.scales[name]
-        return f"({self._imputed_sql(name)} - {double_sql(scale.mean)}) / {double_sql(scale.sd or 1.0)}"
+        return f"({self._imputed_sql(name)} - {sql.double(scale.mean)}) / {sql.double(scale.sd)}"
 
     def _token_sql(self, name: str) -> str:
-        level, pool = _level_sql(name), _text_sql(_token(Term(name, pooled=True)))
-        if not (known := ", ".join(map(_text_sql, self.vocabularies[name].levels))):
+        level, pool = _level_sql(name), sql.text(Term(name, pooled=True).name)
+        if not (known := ", ".join(map(sql.text, self.vocabularies[name].levels))):
             return pool
-        return f"if({level} IN ({known}), concat({_text_sql(_token(Term(name, '')))}, {level}), {pool})"
+        return f"if({level} IN ({known}), concat({sql.text(Term(name, '').name)}, {level}), {pool})"
 
 
 def fit_encoding(training: DataFrame, spec: FeatureSpec, min_level_rows: int) -> Encoding:
     """Learn medians, scales and vocabularies. Levels with fewer than ``min_level_rows`` rows are pooled."""
     counts = feature_counts(training, spec).withColumn("fit", F.lit(ALL_FOLDS))
-    return _collect_encodings(materialize(counts), spec, min_level_rows)[ALL_FOLDS]
+    return _collect_encodings(counts, spec, min_level_rows)[ALL_FOLDS]
 
 
 def fit_fold_encodings(folded: DataFrame, spec: FeatureSpec, min_level_rows: int, n_folds: int) -> dict[int, Encoding]:
@@ -162,7 +179,7 @@ def fit_fold_encodings(folded: DataFrame, spec: FeatureSpec, min_level_rows: int
         .groupBy("fit", "feature", "value", "level")
         .agg(F.sum("n").alias("n"))
     )
-    return _collect_encodings(materialize(counts), spec, min_level_rows)
+    return _collect_encodings(counts, spec, min_level_rows)
 
 
 def feature_counts(rows: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ()) -> DataFrame:
@@ -170,31 +187,30 @@ def feature_counts(rows: DataFrame, spec: FeatureSpec, keys: Sequence[str] = ())
 
     A missing number has both null. A missing category has the level :data:`UNKNOWN_LEVEL`.
     """
-    cells = [f"struct({_finite_sql(name)} AS value, string(NULL) AS level)" for name in spec.numeric]
-    cells += [f"struct(double(NULL) AS value, {_level_sql(name)} AS level)" for name in spec.categorical]
-    long = rows.selectExpr(*map(_name_sql, keys), f"posexplode(array({', '.join(cells)})) AS (feature, cell)")
-    return long.groupBy(*keys, "feature", "cell.value", "cell.level").agg(F.count("*").alias("n"))
+    cells = [f"{sql.finite(name)}, string(NULL)" for name in spec.numeric]
+    cells += [f"double(NULL), {_level_sql(name)}" for name in spec.categorical]
+    stacked = ", ".join(f"{index}, {cell}" for index, cell in enumerate(cells))
+    long = rows.select(*keys, F.expr(f"stack({len(cells)}, {stacked})").alias("feature", "value", "level"))
+    return long.groupBy(long.columns).agg(F.count("*").alias("n"))
 
 
-def numeric_scales(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def numeric_scales(values: ValueCounts) -> DataFrame:
     """Per numeric feature of :func:`feature_counts`: its exact ``median``, and ``mean`` and ``sd`` once filled.
 
-    A feature without any finite value is filled with 0.
+    A feature without any finite value is filled with 0, and a constant one gets an ``sd`` of 1.
     """
-    series = [*keys, "feature"]
-    medians = quantiles_of_counts(counts.where(F.col("value").isNotNull()), series, [0.5])
     median = F.coalesce(F.col("quantiles")[0], F.lit(0.0))
     # Moments about the median do not cancel as raw ones do, and filled values add nothing to them.
     deviation = F.coalesce(F.col("value") - median, F.lit(0.0))
     shift, spread = (F.sum(F.col("n") * moment) / F.sum("n") for moment in (deviation, deviation * deviation))
     return (
-        skew_join(counts.where(F.col("level").isNull()), medians, series, "left")
-        .groupBy(*series)
+        skew_join(values.counts.where(F.col("level").isNull()), values.quantiles([0.5]), values.keys, "left")
+        .groupBy(*values.keys)
         .agg(
             F.sum("n").alias("n_rows"),
             F.min(median).alias("median"),
             (F.min(median) + shift).alias("mean"),
-            F.sqrt(spread - shift * shift).alias("sd"),
+            F.when(spread > 0, F.sqrt(spread - shift * shift)).otherwise(1.0).alias("sd"),
         )
     )
 
@@ -205,7 +221,7 @@ def level_table(training: DataFrame, spec: FeatureSpec, min_level_rows: int) ->
     pooled = F.col("n") < min_level_rows
     ranked = with_group_position(counts, ["feature"], [pooled, "level"])
     pool_slots = counts.groupBy("feature").agg(F.count_if(~pooled).alias("pool_slot"))
-    return skew_join(ranked, pool_slots, ["feature"]).select(
+    return skew_join(ranked, pool_slots, ["feature"], "left").select(
         F.lit(list(spec.categorical))[F.col("feature")].alias("feature"),
         "level",
         F.col("n").alias("n_rows"),
@@ -217,24 +233,20 @@ def level_table(training: DataFrame, spec: FeatureSpec, min_level_rows: int) ->
 def approximate_medians(training: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The imputation medians within 0.01% in rank, from one pass that shuffles only small sketches."""
     summaries = (
-        f"""struct({_text_sql(name)} AS feature, count({value}) AS n_values, count_if({value} IS NULL) AS n_missing,
+        f"""struct({sql.text(name)} AS feature, count({value}) AS n_values, count_if({value} IS NULL) AS n_missing,
             percentile_approx({value}, 0.5, {_MEDIAN_ACCURACY}) AS approx_median)"""
-        for name, value in zip(spec.numeric, map(_finite_sql, spec.numeric), strict=True)
+        for name, value in zip(spec.numeric, map(sql.finite, spec.numeric), strict=True)
     )
     return training.selectExpr(f"array({', '.join(summaries)}) AS summaries").select(F.inline("summaries"))
 
 
-def double_sql(value: float) -> str:
-    """A SQL literal that keeps every bit of ``value``."""
-    return f"double('{value!r}')"
-
-
 def _collect_encodings(counts: DataFrame, spec: FeatureSpec, min_level_rows: int) -> dict[int, Encoding]:
+    values = ValueCounts(counts, ["fit", "feature"])
     own_level = F.when(F.col("n") >= min_level_rows, F.col("level")).alias("level")
-    terms = counts.where(F.col("level").isNotNull()).groupBy("fit", "feature", own_level).agg(F.sum("n").alias("n_rows"))
+    terms = values.counts.where(F.col("level").isNotNull()).groupBy("fit", "feature", own_level).agg(F.sum("n").alias("n_rows"))
     if spec.numeric:
-        terms = terms.unionByName(numeric_scales(counts, ["fit"]), allowMissingColumns=True)
-    rows = terms.orderBy("fit", "feature", "level").take(_MAX_TERMS + 1)
+        terms = terms.unionByName(numeric_scales(values), allowMissingColumns=True)
+    rows = terms.take(_MAX_TERMS + 1)
     if not rows:
         raise ValueError("there are no training rows to learn the preprocessing from")
     if len(rows) > _MAX_TERMS:
@@ -250,30 +262,10 @@ def _encoding_of(by_feature: Mapping[str, list], spec: FeatureSpec) -> Encoding:
     scales = {name: Scale(row.median, row.mean, row.sd) for name in spec.numeric for row in by_feature[name]}
     vocabularies = {}
     for name in spec.categorical:
-        levels = [row.level for row in by_feature[name]]
-        vocabularies[name] = Vocabulary(tuple(level for level in levels if level is not None), None in levels)
+        levels = {row.level for row in by_feature[name]}
+        vocabularies[name] = Vocabulary(tuple(sorted(levels - {None})), has_pool=None in levels)
     return Encoding(scales, vocabularies, n_rows=sum(row.n_rows for row in by_feature[spec.inputs[0]]))
 
 
-def _token(term: Term) -> str:
-    return f"{term.feature} (pooled)" if term.pooled else f"{term.feature}={term.level}"
-
-
-def _finite_sql(name: str) -> str:
-    value = f"try_cast({_name_sql(name)} AS DOUBLE)"
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
-
-
 def _level_sql(name: str) -> str:
-    text = f"string({_name_sql(name)})"
-    is_nan = f"typeof({_name_sql(name)}) IN ('double', 'float') AND {text} = 'NaN'"
-    return f"coalesce(if({is_nan}, NULL, {text}), '{UNKNOWN_LEVEL}')"
-
-
-def _name_sql(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text_sql(text: str) -> str:
-    """Text from the data as a literal. Written as bytes, it needs no escaping and cannot be read as SQL."""
-    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+    return f"coalesce({sql.category(name)}, '{UNKNOWN_LEVEL}')"

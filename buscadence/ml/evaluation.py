@@ -9,7 +9,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buscadence.ml.model import PREDICTED
+from buscadence.ml.algorithms import PREDICTED
 from buscadence.operators.distributions import box_stats
 from buscadence.operators.quantiles import exact_medians
 from buscadence.operators.ranking import top_k, top_k_per_group

@@ -10,7 +10,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buscadence.functions.parsing import category_text, finite, is_finite
+from buscadence.functions import sql_text as sql
+from buscadence.functions.parsing import is_finite
 from buscadence.settings import DEFAULTS, FeatureSpec
 from buscadence.sources.tables import require_columns
 
@@ -29,11 +30,11 @@ def feature_frame(table: DataFrame, spec: FeatureSpec = DEFAULTS.features, keep:
     is imputed, since that has to be learned from training rows alone.
     """
     require_columns(table, [*keep, *spec.columns], "the band table")
-    return usable_bands(table, spec).select(
-        *(name for name in dict.fromkeys([*keep, *spec.group]) if name not in spec.inputs),
-        *(finite(F.col(name)).alias(name) for name in spec.numeric),
-        *(category_text(F.col(name)).alias(name) for name in spec.categorical),
-        F.col(spec.target).cast("double"),
+    return usable_bands(table, spec).selectExpr(
+        *(sql.identifier(name) for name in dict.fromkeys([*keep, *spec.group]) if name not in spec.inputs),
+        *(f"{sql.finite(name)} AS {sql.identifier(name)}" for name in spec.numeric),
+        *(f"{sql.category(name)} AS {sql.identifier(name)}" for name in spec.categorical),
+        f"CAST({sql.identifier(spec.target)} AS DOUBLE)",
     )
 
 

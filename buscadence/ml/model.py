@@ -1,40 +1,25 @@
-"""Fitting, saving and loading headway models.
-
-A headway model is a stock ``PipelineModel`` that takes raw bands and adds ``predicted_s``. Headways
-are skewed, so regressors learn their logarithm and the last stage turns the output back into seconds.
-"""
+"""Fitting, saving and loading single headway models."""
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import RegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buscadence.ml.algorithms import Algorithm, FitContext, Parameters, algorithm_named
-from buscadence.ml.encoding import VECTOR, Encoding, double_sql, fit_encoding
-from buscadence.operators.quantiles import quantiles_of_counts, value_counts
-from buscadence.operators.ranking import with_copy_number
-from buscadence.runtime import materialize
+from buscadence.functions import sql_text as sql
+from buscadence.ml.algorithms import PREDICTED, Parameters, algorithm_named
+from buscadence.ml.encoding import fit_encoding
+from buscadence.operators.quantiles import ValueCounts
 from buscadence.settings import DEFAULTS, FeatureSpec, Settings
 from buscadence.sources import files
 from buscadence.sources.tables import write_json_document
 
-PREDICTED = "predicted_s"
-# The columns that a regressor learns from and writes to.
-LABEL, OUTPUT = "_label", "_output"
-
-_FEWEST_ROWS_PER_TREE_TASK = 5_000
-_MOST_ROWS_PER_TREE_TASK = 1_000_000
-
 
 @dataclass(frozen=True)
 class ModelCard:
@@ -45,70 +30,21 @@ class ModelCard:
     cv_mae_s: float | None = None
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Encoded training rows, kept at hand for any number of fits of one algorithm."""
-
-    algorithm: Algorithm
-    encoding: Encoding
-    vectors: DataFrame
-    context: FitContext
-    log_target: bool
-
-    def fit_regressor(self, parameters: Parameters) -> RegressionModel:
-        regressor = self.algorithm.build(self.context, **parameters)
-        return regressor.setParams(featuresCol=VECTOR, labelCol=LABEL, predictionCol=OUTPUT).fit(self.vectors)
-
-    def fit(self, parameters: Parameters) -> PipelineModel:
-        """Preprocessing, regressor and the way back to seconds, as one model."""
-        seconds = f"exp({OUTPUT})" if self.log_target else OUTPUT
-        helpers = ", ".join([*self.encoding.helper_columns, VECTOR, OUTPUT])
-        finish = SQLTransformer(statement=f"SELECT * EXCEPT ({helpers}), {seconds} AS {PREDICTED} FROM __THIS__")
-        return PipelineModel([*self.encoding.stages, self.fit_regressor(parameters), finish])
-
-
-@contextmanager
-def training_set(
-    rows: DataFrame, encoding: Encoding, algorithm: Algorithm, settings: Settings, log_target: bool = True
-) -> Iterator[TrainingSet]:
-    """Encode and cache ``rows``, the rows that ``encoding`` was learned from."""
-    encoding = encoding.without_constants()
-    target = F.col(settings.features.target).cast("double")
-    rows = rows.select(*settings.features.inputs, (F.log(target) if log_target else target).alias(LABEL))
-    if algorithm.grows_trees:
-        # Trees take a job per level, and each job would carry the whole lineage.
-        vectors = materialize(encoding.transform(_laid_out_for_trees(rows, encoding.n_rows)).select(VECTOR, LABEL))
-    else:
-        vectors = encoding.transform(rows).select(VECTOR, LABEL).persist()
-    try:
-        n_labels, label_sd = vectors.agg(F.count(LABEL), F.stddev_pop(LABEL)).first()
-        if n_labels < encoding.n_rows or math.isnan(label_sd):
-            raise ValueError(f"{settings.features.target} must be finite and above 0 in every training row")
-        yield TrainingSet(algorithm, encoding, vectors, FitContext(n_labels, label_sd, settings.training.seed), log_target)
-    finally:
-        vectors.unpersist()
-
-
 def fit_model(
-    training: DataFrame,
-    algorithm: str,
-    parameters: Parameters | None = None,
-    settings: Settings = DEFAULTS,
-    log_target: bool = True,
+    training: DataFrame, algorithm: str, parameters: Parameters | None = None, settings: Settings = DEFAULTS
 ) -> PipelineModel:
     """Fit preprocessing and one regressor on ``training``, without tuning."""
-    chosen = algorithm_named(algorithm)
+    learner = algorithm_named(algorithm)
     encoding = fit_encoding(training, settings.features, settings.training.min_level_rows)
-    with training_set(training, encoding, chosen, settings, log_target) as data:
-        return data.fit(parameters or {})
+    return learner(training, encoding, settings).fit(**parameters or {})
 
 
 def fit_baseline(training: DataFrame, spec: FeatureSpec = DEFAULTS.features) -> PipelineModel:
     """The model to beat: always the median training headway, the best constant by absolute error."""
-    summary = quantiles_of_counts(value_counts(training, [], F.col(spec.target)), [], [0.5]).collect()
+    summary = ValueCounts.of(training, [], F.col(spec.target)).quantiles([0.5]).collect()
     if not summary:
         raise ValueError("there are no training rows to take the median of")
-    median = double_sql(summary[0].quantiles[0])
+    median = sql.double(summary[0].quantiles[0])
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {median} AS {PREDICTED} FROM __THIS__")])
 
 

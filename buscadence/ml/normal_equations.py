@@ -1,6 +1,9 @@
-"""The two numeric steps of fitting many ridge models at once, run inside Spark tasks.
+"""Ridge regression from sums of products, which Spark adds up in one pass over the rows.
 
-Between them, Spark adds up the partial sums of each feed, so no task sees a feed's rows together.
+The sums are as many as the model has pairs of terms that occur together, whatever the number of
+rows. They give the exact weights for every penalty, and grouping them fits many models at once.
+Spark's ``LinearRegression`` would read the rows again for each penalty and each group, and gives up
+the exact solution beyond 4096 terms.
 """
 
 from __future__ import annotations
@@ -11,57 +14,86 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 INTERCEPT, LABEL = "(intercept)", "(label)"
-PRODUCTS_SCHEMA = "feed_id string, left string, right string, product double"
-WEIGHTS_SCHEMA = "feed_id string, term string, weight double"
 
 _RELATIVE_RESIDUAL = 1e-14
 
 
-def partial_products(batches: Iterator[pd.DataFrame], numeric: Sequence[str]) -> Iterator[pd.DataFrame]:
-    """Per feed in each batch, the non-zero sums of products of two terms, each pair once.
+def sum_products(
+    rows: DataFrame, label: Column, numbers: dict[str, Column], indicators: Sequence[Column], model: Column
+) -> DataFrame:
+    """Per ``model``, the ``product`` of the terms ``left`` and ``right`` summed over the rows, each pair once.
 
-    Besides ``feed_id``, a batch has the columns in ``numeric`` and columns that hold the names of
-    the indicator terms set in each row.
+    ``numbers`` maps the name of a term to its value. Each of the ``indicators`` gives the name of a
+    term that is 1 in that row.
     """
-    for batch in batches:
-        if len(batch):
-            yield pd.concat(_products(feed_id, rows, numeric) for feed_id, rows in batch.groupby("feed_id"))
-
-
-def solve(products: pd.DataFrame, alpha: float) -> pd.DataFrame:
-    """The ridge weights of one feed from its summed products. The intercept is not penalized."""
-    index, terms = pd.factorize(pd.concat([products["left"], products["right"]]), sort=True)
-    left, right = np.split(index, 2)
-    mirrored = left != right
-    row, column = np.r_[left, right[mirrored]], np.r_[right, left[mirrored]]
-    value = np.r_[products["product"], products["product"][mirrored]]
-
-    label = terms.get_loc(LABEL)
-    inputs = (row != label) & (column != label)
-    target = np.bincount(row, np.where((column == label) & (row != label), value, 0.0), len(terms))
-    penalty = np.where(terms == INTERCEPT, 0.0, alpha)
-    weights = _conjugate_gradients(row[inputs], column[inputs], value[inputs], penalty, target)
-    return pd.DataFrame({"feed_id": products["feed_id"].iloc[0], "term": terms, "weight": weights}).drop(label)
-
-
-def _products(feed_id: str, rows: pd.DataFrame, numeric: Sequence[str]) -> pd.DataFrame:
-    tokens = rows.drop(columns=["feed_id", *numeric]).to_numpy()
-    codes, indicators = pd.factorize(tokens.ravel())
-    design = np.zeros((len(rows), len(numeric) + len(indicators)))
-    design[:, : len(numeric)] = rows[list(numeric)]
-    np.put_along_axis(design, len(numeric) + codes.reshape(tokens.shape), 1.0, axis=1)
-
-    terms = np.array([*numeric, *indicators], dtype=object)
-    order = np.argsort(terms)
-    gram = (design.T @ design)[np.ix_(order, order)]
-    left, right = np.nonzero(np.triu(gram != 0) | np.eye(len(terms), dtype=bool))
-    return pd.DataFrame(
-        {"feed_id": feed_id, "left": terms[order][left], "right": terms[order][right], "product": gram[left, right]}
+    values = {INTERCEPT: F.lit(1.0), LABEL: label, **numbers}
+    names = np.array(list(values), dtype=object)
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, own in batch.groupby("model"):
+                dense, tokens = own.iloc[:, 1 : 1 + len(names)], own.iloc[:, 1 + len(names) :]
+                yield _products(names, dense.to_numpy(float), tokens.to_numpy(object)).assign(model=key)
+
+    columns = [column.alias(f"term_{no}") for no, column in enumerate([*values.values(), *indicators])]
+    return (
+        rows.select(model.alias("model"), *columns)
+        .mapInPandas(partial_sums, "left string, right string, product double, model string")
+        .groupBy("model", "left", "right")
+        .agg(F.sum("product").alias("product"))
     )
 
 
+def solve(products: pd.DataFrame, alpha: float) -> pd.Series:
+    """The weights, by term, that minimize squared errors plus ``alpha`` times squared weights.
+
+    ``products`` are those of one model. The intercept is not penalized.
+    """
+    if not alpha > 0:
+        raise ValueError(f"alpha must be above 0, got {alpha}")
+    mirrored = products[products["left"] != products["right"]].rename(columns={"left": "right", "right": "left"})
+    entries = pd.concat([products, mirrored]).sort_values(["left", "right"])
+    entries = entries[entries["left"] != LABEL]
+    with_label = entries["right"] == LABEL
+    target, matrix = entries[with_label].set_index("left")["product"], entries[~with_label]
+
+    terms = target.index
+    row, column = terms.get_indexer(matrix["left"]), terms.get_indexer(matrix["right"])
+    penalty = np.where(terms == INTERCEPT, 0.0, alpha)
+    weights = _conjugate_gradients(row, column, matrix["product"].to_numpy(), penalty, target.to_numpy())
+    return pd.Series(weights, terms)
+
+
+def solve_each(products: DataFrame, alpha: float) -> DataFrame:
+    """The ``weight`` of each ``term`` of each ``model`` in :func:`sum_products`."""
+
+    def weights(own: pd.DataFrame) -> pd.DataFrame:
+        solution = solve(own, alpha)
+        return pd.DataFrame({"model": own["model"].iloc[0], "term": solution.index, "weight": solution.to_numpy()})
+
+    return products.groupBy("model").applyInPandas(weights, "model string, term string, weight double")
+
+
+def _products(names: np.ndarray, dense: np.ndarray, tokens: np.ndarray) -> pd.DataFrame:
+    """Number by number, number by indicator, and indicator by indicator, without a one-hot matrix."""
+    flat, indicators = pd.factorize(tokens.ravel())
+    codes, width = flat.reshape(tokens.shape), max(len(indicators), 1)
+    first, second = np.triu_indices(len(names))
+    by_indicator = [np.bincount(flat, np.repeat(values, codes.shape[1]), len(indicators)) for values in dense.T]
+    earlier, later = np.triu_indices(codes.shape[1])
+    pairs, counts = np.unique(codes[:, earlier] * width + codes[:, later], return_counts=True)
+    blocks = {
+        "left": [names[first], np.repeat(names, len(indicators)), indicators[pairs // width]],
+        "right": [names[second], np.tile(indicators, len(names)), indicators[pairs % width]],
+        "product": [(dense.T @ dense)[first, second], *by_indicator, counts],
+    }
+    return pd.DataFrame({name: np.concatenate(parts) for name, parts in blocks.items()})
+
+
 def _conjugate_gradients(
     row: np.ndarray, column: np.ndarray, value: np.ndarray, penalty: np.ndarray, target: np.ndarray
 ) -> np.ndarray:

@@ -7,9 +7,7 @@ Each feed's medians, scales, vocabulary and weights stay in tables, and are join
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from buscadence.ml import normal_equations as equations
 from buscadence.ml.encoding import UNKNOWN_LEVEL, feature_counts, numeric_scales
 from buscadence.ml.splits import TEST, TRAIN, held_out_side, holdout_within, training_side
 from buscadence.operators.joins import skew_join
+from buscadence.operators.quantiles import ValueCounts
 from buscadence.runtime import materialize
 from buscadence.settings import DEFAULTS, FeatureSpec, Settings
 
@@ -28,10 +27,8 @@ def per_feed_errors(frame: DataFrame, settings: Settings = DEFAULTS, alpha: floa
 
     A feed with a single route has no training bands, and so no errors.
     """
-    if alpha <= 0:
-        raise ValueError(f"alpha must be above 0, got {alpha}")
     spec, options = settings.features, settings.training
-    bands = holdout_within(frame, _FEED, spec.group, options.test_fraction, options.seed)
+    bands = materialize(holdout_within(frame, _FEED, spec.group, options.test_fraction, options.seed))
     encoded = materialize(_encode(bands, spec, options.min_level_rows))
     weights = materialize(_fit(training_side(encoded), spec, alpha))
 
@@ -55,14 +52,14 @@ def _encode(bands: DataFrame, spec: FeatureSpec, min_level_rows: int) -> DataFra
     """Standardized numbers, the names of the indicator ``terms``, and the feed's ``baseline_s``."""
     # Counting the target as one more number gives each feed's median headway in the same pass.
     counted = replace(spec, numeric=(*spec.numeric, spec.target))
-    counts = materialize(feature_counts(training_side(bands), counted, _FEED))
+    values = ValueCounts(feature_counts(training_side(bands), counted, _FEED), [*_FEED, "feature"])
     in_order = F.sort_array(F.collect_list(F.struct("feature", "median", "mean", "sd")))
-    scales = numeric_scales(counts, _FEED).groupBy(*_FEED).agg(in_order.alias("scales"))
+    scales = numeric_scales(values).groupBy(*_FEED).agg(in_order.alias("scales"))
 
     # Levels are looked up once per distinct combination, which spares the bands a join per category.
     levels = F.array(*(F.coalesce(name, F.lit(UNKNOWN_LEVEL)) for name in spec.categorical))
     bands = bands.withColumn("levels", levels.cast("array<string>"))
-    frequent = counts.where(F.col("level").isNotNull() & (F.col("n") >= min_level_rows)).select(
+    frequent = values.counts.where(F.col("level").isNotNull() & (F.col("n") >= min_level_rows)).select(
         *_FEED, (F.col("feature") - len(counted.numeric)).alias("category"), "level", F.col("level").alias("own")
     )
     combinations = bands.select(*_FEED, "levels").distinct().select("*", F.posexplode("levels").alias("category", "level"))
@@ -74,7 +71,7 @@ def _encode(bands: DataFrame, spec: FeatureSpec, min_level_rows: int) -> DataFra
 
     scale = [F.col("scales")[index] for index in range(len(counted.numeric))]
     standardized = [
-        ((F.coalesce(name, of["median"]) - of["mean"]) / F.when(of["sd"] > 0, of["sd"]).otherwise(1.0)).alias(name)
+        ((F.coalesce(name, of["median"]) - of["mean"]) / of["sd"]).alias(name)
         for name, of in zip(spec.numeric, scale[:-1], strict=True)
     ]
     return (
@@ -85,27 +82,15 @@ def _encode(bands: DataFrame, spec: FeatureSpec, min_level_rows: int) -> DataFra
 
 
 def _fit(training: DataFrame, spec: FeatureSpec, alpha: float) -> DataFrame:
-    """One row per feed and term. A feed's group holds its summed products, whatever its number of bands."""
-    design = training.select(
-        *_FEED,
-        F.lit(1.0).alias(equations.INTERCEPT),
-        F.log(spec.target).alias(equations.LABEL),
-        *spec.numeric,
-        *(F.col("terms")[index].alias(f"_term_{index}") for index in range(len(spec.categorical))),
-    )
-    numeric = [equations.INTERCEPT, equations.LABEL, *spec.numeric]
-
-    def solve(products: pd.DataFrame) -> pd.DataFrame:
-        return equations.solve(products, alpha)
-
-    return (
-        design.sortWithinPartitions(*_FEED)
-        .mapInPandas(partial(equations.partial_products, numeric=numeric), equations.PRODUCTS_SCHEMA)
-        .groupBy(*_FEED, "left", "right")
-        .agg(F.sum("product").alias("product"))
-        .groupBy(*_FEED)
-        .applyInPandas(solve, equations.WEIGHTS_SCHEMA)
+    """One row per feed and term. Sorting within partitions gives each Arrow batch few feeds to sum up."""
+    products = equations.sum_products(
+        training.sortWithinPartitions(*_FEED),
+        label=F.log(spec.target),
+        numbers={name: F.col(name) for name in spec.numeric},
+        indicators=[F.col("terms")[index] for index in range(len(spec.categorical))],
+        model=F.col("feed_id"),
     )
+    return equations.solve_each(products, alpha).withColumnRenamed("model", "feed_id")
 
 
 def _predict(bands: DataFrame, weights: DataFrame, spec: FeatureSpec) -> DataFrame:

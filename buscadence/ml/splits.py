@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from buscadence.operators.joins import skew_join
 from buscadence.operators.ranking import with_group_position, with_position
+from buscadence.runtime import materialize
 from buscadence.sources.tables import local_table
 
 # The labels of the two sides.
@@ -37,7 +38,7 @@ def in_leading_share(rows: DataFrame, group: Sequence[str], fraction: float, see
     it, so applying the split takes no join.
     """
     _check_fraction(fraction)
-    draws = rows.select(*group).distinct().select(_draw(group, seed).alias("_draw"), *group)
+    draws = materialize(rows.select(*group).distinct().select(_draw(group, seed).alias("_draw"), *group))
     prefix, counts = "", _count_by_prefix(draws, "")
     n_groups = sum(count for _, count in counts)
     remaining = math.ceil(Fraction(str(fraction)) * n_groups)
@@ -66,7 +67,7 @@ def holdout_within(
     share = Fraction(str(test_fraction))
     ranked = with_group_position(rows.select(*group).distinct(), keys, [_draw(group, seed), *group])
     is_test = F.col("position") * share.denominator < F.col("group_size") * share.numerator
-    return skew_join(rows, ranked.select(*group, _side(is_test).alias("split")), group)
+    return skew_join(rows, ranked.select(*group, _side(is_test).alias("split")), group, "left")
 
 
 def stable_holdout(rows: DataFrame, group: Sequence[str], test_fraction: float, seed: int) -> DataFrame:
@@ -116,7 +117,7 @@ def group_folds(rows: DataFrame, group: Sequence[str], n_folds: int) -> DataFram
         .where((turn >= 0) & (F.col("position") < F.col("stop")))
         .select(*group, F.col("cycle")[turn % F.array_size("cycle")].alias("fold"))
     )
-    return skew_join(rows, folds, group).select(*rows.columns, "fold")
+    return skew_join(rows, folds, group, "left").select(*rows.columns, "fold")
 
 
 def fold_turns(histogram: Iterable[tuple[int, int]], n_folds: int) -> Iterator[tuple[int, int, int, list[int]]]:

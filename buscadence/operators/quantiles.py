@@ -17,48 +17,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buscadence.operators.joins import skew_join
-from buscadence.runtime import materialize
+from buscadence.runtime import materialize, materialize_counted
 
 MAX_VALUES_PER_GROUP = 65_536
 
 _SLICES = 128
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Materialized counts ``n`` of each non-null ``value`` within each group."""
-    values = rows.select(*keys, value.cast("double").alias("value"))
-    counts = values.groupBy(*keys, "value").agg(F.count("value").alias("n"))
-    return materialize(counts.where(F.col("n") > 0))
-
-
-def quantiles_of_counts(
-    counts: DataFrame,
-    keys: Sequence[str],
-    probabilities: Sequence[float],
-    max_values: int = MAX_VALUES_PER_GROUP,
-) -> DataFrame:
-    """Per group of :func:`value_counts`: ``n_rows`` and the array of linearly interpolated ``quantiles``.
+class ValueCounts:
+    """A materialized table of how often, ``n``, each ``value`` occurs in each group of ``keys``.
 
     Null keys form groups of their own.
     """
-    counts = counts.select(group_key(keys), "value", "n")
-    widest = _widest_group(counts)
-    while widest > max_values:
-        counts = materialize(_merge_unwanted_slices(counts, probabilities, max_values))
-        before, widest = widest, _widest_group(counts)
-        if widest == before:
-            raise ValueError(f"{len(probabilities)} quantiles do not fit in {max_values} values per group")
-    quantiles = F.percentile("value", list(probabilities), F.col("n"))
-    summary = counts.groupBy("_group").agg(F.sum("n").alias("n_rows"), quantiles.alias("quantiles"))
-    return summary.select(*(F.col("_group")[key].alias(key) for key in keys), "n_rows", "quantiles")
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str]) -> None:
+        self.keys = list(keys)
+        self.counts, self._n_values = materialize_counted(counts)
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], value: Column) -> ValueCounts:
+        values = rows.select(*keys, value.cast("double").alias("value"))
+        return cls(values.groupBy(*keys, "value").agg(F.count("*").alias("n")), keys)
+
+    def quantiles(self, probabilities: Sequence[float], max_values: int = MAX_VALUES_PER_GROUP) -> DataFrame:
+        """Per group, over its non-null values: ``n_rows`` and the linearly interpolated ``quantiles``."""
+        counts = self.counts.where(F.col("value").isNotNull()).select(group_key(self.keys), "value", "n")
+        n_values = self._n_values
+        while n_values > max_values and _has_wider_group(counts, max_values):
+            n_before = n_values
+            counts, n_values = materialize_counted(_merge_unwanted_slices(counts, probabilities, max_values))
+            if n_values == n_before:
+                raise ValueError(f"{len(probabilities)} quantiles do not fit in {max_values} values per group")
+        quantiles = F.percentile("value", list(probabilities), F.col("n"))
+        summary = counts.groupBy("_group").agg(F.sum("n").alias("n_rows"), quantiles.alias("quantiles"))
+        return summary.select(*(F.col("_group")[key].alias(key) for key in self.keys), "n_rows", "quantiles")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Per group: ``n_rows`` and the exact median of each non-null measure, in one pass over ``rows``."""
     values = F.array(*(measure.cast("double") for measure in measures.values()))
     long = rows.select(*keys, F.posexplode(values).alias("_measure", "value"))
-    series = [*keys, "_measure"]
-    medians = quantiles_of_counts(value_counts(long, series, F.col("value")), series, [0.5])
+    medians = ValueCounts.of(long, [*keys, "_measure"], F.col("value")).quantiles([0.5])
     return medians.groupBy(*keys).agg(
         F.max("n_rows").alias("n_rows"),
         *(
@@ -73,9 +72,8 @@ def group_key(keys: Sequence[str]) -> Column:
     return F.struct(*keys or [F.lit(0).alias("all")]).alias("_group")
 
 
-def _widest_group(counts: DataFrame) -> int:
-    widest = counts.groupBy("_group").count().orderBy(F.desc("count")).first()
-    return widest["count"] if widest else 0
+def _has_wider_group(counts: DataFrame, max_values: int) -> bool:
+    return not counts.groupBy("_group").count().where(F.col("count") > max_values).isEmpty()
 
 
 def _merge_unwanted_slices(counts: DataFrame, probabilities: Sequence[float], max_values: int) -> DataFrame:

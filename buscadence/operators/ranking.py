@@ -35,7 +35,7 @@ def with_group_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
     ranked = with_position(rows, [*keys, *order])
     spans = ranked.groupBy(*keys).agg(F.min("position").alias("_first"), F.count("*").alias("group_size"))
     within = F.col("position") - F.col("_first")
-    return skew_join(ranked, spans, keys).withColumn("position", within).drop("_first")
+    return skew_join(ranked, spans, keys, "left").withColumn("position", within).drop("_first")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

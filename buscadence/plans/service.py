@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buscadence.functions import labels
-from buscadence.functions.parsing import number, service_seconds
+from buscadence.functions.parsing import checked_service_seconds, is_number, is_service_time
 from buscadence.operators.joins import skew_join
 from buscadence.plans.stops import match_corridors
 from buscadence.plans.trips import trip_profiles
@@ -34,10 +34,11 @@ SERVICE_SCHEMA = """
 
 def frequency_bands(frequencies: DataFrame) -> DataFrame:
     """One band per frequency row with a valid start and headway. A band counts for its start hour only."""
-    start_hour = labels.clock_hour(service_seconds(F.col("start_time")))
+    start, headway = F.col("start_time"), F.col("headway_secs")
+    start_hour = labels.clock_hour(checked_service_seconds(start))
     return (
-        frequencies.select(*TRIP, start_hour.alias("start_hour"), number(F.col("headway_secs")).alias("headway_s"))
-        .dropna(subset=["start_hour", "headway_s"])
+        frequencies.where(is_service_time(start) & is_number(headway))
+        .withColumns({"start_hour": start_hour, "headway_s": headway.try_cast("double")})
         .select(*TRIP, "start_hour", labels.day_period(F.col("start_hour")).alias("day_period"), "headway_s")
     )
 
@@ -50,7 +51,8 @@ def candidate_bands(timetables: Timetables, matches: DataFrame, city: City = DEF
     """
     banded = skew_join(timetables.trips, timetables.frequencies.select(*TRIP).distinct(), TRIP, "left_semi")
     profiles = trip_profiles(banded, timetables, matches, city)
-    return skew_join(profiles, frequency_bands(timetables.frequencies), TRIP)
+    # Frequencies compress so well that their file size would get them broadcast, though they are the larger side.
+    return skew_join(profiles, frequency_bands(timetables.frequencies).hint("merge"), TRIP)
 
 
 def plausibility_rules() -> dict[str, Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buscadence.functions.parsing import number
+from buscadence.functions.parsing import is_number
 from buscadence.operators.joins import skew_join
 from buscadence.operators.ranking import top_k_per_group
 from buscadence.operators.spatial import nearest_within_radius
@@ -17,10 +17,8 @@ _ROUTE_SKETCH_BITS = 14
 
 def stop_coordinates(stops: DataFrame) -> DataFrame:
     """The stops whose latitude and longitude are both numbers. Ranges are not checked."""
-    lat, lon = number(F.col("stop_lat")), number(F.col("stop_lon"))
-    return stops.select(*STOP, lat.alias("stop_lat"), lon.alias("stop_lon")).dropna(
-        subset=["stop_lat", "stop_lon"]
-    )
+    lat, lon = F.col("stop_lat"), F.col("stop_lon")
+    return stops.where(is_number(lat) & is_number(lon)).select(*STOP, lat.try_cast("double"), lon.try_cast("double"))
 
 
 def nearest_corridor_stop(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from buscadence.jobs.train import train
 from buscadence.ml import experiments
-from buscadence.ml.algorithms import ALGORITHMS
+from buscadence.ml.algorithms import PREDICTED
 from buscadence.ml.evaluation import residuals
 from buscadence.ml.frame import feature_frame
-from buscadence.ml.model import PREDICTED, fit_baseline
+from buscadence.ml.model import fit_baseline
 from buscadence.ml.per_feed import per_feed_errors
 from buscadence.ml.splits import training_side
 from buscadence.ml.tuning import CrossValidation
@@ -32,15 +32,12 @@ def median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each term of the ridge model moves the logarithm of the headway."""
-    terms = experiments.linear_terms(_training(spark, data_dir), "ridge", [PLAIN_RIDGE.parameters["alpha"]])
-    return terms.drop("alpha", "objective")
+    return experiments.ridge_terms(_training(spark, data_dir), **PLAIN_RIDGE.parameters)
 
 
 def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms keep a weight as the lasso penalty grows."""
-    terms = experiments.linear_terms(_training(spark, data_dir), "lasso", ALGORITHMS["lasso"].default_grid["alpha"])
-    selected = (F.col("coefficient") != 0).alias("selected")
-    return terms.select("alpha", "term_no", "feature", "level", "coefficient", selected, "objective")
+    return experiments.lasso_path(_training(spark, data_dir))
 
 
 def grouped_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, with the number of rows as seen on the way instead of by a second job."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("n_rows")))
+    return stored, seen.get["n_rows"]
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with fewer splits than cores out to all cores, ahead of costly work per row.
 

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buscadence.functions.parsing import is_finite, number
+from buscadence.functions.sql_text import identifier
 from buscadence.sources import files
 
 # RFC 4180 quoting, with text kept as it is. Spark's defaults escape with backslashes and trim.
@@ -136,5 +137,4 @@ def _typed(text: Column, kind: str) -> Column:
 
 
 def _column(name: str) -> Column:
-    """A column by its literal name, which in a foreign header may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(identifier(name))

@@ -4,7 +4,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from buscadence.functions import labels, parsing
+from buscadence.functions import labels, parsing, sql_text
 from buscadence.functions.geo import haversine_km
 from buscadence.sources.snapshots import snapshot_minute
 from buscadence.sources.tables import local_table
@@ -36,9 +36,18 @@ def test_sequence_numbers_have_up_to_nine_digits(spark):
 
 
 def test_categories_become_text_and_missing_stays_missing(spark):
-    assert_maps(spark, parsing.category_text, "int", {3: "3", None: None})
-    assert_maps(spark, parsing.category_text, "double", {1.5: "1.5", math.nan: None})
-    assert_maps(spark, parsing.category_text, "string", {"NaN": "NaN", " a": " a", "": ""})
+    def as_text(_):
+        return F.expr(sql_text.category("value"))
+
+    assert_maps(spark, as_text, "int", {3: "3", None: None})
+    assert_maps(spark, as_text, "double", {1.5: "1.5", math.nan: None})
+    assert_maps(spark, as_text, "string", {"NaN": "NaN", " a": " a", "": ""})
+
+
+def test_a_long_lookup_table_finds_every_key(spark):
+    table = {f"é '{no}' \\ ${{x}}": no / 7 for no in range(200)} | {"": -0.5, "🚌": 1e-300}
+    looked_up = F.expr(sql_text.lookup("value", table, default=9.0))
+    assert_maps(spark, lambda _: looked_up, "string", table | {"other": 9.0, None: 9.0})
 
 
 def test_every_hour_has_a_period(spark):

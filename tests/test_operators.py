@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buscadence.operators import ranking
 from buscadence.operators.distributions import box_stats, histogram
 from buscadence.operators.joins import skew_join
-from buscadence.operators.quantiles import quantiles_of_counts, value_counts
+from buscadence.operators.quantiles import ValueCounts
 from buscadence.operators.spatial import nearest_within_radius
 from buscadence.sources.tables import local_table
 from tests import brute_force
@@ -70,10 +70,10 @@ def test_quantiles_are_exact(spark, max_values):
         "one": [5],
     }
     rows = [(key, float(value)) for key, values in groups.items() for value in values] + [("few", None), ("none", None)]
-    counts = value_counts(local_table(spark, rows, "key string, x double"), ["key"], F.col("x"))
+    counts = ValueCounts.of(local_table(spark, rows, "key string, x double"), ["key"], F.col("x"))
     probabilities = [0.0, 0.25, 0.5, 1.0]
     expected = [(key, len(values), list(np.quantile(values, probabilities))) for key, values in groups.items()]
-    assert_same_rows(quantiles_of_counts(counts, ["key"], probabilities, max_values).collect(), expected, 1e-15)
+    assert_same_rows(counts.quantiles(probabilities, max_values).collect(), expected, 1e-15)
 
 
 def test_box_whiskers_include_their_bounds(spark):

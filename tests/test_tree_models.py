@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buscadence.ml import experiments
-from buscadence.ml.algorithms import ALGORITHMS, FitContext, algorithm_named
+from buscadence.ml.algorithms import ALGORITHMS, Boosting, algorithm_named
 from buscadence.ml.model import fit_model
 from buscadence.ml.splits import training_side
 from buscadence.ml.tuning import CrossValidation
@@ -30,14 +30,19 @@ def test_an_unknown_algorithm_lists_the_choices():
 def test_grids_expand_to_candidates():
     boosting = ALGORITHMS["boosting"]
     assert [tuple(c.values()) for c in boosting.candidates()] == [(0.05, 15), (0.05, 31), (0.1, 15), (0.1, 31)]
-    assert [boosting.build(FitContext(1, 1.0, 42), **c).getMaxDepth() for c in boosting.candidates()] == [4, 5, 4, 5]
     assert boosting.candidates({}) == [{}]
     with pytest.raises(ValueError, match="alpha"):
         boosting.candidates({"alpha": [1.0]})
 
 
+@pytest.mark.parametrize(("max_leaves", "depth"), [(15, 4), (31, 5)])
+def test_boosted_trees_get_the_depth_that_holds_their_leaves(bands, max_leaves, depth):
+    model = fit_model(bands, "boosting", {"max_leaves": max_leaves, "trees": 2})
+    assert [tree.depth for tree in Boosting.regressor_of(model).trees] == [depth, depth]
+
+
 def test_a_target_without_a_logarithm_is_refused(bands):
-    with pytest.raises(ValueError, match="above 0"):
+    with pytest.raises(Exception, match="headway_s must be finite and above 0"):
         fit_model(bands.withColumn("headway_s", F.col("headway_s") - 600), "ridge")
 
 
