@@ -36,6 +36,16 @@ def category(name: str) -> str:
     return f"if(typeof({identifier(name)}) IN ('double', 'float') AND {value} = 'NaN', NULL, {value})"
 
 
+def compiled_apart(number: str) -> str:
+    """A long numeric expression, generated as a method of its own instead of as part of its whole stage.
+
+    Fused with a scan and an aggregation, a model's formula outgrows the 8000 bytes up to which the
+    JVM compiles a method, and runs several times slower. Spark does not fuse a projection that has a
+    higher-order function in it, so one that yields 0 is added.
+    """
+    return f"({number}) + aggregate(array(), 0D, (zero, nothing) -> zero)"
+
+
 def lookup(key: str, table: Mapping[str, float], default: float) -> str:
     """The entry of ``table`` for the text expression ``key``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buscadence.jobs.extract import select_archives, warn_of_gaps
 from buscadence.operators.joins import broadcast_if_few, skew_join
 from buscadence.plans.service import SERVICE_SCHEMA, service_table
-from buscadence.runtime import materialize, spread
+from buscadence.runtime import materialize, materialize_counted, spread
 from buscadence.settings import DEFAULTS, City
 from buscadence.sources import archives as zips
 from buscadence.sources.editions import LEDGER, LEDGER_COLUMNS, EditionStore, newest_per_feed
@@ -59,8 +59,8 @@ def refresh_service_table(
     The work is derived from what is stored, so a call after a stop catches up by itself.
     """
     store = EditionStore(feeds.spark, folder)
-    changed = materialize(feeds.editions.join(store.editions, "archive_id", "left_anti"))
-    n_changed, first_load = changed.agg(F.count("*"), F.min("load")).first()
+    unbuilt = feeds.editions.join(store.editions, "archive_id", "left_anti")
+    changed, n_changed, first_load = materialize_counted(unbuilt, F.min("load"))
     if n_changed == 0:
         return store
 

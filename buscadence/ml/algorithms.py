@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buscadence.functions.parsing import is_finite
+from buscadence.functions.sql_text import compiled_apart
 from buscadence.ml import normal_equations
 from buscadence.ml.encoding import VECTOR, Encoding, Term
 from buscadence.operators.ranking import with_copy_number
@@ -76,7 +77,8 @@ class Learner(ABC):
         """Do the work on the rows that all fits share."""
 
     def _prediction_sql(self, output: str) -> str:
-        return f"{'exp' if self.log_target else ''}({output}) AS {PREDICTED}"
+        seconds = f"exp({output})" if self.log_target else output
+        return f"{compiled_apart(seconds)} AS {PREDICTED}"
 
 
 class Ridge(Learner):

@@ -114,15 +114,14 @@ class Encoding:
 
     def linear_sql(self, intercept: float, weights: Mapping[Term, float]) -> str:
         """SQL for ``intercept`` plus the weighted terms, straight from the raw columns."""
-        parts = []
+        parts = [sql.double(intercept)]
         for name, scale in self.scales.items():
             slope = weights[Term(name)] / scale.sd
             parts.append(f"{sql.double(slope)} * ({self._imputed_sql(name)} - {sql.double(scale.mean)})")
         for name, vocabulary in self.vocabularies.items():
             by_level = {level: weights[Term(name, level)] for level in vocabulary.levels}
             parts.append(sql.lookup(_level_sql(name), by_level, weights.get(Term(name, pooled=True), 0.0)))
-        # Written with plus signs, the sum becomes one generated method too long for the JVM to compile.
-        return f"aggregate(array({', '.join(parts)}), {sql.double(intercept)}, (total, part) -> total + part)"
+        return " + ".join(parts)
 
     @cached_property
     def stages(self) -> list[Transformer]:

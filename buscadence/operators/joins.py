@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on same-named, same-typed ``keys`` so that adaptive execution can split hot partitions.
 
     Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
@@ -18,10 +18,19 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     by them afterwards, silently turns that off and sends a hot key to a single task. Adding a hash
     of the keys as one more key changes no result, but gives the join shuffles of its own. It also
     lets a sort compare one number instead of ids with long common prefixes.
+
+    Spark may still broadcast ``lookup`` if it finds it small.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = left.select("*", key_hash).join(right.select("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    on = ["_key_hash", *keys]
+    if how != "inner":
+        return facts.select("*", key_hash).join(lookup.select("*", key_hash), on, how).drop("_key_hash")
+
+    # Timetable text compresses so well that, going by file size, an inner join would broadcast millions
+    # of facts. A left join cannot, and a null-safe test keeps the optimizer from turning it back.
+    marked = lookup.select("*", key_hash, key_hash.alias("_found"))
+    joined = facts.dropna(subset=list(keys)).select("*", key_hash).join(marked, on, "left")
+    return joined.where("_found <=> _key_hash").drop("_key_hash", "_found")
 
 
 def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:

@@ -14,6 +14,7 @@ from buscadence.functions.geo import haversine_km
 from buscadence.functions.parsing import number, sequence_number, service_seconds
 from buscadence.operators.joins import skew_join
 from buscadence.plans.stops import routes_per_stop
+from buscadence.runtime import materialize
 from buscadence.settings import City
 from buscadence.sources.gtfs import ROUTE, SHAPE, STOP, TRIP, Timetables
 
@@ -71,10 +72,11 @@ def trip_attributes(stop_times: DataFrame) -> DataFrame:
         F.col("stop_sequence").isNotNull() & F.col("stop_id").isNotNull(),
         F.struct("stop_sequence", "stop_id"),
     )
+    # Aggregating structs makes Spark sort by the keys, which is much faster when a hash leads them.
     return (
         parse_visits(stop_times)
         .where(F.col("trip_id").isNotNull())
-        .groupBy(*TRIP)
+        .groupBy(F.xxhash64(*TRIP).alias("_sort_prefix"), *TRIP)
         .agg(
             F.count("*").alias("n_stops"),
             F.min("arrival_s").alias("start_s"),
@@ -83,6 +85,7 @@ def trip_attributes(stop_times: DataFrame) -> DataFrame:
             F.max(in_order)["stop_id"].alias("dest_stop"),
         )
         .withColumn("duration_min", (F.col("end_s") - F.col("start_s")) / 60)
+        .drop("_sort_prefix")
     )
 
 
@@ -99,7 +102,7 @@ def with_corridor_coverage(attributes: DataFrame, stop_times: DataFrame, matches
     listed once and lie off the corridors; their visits are already in ``n_stops``, so only visits
     to the other stops are carried past the join.
     """
-    weighted = skew_join(stop_times.select(*TRIP, "stop_id"), _stop_weights(matches), STOP)
+    weighted = skew_join(_keyed_visits(stop_times), _stop_weights(matches), STOP)
     sums = [F.sum("inside").alias("inside"), F.sum("surplus").alias("surplus")]
     most_visited = F.when(F.col("corridor_name").isNotNull(), F.struct(-F.col("inside"), "corridor_name"))
     tallies = (
@@ -109,16 +112,20 @@ def with_corridor_coverage(attributes: DataFrame, stop_times: DataFrame, matches
         .agg(*sums, F.min(most_visited)["corridor_name"].alias("main_corridor"))
     )
     share = F.coalesce(F.col("inside") / (F.col("n_stops") + F.col("surplus")), F.lit(0.0))
-    return attributes.join(tallies, list(TRIP), "left").select(
+    return skew_join(attributes, tallies, TRIP, "left").select(
         *attributes.columns, share.alias("corridor_share"), "main_corridor"
     )
 
 
-def with_endpoints(trips: DataFrame, placed: DataFrame, route_counts: DataFrame, city: City) -> DataFrame:
+def with_endpoints(trips: DataFrame, timetables: Timetables, placed: DataFrame, city: City) -> DataFrame:
     """Add for ``origin_stop`` and ``dest_stop`` their position, routes and distance to the city center.
 
-    An end that is not among the ``placed`` stops gets nulls, for its route count too.
+    An end that is not among the ``placed`` stops gets nulls, for its route count too. Few stops end a
+    trip, so routes are counted only at those. ``trips`` is read twice, and best materialized.
     """
+    terminals = trips.select("feed_id", F.explode(F.array("origin_stop", "dest_stop")).alias("stop_id")).distinct()
+    visits = skew_join(_keyed_visits(timetables.stop_times), terminals, STOP)
+    route_counts = routes_per_stop(visits, timetables.trips)
     ends = skew_join(placed.select(*STOP, "stop_lat", "stop_lon"), route_counts, STOP, "left")
     center = F.lit(city.center_lat), F.lit(city.center_lon)
     for end in ("origin", "dest"):
@@ -158,18 +165,22 @@ def trip_profiles(trips: DataFrame, timetables: Timetables, matches: DataFrame,
     ``trips`` may be a part of ``timetables.trips``; routes at a stop are always counted over all.
     Repeated trip, route and end-stop rows multiply the result.
     """
-    visits = timetables.stop_times
-    measured = with_corridor_coverage(trip_attributes(visits), visits, matches)
+    measured = materialize(skew_join(trips.select(*TRIP_COLUMNS), trip_attributes(timetables.stop_times), TRIP))
     return (
-        skew_join(trips.select(*TRIP_COLUMNS), measured, TRIP)
+        with_endpoints(measured, timetables, matches, city)
+        .transform(with_corridor_coverage, timetables.stop_times, matches)
         .transform(skew_join, shape_lengths(timetables.shapes), SHAPE, "left")
         .transform(with_ratios)
-        .transform(with_endpoints, matches, routes_per_stop(visits, timetables.trips), city)
         .transform(with_labels, timetables.routes)
         .select(*PROFILE_COLUMNS)
     )
 
 
+def _keyed_visits(stop_times: DataFrame) -> DataFrame:
+    """The same projection for every join by stop, so that Spark shuffles the visits once for all of them."""
+    return stop_times.select(*TRIP, "stop_id").where("feed_id IS NOT NULL AND trip_id IS NOT NULL AND stop_id IS NOT NULL")
+
+
 def _stop_weights(matches: DataFrame) -> DataFrame:
     """What a visit adds at unusual stops: listings ``inside`` a corridor, and ``surplus`` listings."""
     inside = matches.where("in_corridor").groupBy(*STOP, "corridor_name").agg(F.count("*").alias("inside"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buscadence.jobs.transform import write_service_table
 from buscadence.plans import feed_checks, service, stops, summaries, trips
 from buscadence.queries.inputs import current_service
-from buscadence.runtime import scratch_folder
+from buscadence.runtime import materialize, scratch_folder
 from buscadence.settings import DEFAULTS
 from buscadence.sources.corridors import read_corridor_stops
 from buscadence.sources.gtfs import TRIP, Timetables
@@ -78,13 +78,9 @@ def transfer_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, routes and distance to the city center of both ends of each trip."""
     feeds = Timetables.from_parquet(spark, data_dir)
-    described = trips.with_endpoints(
-        trips.trip_attributes(feeds.stop_times),
-        stops.stop_coordinates(feeds.stops),
-        stops.routes_per_stop(feeds.stop_times, feeds.trips),
-        DEFAULTS.city,
-    )
-    return described.select(*TRIP, "origin_stop", "dest_stop", *trips.ENDPOINT_COLUMNS)
+    attributes = materialize(trips.trip_attributes(feeds.stop_times).select(*TRIP, "origin_stop", "dest_stop"))
+    described = trips.with_endpoints(attributes, feeds, stops.stop_coordinates(feeds.stops), DEFAULTS.city)
+    return described.select(*attributes.columns, *trips.ENDPOINT_COLUMNS)
 
 
 def trip_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
@@ -60,11 +60,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, with the number of rows as seen on the way instead of by a second job."""
+def materialize_counted(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """:func:`materialize`, followed by the number of rows and any other ``aggregates`` of them.
+
+    They are observed on the way, which saves a second job.
+    """
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("n_rows")))
-    return stored, seen.get["n_rows"]
+    measures = [measure.alias(str(no)) for no, measure in enumerate([F.count("*"), *aggregates])]
+    stored = materialize(rows.observe(seen, *measures))
+    values = seen.get
+    return stored, *(values[str(no)] for no in range(len(measures)))
 
 
 def spread(scan: DataFrame) -> DataFrame:

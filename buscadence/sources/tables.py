@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from buscadence.functions.parsing import is_finite, number
+from buscadence.functions.parsing import finite, is_finite
 from buscadence.functions.sql_text import identifier
 from buscadence.sources import files
 
@@ -128,10 +128,10 @@ def write_json_document(spark: SparkSession, document: Mapping[str, Any], path:
 
 def _typed(text: Column, kind: str) -> Column:
     if kind == "double":
-        return number(text)
+        return finite(text)
     if kind in ("int", "bigint"):
         # Tools that hold nullable integers as floats export 7 as '7.0'.
-        value = number(text)
+        value = text.try_cast("double")
         return F.coalesce(text.try_cast(kind), F.when(value == F.rint(value), value.try_cast(kind)))
     return text.try_cast(kind)
 
