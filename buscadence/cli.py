@@ -31,22 +31,27 @@ _OPTIONS = {
     "force": {"action": "store_true", "help": "stage again what is staged already"},
     "polls": {"required": True, "help": "folder of snapshots per feed, or a .parquet table of polls"},
     "table": {"help": "band table to read instead of the workspace's service table"},
-    "algorithm": {"choices": list(ALGORITHMS), "help": "overrides the algorithm in the settings"},
+    "algorithm": {"choices": list(ALGORITHMS), "help": "the regressor to tune; boosting by default"},
+    "grid": {"type": json.loads, "help": 'values to try for the algorithm, such as \'{"alpha": [1, 10]}\''},
+    "seed": {"type": int, "help": "seed of the holdout, the trees and the shuffles"},
+    "radius-m": {"type": float, "help": "how near a corridor stop must be to count as the same stop"},
+    "center": {"type": float, "nargs": 2, "metavar": ("LAT", "LON"), "help": "the city center"},
     "no-charts": {"action": "store_true", "help": "do not write chart data"},
     "saved-model": {"action": "store_true", "help": "evaluate the saved model instead of tuning a new one"},
     "input": {"required": True, "help": "CSV of bands with the model's features"},
     "output": {"required": True, "help": "folder for the CSV with predictions"},
 }
+_CITY, _TUNING = ["radius-m", "center"], ["algorithm", "grid", "seed"]
 _STAGES = {
     "extract": ("stage zipped feeds and corridor stops", ["archives", "corridors", "force"]),
-    "collect": ("append newly landed fleet snapshots to the history", ["polls"]),
-    "transform": ("build the service table", ["timetables"]),
-    "train": ("tune and save the headway model", ["table", "algorithm"]),
-    "evaluate": ("write metrics, importance and residuals", ["table", "algorithm", "no-charts", "saved-model"]),
+    "transform": ("build the service table", ["timetables", *_CITY]),
+    "train": ("tune and save the headway model", ["table", *_TUNING]),
+    "evaluate": ("write metrics, importance and residuals", ["table", *_TUNING, "no-charts", "saved-model"]),
+    "all": ("extract, transform, train and evaluate", ["timetables", "archives", "corridors", *_CITY, *_TUNING]),
     "predict": ("score planned routes with the saved model", ["input", "output"]),
-    "report": ("write the data of the service report", ["table", "algorithm"]),
+    "report": ("write the data of the service report", ["table", *_TUNING]),
     "publish": ("release the band table as gzip CSV with its dictionary", ["table"]),
-    "all": ("extract, transform, train and evaluate", ["timetables", "archives", "corridors", "algorithm"]),
+    "collect": ("append newly landed fleet snapshots to the history", ["polls"]),
 }
 
 
@@ -55,9 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        settings = Settings.from_toml(args.settings) if args.settings else Settings()
-        if args.algorithm:
-            settings = settings.with_training(algorithm=args.algorithm)
+        settings = _settings(args)
         _run(build_session(args.master), args, settings)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("%s", error)
@@ -79,6 +82,22 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    """The defaults, overridden by the settings file and then by the options."""
+    settings = Settings.from_toml(args.settings) if args.settings else Settings()
+    if args.radius_m is not None:
+        settings = settings.with_city(corridor_radius_m=args.radius_m)
+    if args.center is not None:
+        settings = settings.with_city(center_lat=args.center[0], center_lon=args.center[1])
+    if args.algorithm is not None:
+        settings = settings.with_training(algorithm=args.algorithm)
+    if args.grid is not None:
+        settings = settings.with_training(grids={settings.training.algorithm: args.grid})
+    if args.seed is not None:
+        settings = settings.with_training(seed=args.seed)
+    return settings
+
+
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     workspace = Workspace(args.workspace)
     inputs = whole_run.Inputs(args.timetables, args.archives, args.corridors)
@@ -95,7 +114,9 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
         case "train":
             train(spark, table, workspace.model, settings)
         case "evaluate":
-            summary = evaluate(spark, table, workspace, settings, charts=not args.no_charts, retrain=not args.saved_model)
+            summary = evaluate(
+                spark, table, workspace, settings, charts=not args.no_charts, retrain=not args.saved_model
+            )
             print(json.dumps(summary, indent=2, ensure_ascii=False))
         case "predict":
             predict(spark, workspace.model, args.input, args.output, settings.features)

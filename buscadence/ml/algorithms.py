@@ -57,7 +57,9 @@ class Learner(ABC):
         name = settings.features.target
         label = F.log(name) if log_target else F.col(name).cast("double")
         refusal = F.raise_error(f"{name} must be finite and above 0 in every training row")
-        self._prepare(rows.select(*settings.features.inputs, F.when(is_finite(label), label).otherwise(refusal).alias(LABEL)))
+        self._prepare(
+            rows.select(*settings.features.inputs, F.when(is_finite(label), label).otherwise(refusal).alias(LABEL))
+        )
 
     @classmethod
     def candidates(cls, grid: Grid | None = None) -> list[dict[str, Any]]:
@@ -125,7 +127,9 @@ class Lasso(VectorLearner):
     default_grid: ClassVar[Grid] = {"alpha": (0.001, 0.01, 0.1)}
 
     def fit(self, alpha: float = 1.0) -> PipelineModel:
-        return self._fit(LinearRegression(regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=5000, tol=1e-12))
+        return self._fit(
+            LinearRegression(regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=5000, tol=1e-12)
+        )
 
 
 class TreeLearner(VectorLearner):

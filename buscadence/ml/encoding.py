@@ -242,7 +242,9 @@ def approximate_medians(training: DataFrame, spec: FeatureSpec) -> DataFrame:
 def _collect_encodings(counts: DataFrame, spec: FeatureSpec, min_level_rows: int) -> dict[int, Encoding]:
     values = ValueCounts(counts, ["fit", "feature"])
     own_level = F.when(F.col("n") >= min_level_rows, F.col("level")).alias("level")
-    terms = values.counts.where(F.col("level").isNotNull()).groupBy("fit", "feature", own_level).agg(F.sum("n").alias("n_rows"))
+    terms = values.counts.where(F.col("level").isNotNull()).groupBy("fit", "feature", own_level).agg(
+        F.sum("n").alias("n_rows")
+    )
     if spec.numeric:
         terms = terms.unionByName(numeric_scales(values), allowMissingColumns=True)
     rows = terms.take(_MAX_TERMS + 1)

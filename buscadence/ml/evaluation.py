@@ -19,7 +19,14 @@ from buscadence.sources.gtfs import ROUTE
 # The names of the two estimators in reports.
 BASELINE, MODEL = "baseline", "modelo"
 METRICS = ("mae_s", "rmse_s", "mape", "r2")
-UNDERSERVED_COLUMNS = ("route_short_name", "route_long_name", "start_hour", "observed_min", "expected_min", "residual_s")
+UNDERSERVED_COLUMNS = (
+    "route_short_name",
+    "route_long_name",
+    "start_hour",
+    "observed_min",
+    "expected_min",
+    "residual_s",
+)
 
 
 def regression_metrics(observed: Column, predicted: Column) -> list[Column]:
@@ -31,7 +38,9 @@ def regression_metrics(observed: Column, predicted: Column) -> list[Column]:
     error = observed - predicted
     mean_square = F.avg(error * error)
     constant = F.min(observed) == F.max(observed)
-    r2 = F.when(constant, (mean_square == 0).cast("double")).otherwise(1 - F.try_divide(mean_square, F.var_pop(observed)))
+    r2 = F.when(constant, (mean_square == 0).cast("double")).otherwise(
+        1 - F.try_divide(mean_square, F.var_pop(observed))
+    )
     return [
         F.count("*").alias("n_rows"),
         F.avg(F.abs(error)).alias("mae_s"),
@@ -45,7 +54,9 @@ def with_residuals(scored: DataFrame, spec: FeatureSpec = DEFAULTS.features) ->
     """Rows that have a prediction, with ``observed_s`` in place of the target, and ``residual_s``."""
     observed = F.col(spec.target)
     others = [name for name in scored.columns if name not in (spec.target, PREDICTED)]
-    return scored.select(*others, observed.alias("observed_s"), PREDICTED, (observed - F.col(PREDICTED)).alias("residual_s"))
+    return scored.select(
+        *others, observed.alias("observed_s"), PREDICTED, (observed - F.col(PREDICTED)).alias("residual_s")
+    )
 
 
 def residuals(model: Transformer, bands: DataFrame, spec: FeatureSpec = DEFAULTS.features) -> DataFrame:

@@ -65,14 +65,3 @@ def load_card(spark: SparkSession, folder: str, model: PipelineModel) -> ModelCa
     if fields.pop("model_uid") != model.stages[-1].uid:
         raise ValueError(f"saving the model at {folder} was interrupted; run the train stage again")
     return ModelCard(**fields)
-
-
-def _laid_out_for_trees(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Fix partitions and row order by content, so that the seed alone decides what is sampled.
-
-    In each of the many jobs that grow a tree, every task ships a histogram per node, so tasks are
-    kept few and full.
-    """
-    tasks = math.ceil(max(math.sqrt(n_rows / _FEWEST_ROWS_PER_TREE_TASK), n_rows / _MOST_ROWS_PER_TREE_TASK))
-    identity = F.xxhash64(*rows.columns, "copy_no")
-    return with_copy_number(rows).repartition(tasks, identity).sortWithinPartitions(identity, *rows.columns)

@@ -62,7 +62,9 @@ def _encode(bands: DataFrame, spec: FeatureSpec, min_level_rows: int) -> DataFra
     frequent = values.counts.where(F.col("level").isNotNull() & (F.col("n") >= min_level_rows)).select(
         *_FEED, (F.col("feature") - len(counted.numeric)).alias("category"), "level", F.col("level").alias("own")
     )
-    combinations = bands.select(*_FEED, "levels").distinct().select("*", F.posexplode("levels").alias("category", "level"))
+    combinations = bands.select(*_FEED, "levels").distinct().select(
+        "*", F.posexplode("levels").alias("category", "level")
+    )
     terms = (
         skew_join(combinations, frequent, [*_FEED, "category", "level"], "left")
         .groupBy(*_FEED, "levels")
@@ -100,7 +102,9 @@ def _predict(bands: DataFrame, weights: DataFrame, spec: FeatureSpec) -> DataFra
         F.array(*(F.sum(F.when(F.col("term") == name, F.col("weight"))) for name in dense)).alias("slopes")
     )
     combinations = bands.select(*_FEED, "terms").distinct().withColumn("term", F.explode("terms"))
-    offsets = skew_join(combinations, weights, [*_FEED, "term"]).groupBy(*_FEED, "terms").agg(F.sum("weight").alias("offset"))
+    offsets = skew_join(combinations, weights, [*_FEED, "term"]).groupBy(*_FEED, "terms").agg(
+        F.sum("weight").alias("offset")
+    )
     linear = sum(
         (F.col("slopes")[index] * F.col(name) for index, name in enumerate(spec.numeric, 1)),
         F.col("slopes")[0] + F.coalesce("offset", F.lit(0.0)),

@@ -1,4 +1,11 @@
-"""Equi-joins that hold up under hot keys and growing dimension tables."""
+"""Equi-joins that hold up under hot keys and growing dimension tables.
+
+Adaptive execution splits a skewed partition only if both inputs of the join come straight from a
+shuffle and nothing after it relies on its partitioning. Joining to an aggregate of the same keys, or
+grouping by them afterwards, silently turns that off and sends a hot key to a single task. The joins
+here add a hash of the keys as one more key. That changes no result, but gives them shuffles of their
+own. It also lets a sort compare one number instead of ids with long common prefixes.
+"""
 
 from __future__ import annotations
 
@@ -11,28 +18,31 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on same-named, same-typed ``keys`` so that adaptive execution can split hot partitions.
-
-    Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
-    after the join relies on its partitioning. Joining to an aggregate of the same keys, or grouping
-    by them afterwards, silently turns that off and sends a hot key to a single task. Adding a hash
-    of the keys as one more key changes no result, but gives the join shuffles of its own. It also
-    lets a sort compare one number instead of ids with long common prefixes.
+    """An inner, left or semi join that splits a key which is hot among the ``facts``.
 
-    Spark may still broadcast ``lookup`` if it finds it small.
+    The ``keys`` have the same names and types on both sides. Spark may broadcast ``lookup`` if it
+    finds it small, but never the facts.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    on = ["_key_hash", *keys]
     if how != "inner":
-        return facts.select("*", key_hash).join(lookup.select("*", key_hash), on, how).drop("_key_hash")
+        return _join_with_key_hash(facts, lookup, keys, how).drop("_key_hash")
 
     # Timetable text compresses so well that, going by file size, an inner join would broadcast millions
     # of facts. A left join cannot, and a null-safe test keeps the optimizer from turning it back.
-    marked = lookup.select("*", key_hash, key_hash.alias("_found"))
-    joined = facts.dropna(subset=list(keys)).select("*", key_hash).join(marked, on, "left")
+    marked = lookup.withColumn("_found", F.xxhash64(*keys))
+    joined = _join_with_key_hash(facts.dropna(subset=list(keys)), marked, keys, "left")
     return joined.where("_found <=> _key_hash").drop("_key_hash", "_found")
 
 
+def fact_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two large tables. Neither is broadcast, and a hot key is split on either side."""
+    return _join_with_key_hash(left, right.hint("merge"), keys, "inner").drop("_key_hash")
+
+
 def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a counted table of numeric keys if it is small; a larger one joins by shuffle."""
     return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys
+
+
+def _join_with_key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    return left.select("*", key_hash).join(right.select("*", key_hash), ["_key_hash", *keys], how)

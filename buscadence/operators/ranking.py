@@ -61,7 +61,10 @@ def with_copy_number(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_n_copies"))
         .withColumn("_first_copy", F.explode(block_starts))
         .repartition(first, *rows.columns)
-        .select(*rows.columns, F.explode(F.sequence(first, F.least(first + _COPIES_PER_BLOCK, n_copies) - 1)).alias("copy_no"))
+        .select(
+            *rows.columns,
+            F.explode(F.sequence(first, F.least(first + _COPIES_PER_BLOCK, n_copies) - 1)).alias("copy_no"),
+        )
     )
 
 

@@ -92,6 +92,9 @@ class Settings:
             raise ValueError(f"{path} has unknown sections {unknown}; use {list(sections)}")
         return cls(**{name: sections[name](**values) for name, values in document.items()})
 
+    def with_city(self, **changes: float) -> Settings:
+        return replace(self, city=replace(self.city, **changes))
+
     def with_training(self, **changes: Any) -> Settings:
         return replace(self, training=replace(self.training, **changes))
 

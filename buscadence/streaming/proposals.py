@@ -10,7 +10,9 @@ from buscadence.settings import DEFAULTS, FeatureSpec
 from buscadence.streaming.runner import drain
 
 
-def score_arrivals(proposals: DataFrame, model_folder: str, folder: str, spec: FeatureSpec = DEFAULTS.features) -> DataFrame:
+def score_arrivals(
+    proposals: DataFrame, model_folder: str, folder: str, spec: FeatureSpec = DEFAULTS.features
+) -> DataFrame:
     """Append the proposals that have arrived, each with its prediction, to the table that is returned.
 
     The model is loaded once, before the stream starts. Scoring keeps no state and shuffles nothing,

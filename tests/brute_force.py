@@ -111,7 +111,10 @@ def unzip(content):
     """``{member: [record as dict]}``, or None for an unreadable archive."""
     try:
         bundle = zipfile.ZipFile(io.BytesIO(content))
-        texts = {name: bundle.read(f"{name}.txt").decode("utf-8-sig") for name in MEMBERS if f"{name}.txt" in bundle.namelist()}
+        texts = {
+            name: bundle.read(f"{name}.txt").decode("utf-8-sig")
+            for name in MEMBERS if f"{name}.txt" in bundle.namelist()
+        }
     except (zipfile.BadZipFile, zlib.error, UnicodeDecodeError):
         return None
     members = {}

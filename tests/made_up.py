@@ -146,7 +146,9 @@ def write_all_tables(folder):
     clashing = {**FEED, "shapes": FEED["shapes"][:2] + FEED["shapes"][3:], "stops": FEED["stops"][:3]}
     write_feeds(folder, {"a": FEED, "b": clashing, "only_routes": {"routes": FEED["routes"]}})
     write_table(f"{folder}/corridors.parquet", CORRIDORS, "cc bigint, nc string")
-    write_table(f"{folder}/corridor_stops.parquet", CORRIDOR_STOPS, "cp bigint, cc bigint, np string, py double, px double")
+    write_table(
+        f"{folder}/corridor_stops.parquet", CORRIDOR_STOPS, "cp bigint, cc bigint, np string, py double, px double"
+    )
     write_table(f"{folder}/feed_archives.parquet", archives(), ARCHIVE_SCHEMA)
     write_table(f"{folder}/fleet_snapshots.parquet", polls(), POLL_SCHEMA)
     write_table(f"{folder}/band_history.parquet", bands(), BAND_SCHEMA)
@@ -171,7 +173,13 @@ def zipped(members):
 def archives():
     """Editions in order of arrival. The current ones are archives 3, 7, 9 and 12."""
     header = FEED["frequencies"][0]
-    revised = [header, ("t1", "7:00:00", "6e2"), ("t1", "07:30:00", "300"), ("t1", "07:30:00", "900"), ("t1", "31:00:00", "1")]
+    revised = [
+        header,
+        ("t1", "7:00:00", "6e2"),
+        ("t1", "07:30:00", "300"),
+        ("t1", "07:30:00", "900"),
+        ("t1", "31:00:00", "1"),
+    ]
     awkward = {
         "agency": "agency_id,agency_name\n",
         "calendar": "",
@@ -202,7 +210,15 @@ def archives():
 def polls():
     """Polls in order of arrival. 02:30 on 8 March 2026 does not exist on a New York clock."""
     at_hub = {"p": 1, "py": -23.55, "px": -46.633}
-    vehicles = [at_hub, at_hub, {"py": "-23.55", "px": -46.633}, {"py": -23.4, "px": -46.5}, {"py": 0, "px": 0}, 7, None]
+    vehicles = [
+        at_hub,
+        at_hub,
+        {"py": "-23.55", "px": -46.633},
+        {"py": -23.4, "px": -46.5},
+        {"py": 0, "px": 0},
+        7,
+        None,
+    ]
     busy = {
         "l": [
             {"c": "r1", "sl": 1, "qv": 3, "vs": vehicles},
@@ -212,7 +228,14 @@ def polls():
             {"sl": 1.0},
         ]
     }
-    unreadable = ['{"l": [{"qv": "3"}]}', '{"l": [{"qv": 3.0}]}', '{"l": [null]}', '{"l": [1]}', '{"l": {}}', '{"l": [{"qv"']
+    unreadable = [
+        '{"l": [{"qv": "3"}]}',
+        '{"l": [{"qv": 3.0}]}',
+        '{"l": [null]}',
+        '{"l": [1]}',
+        '{"l": {}}',
+        '{"l": [{"qv"',
+    ]
     unreadable += ["{} and more", "{},{}", "[{}]", "null", "", "{'l': []}", "<html>503</html>"]
     contents = [
         ("a", "20260302T0705", json.dumps(busy)),
@@ -264,7 +287,12 @@ def bands(n_routes=64, seed=7):
         for hour in draw.sample(range(24), draw.randint(6, 14)):
             sunday = profile["day_type"] == "domingo"
             headway = 30 * round(math.exp(2 + 0.06 * hour + 0.5 * sunday + 0.1 * area + draw.gauss(0, 0.1)))
-            row = {**profile, "start_hour": hour, "day_period": draw.choice(["noite", "entrepico"]), "headway_s": float(headway)}
+            row = {
+                **profile,
+                "start_hour": hour,
+                "day_period": draw.choice(["noite", "entrepico"]),
+                "headway_s": float(headway),
+            }
             if draw.random() < 0.15:
                 gap = draw.choice(["start_hour", "n_stops", "day_period", "length_km", "speed_kmh", "corridor_share"])
                 row[gap] = draw.choice([None, NAN, INF, -INF]) if isinstance(row[gap], float) else None
@@ -276,7 +304,11 @@ def bands(n_routes=64, seed=7):
 
 def proposals():
     rows = [{**band, "operating_area": int(band["operating_area"])} for band in bands(n_routes=4, seed=8)[:30]]
-    rows += [{**rows[0], "operating_area": 9, "direction": "IDA", "line_type": "new", "main_corridor": "Eixo Z"}, {}, rows[1]]
+    rows += [
+        {**rows[0], "operating_area": 9, "direction": "IDA", "line_type": "new", "main_corridor": "Eixo Z"},
+        {},
+        rows[1],
+    ]
     notes = ['see "annex", page 2\nline two', " padded ", "", None, "x" * 5000]
     return [
         {**row, "proposal_id": no, "plan_code": f"{no:05}", "plan_note": notes[no % len(notes)]}

@@ -79,7 +79,12 @@ def test_route_codes_split_into_area_and_line_type(spark):
 
 
 def test_distances_on_the_sphere(spark):
-    pairs = [(-23.55, -46.63, -22.55, -46.63), (0.0, 179.5, 0.0, -179.5), (12.3, 4.0, -12.3, -176.0), (None, 0.0, 0.0, 0.0)]
+    pairs = [
+        (-23.55, -46.63, -22.55, -46.63),
+        (0.0, 179.5, 0.0, -179.5),
+        (12.3, 4.0, -12.3, -176.0),
+        (None, 0.0, 0.0, 0.0),
+    ]
     table = local_table(spark, pairs, "a double, b double, c double, d double")
     degree = 6371 * math.pi / 180
     distances = [row[0] for row in table.select(haversine_km(*map(F.col, "abcd"))).collect()]

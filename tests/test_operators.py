@@ -53,7 +53,9 @@ def test_nearest_site_equals_comparing_all_pairs(spark, radius_m, max_broadcast_
 
 @pytest.mark.parametrize("max_broadcast_sites", [1000, 0], ids=["broadcast", "shuffled"])
 def test_sites_serve_only_points_with_their_key(spark, max_broadcast_sites):
-    points = local_table(spark, [("a", 1.0, 1.0), ("b", 1.0, 1.0), ("c", 1.0, 1.0)], "key string, lat double, lon double")
+    points = local_table(
+        spark, [("a", 1.0, 1.0), ("b", 1.0, 1.0), ("c", 1.0, 1.0)], "key string, lat double, lon double"
+    )
     sites = local_table(spark, [("a", 1.0, 1.0005), ("b", 1.0, 1.0)], "key string, lat double, lon double")
     matched = nearest_within_radius(points, sites, 100, keys=["key"], max_broadcast_sites=max_broadcast_sites)
     assert_same_rows(matched.select("key", "nearest.lon").collect(), [("a", 1.0005), ("b", 1.0), ("c", None)])
@@ -127,7 +129,10 @@ def test_positions_and_predecessors_cross_partitions(spark):
     positions = ranking.with_group_position(rows, ["key"], ["x"])
     assert_same_rows(positions.collect(), [(k, x, i, len(xs)) for k, xs in in_order.items() for i, x in enumerate(xs)])
     previous = ranking.with_previous(rows, ["key"], ["x"]).select("key", "x", "previous.x")
-    assert_same_rows(previous.collect(), [(k, *pair) for k, xs in in_order.items() for pair in zip(xs, [None, *xs[:-1]], strict=True)])
+    assert_same_rows(
+        previous.collect(),
+        [(k, *pair) for k, xs in in_order.items() for pair in zip(xs, [None, *xs[:-1]], strict=True)],
+    )
     assert ranking.with_position(rows.where("x < 0"), ["x"]).collect() == []
 
 

@@ -70,7 +70,9 @@ def test_planned_turns_equal_dealing_one_group_at_a_time():
     draw = random.Random(5)
     for _ in range(500):
         n_folds = draw.randint(2, 7)
-        sizes = sorted(draw.choices([1, 2, 3, 7, 33, 34, 5000], [9, 9, 9, 9, 9, 9, 1], k=draw.randint(1, 90)), reverse=True)
+        sizes = sorted(
+            draw.choices([1, 2, 3, 7, 33, 34, 5000], [9, 9, 9, 9, 9, 9, 1], k=draw.randint(1, 90)), reverse=True
+        )
         turns = splits.fold_turns(Counter(sizes).items(), n_folds)
         planned = [cycle[turn % len(cycle)] for _, start, stop, cycle in turns for turn in range(stop - start)]
         assert planned == brute_force.deal(sizes, n_folds)
@@ -80,7 +82,9 @@ def test_folds_with_one_huge_route(spark):
     rows = [("f", "hot")] * 400 + [(feed, str(no)) for feed in "fg" for no in range(100) for _ in range(1 + no % 7)]
     expected = brute_force.with_folds(pd.DataFrame(rows, columns=list(ROUTE)), 4)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_same_rows(splits.group_folds(routes(spark, rows), ROUTE, 4).collect(), brute_force.rows_of(expected, *ROUTE, "fold"))
+        assert_same_rows(
+            splits.group_folds(routes(spark, rows), ROUTE, 4).collect(), brute_force.rows_of(expected, *ROUTE, "fold")
+        )
 
 
 def is_within_rank_error(estimate, values, probability, error):

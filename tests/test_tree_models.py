@@ -47,9 +47,13 @@ def test_a_target_without_a_logarithm_is_refused(bands):
 
 
 def test_any_algorithm_can_be_searched_and_an_empty_grid_is_one_candidate(bands):
-    folds = CrossValidation(training_side(bands), DEFAULTS.with_training(folds=2, grids={"arvore": {"max_depth": [1, 4]}, "ridge": {}}))
+    folds = CrossValidation(
+        training_side(bands), DEFAULTS.with_training(folds=2, grids={"arvore": {"max_depth": [1, 4]}, "ridge": {}})
+    )
     assert {row.max_depth for row in folds.score_table(folds.search("arvore")).where("is_best").collect()} == {4}
-    assert [(row.fold, row.is_best) for row in folds.score_table(folds.search("ridge")).collect()] == [(0, True), (1, True)]
+    assert [
+        (row.fold, row.is_best) for row in folds.score_table(folds.search("ridge")).collect()
+    ] == [(0, True), (1, True)]
 
 
 def test_a_tree_predicts_the_geometric_mean_of_its_leaf(spark, odd_dir):
