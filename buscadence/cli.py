@@ -39,7 +39,7 @@ _OPTIONS = {
     "no-charts": {"action": "store_true", "help": "do not write chart data"},
     "saved-model": {"action": "store_true", "help": "evaluate the saved model instead of tuning a new one"},
     "input": {"required": True, "help": "CSV of bands with the model's features"},
-    "output": {"required": True, "help": "folder for the CSV with predictions"},
+    "output": {"required": True, "help": "new folder for the CSV with predictions"},
 }
 _CITY, _TUNING = ["radius-m", "center"], ["algorithm", "grid", "seed"]
 _STAGES = {

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buscadence.ml.algorithms import PREDICTED
 from buscadence.ml.model import load_model
 from buscadence.settings import DEFAULTS, FeatureSpec
+from buscadence.sources import files
 from buscadence.sources.bands import read_band_csv
 from buscadence.sources.tables import require_columns, write_csv
 
@@ -23,7 +24,12 @@ def score_proposals(model: Transformer, proposals: DataFrame, spec: FeatureSpec
 def predict(
     spark: SparkSession, model_folder: str, input_path: str, output_path: str, spec: FeatureSpec = DEFAULTS.features
 ) -> DataFrame:
-    """Score the CSV at ``input_path`` with the saved model, and return the CSV written to ``output_path``."""
+    """Score the CSV at ``input_path`` with the saved model, and return the CSV written to ``output_path``.
+
+    The output is the caller's own path rather than a part of the workspace, so it must not exist yet.
+    """
+    if files.exists(spark, output_path):
+        raise FileExistsError(f"{output_path} exists already; name a new folder for the predictions")
     model = load_model(spark, model_folder)
     write_csv(score_proposals(model, read_band_csv(spark, input_path, "proposals"), spec), output_path)
     return read_band_csv(spark, output_path, "predictions")

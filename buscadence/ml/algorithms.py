@@ -57,9 +57,8 @@ class Learner(ABC):
         name = settings.features.target
         label = F.log(name) if log_target else F.col(name).cast("double")
         refusal = F.raise_error(f"{name} must be finite and above 0 in every training row")
-        self._prepare(
-            rows.select(*settings.features.inputs, F.when(is_finite(label), label).otherwise(refusal).alias(LABEL))
-        )
+        checked = F.when(is_finite(label), label).otherwise(refusal)
+        self._prepare(rows.select(*settings.features.inputs, checked.alias(LABEL)))
 
     @classmethod
     def candidates(cls, grid: Grid | None = None) -> list[dict[str, Any]]:
@@ -133,9 +132,14 @@ class Lasso(VectorLearner):
 
 
 class TreeLearner(VectorLearner):
-    """Partitions and row order are fixed by content, so that the seed alone decides what is sampled."""
+    """Trees that depend on nothing but the content of their rows and the seed.
+
+    Partitions and row order, which decide what is sampled, are fixed by content. Numbers are not
+    scaled: that changes no split, except that the last bit of a mean could move a threshold.
+    """
 
     def _prepare(self, labelled: DataFrame) -> None:
+        self.encoding = self.encoding.unscaled()
         # In each of the many jobs that grow a tree, every task ships a histogram per node, so tasks
         # are kept few and full.
         n_rows = self.encoding.n_rows

@@ -7,7 +7,7 @@ What comes out is a few stock Spark ML stages, so a saved model needs none of th
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -112,6 +112,10 @@ class Encoding:
             terms += [Term(name, pooled=True)] * vocabulary.has_pool
         return terms
 
+    def unscaled(self) -> Encoding:
+        """The same imputation and slots, with numbers left in their own units."""
+        return replace(self, scales={name: Scale(scale.median, 0.0, 1.0) for name, scale in self.scales.items()})
+
     def linear_sql(self, intercept: float, weights: Mapping[Term, float]) -> str:
         """SQL for ``intercept`` plus the weighted terms, straight from the raw columns."""
         parts = [sql.double(intercept)]
@@ -240,11 +244,11 @@ def approximate_medians(training: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def _collect_encodings(counts: DataFrame, spec: FeatureSpec, min_level_rows: int) -> dict[int, Encoding]:
+    """Rare levels are pooled before anything is collected, so only the terms of the models are."""
     values = ValueCounts(counts, ["fit", "feature"])
     own_level = F.when(F.col("n") >= min_level_rows, F.col("level")).alias("level")
-    terms = values.counts.where(F.col("level").isNotNull()).groupBy("fit", "feature", own_level).agg(
-        F.sum("n").alias("n_rows")
-    )
+    levels = values.counts.where(F.col("level").isNotNull())
+    terms = levels.groupBy("fit", "feature", own_level).agg(F.sum("n").alias("n_rows"))
     if spec.numeric:
         terms = terms.unionByName(numeric_scales(values), allowMissingColumns=True)
     rows = terms.take(_MAX_TERMS + 1)

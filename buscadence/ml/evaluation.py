@@ -38,9 +38,8 @@ def regression_metrics(observed: Column, predicted: Column) -> list[Column]:
     error = observed - predicted
     mean_square = F.avg(error * error)
     constant = F.min(observed) == F.max(observed)
-    r2 = F.when(constant, (mean_square == 0).cast("double")).otherwise(
-        1 - F.try_divide(mean_square, F.var_pop(observed))
-    )
+    explained = 1 - F.try_divide(mean_square, F.var_pop(observed))
+    r2 = F.when(constant, (mean_square == 0).cast("double")).otherwise(explained)
     return [
         F.count("*").alias("n_rows"),
         F.avg(F.abs(error)).alias("mae_s"),

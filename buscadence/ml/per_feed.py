@@ -56,20 +56,10 @@ def _encode(bands: DataFrame, spec: FeatureSpec, min_level_rows: int) -> DataFra
     in_order = F.sort_array(F.collect_list(F.struct("feature", "median", "mean", "sd")))
     scales = numeric_scales(values).groupBy(*_FEED).agg(in_order.alias("scales"))
 
-    # Levels are looked up once per distinct combination, which spares the bands a join per category.
     levels = F.array(*(F.coalesce(name, F.lit(UNKNOWN_LEVEL)) for name in spec.categorical))
     bands = bands.withColumn("levels", levels.cast("array<string>"))
-    frequent = values.counts.where(F.col("level").isNotNull() & (F.col("n") >= min_level_rows)).select(
-        *_FEED, (F.col("feature") - len(counted.numeric)).alias("category"), "level", F.col("level").alias("own")
-    )
-    combinations = bands.select(*_FEED, "levels").distinct().select(
-        "*", F.posexplode("levels").alias("category", "level")
-    )
-    terms = (
-        skew_join(combinations, frequent, [*_FEED, "category", "level"], "left")
-        .groupBy(*_FEED, "levels")
-        .agg(F.sort_array(F.collect_list(F.concat_ws("=", F.col("category").cast("string"), "own"))).alias("terms"))
-    )
+    frequent = values.counts.where(F.col("level").isNotNull() & (F.col("n") >= min_level_rows))
+    terms = _terms_of_levels(bands, frequent.withColumn("category", F.col("feature") - len(counted.numeric)))
 
     scale = [F.col("scales")[index] for index in range(len(counted.numeric))]
     standardized = [
@@ -83,6 +73,22 @@ def _encode(bands: DataFrame, spec: FeatureSpec, min_level_rows: int) -> DataFra
     )
 
 
+def _terms_of_levels(bands: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each feed's distinct ``levels`` its ``terms``: 'category=level' if frequent, else 'category' for the pool.
+
+    Looking up combinations spares the bands one join per category.
+    """
+    combinations = bands.select(*_FEED, "levels").distinct()
+    single_levels = combinations.select("*", F.posexplode("levels").alias("category", "level"))
+    own_slots = frequent.select(*_FEED, "category", "level", F.col("level").alias("own"))
+    term = F.concat_ws("=", F.col("category").cast("string"), "own")
+    return (
+        skew_join(single_levels, own_slots, [*_FEED, "category", "level"], "left")
+        .groupBy(*_FEED, "levels")
+        .agg(F.sort_array(F.collect_list(term)).alias("terms"))
+    )
+
+
 def _fit(training: DataFrame, spec: FeatureSpec, alpha: float) -> DataFrame:
     """One row per feed and term. Sorting within partitions gives each Arrow batch few feeds to sum up."""
     products = equations.sum_products(
@@ -102,9 +108,8 @@ def _predict(bands: DataFrame, weights: DataFrame, spec: FeatureSpec) -> DataFra
         F.array(*(F.sum(F.when(F.col("term") == name, F.col("weight"))) for name in dense)).alias("slopes")
     )
     combinations = bands.select(*_FEED, "terms").distinct().withColumn("term", F.explode("terms"))
-    offsets = skew_join(combinations, weights, [*_FEED, "term"]).groupBy(*_FEED, "terms").agg(
-        F.sum("weight").alias("offset")
-    )
+    known = skew_join(combinations, weights, [*_FEED, "term"])
+    offsets = known.groupBy(*_FEED, "terms").agg(F.sum("weight").alias("offset"))
     linear = sum(
         (F.col("slopes")[index] * F.col(name) for index, name in enumerate(spec.numeric, 1)),
         F.col("slopes")[0] + F.coalesce("offset", F.lit(0.0)),

@@ -178,9 +178,8 @@ def trip_profiles(trips: DataFrame, timetables: Timetables, matches: DataFrame,
 
 def _keyed_visits(stop_times: DataFrame) -> DataFrame:
     """The same projection for every join by stop, so that Spark shuffles the visits once for all of them."""
-    return stop_times.select(*TRIP, "stop_id").where(
-        "feed_id IS NOT NULL AND trip_id IS NOT NULL AND stop_id IS NOT NULL"
-    )
+    complete = F.col("feed_id").isNotNull() & F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
+    return stop_times.select(*TRIP, "stop_id").where(complete)
 
 
 def _stop_weights(matches: DataFrame) -> DataFrame:

@@ -78,10 +78,9 @@ def one_hot_infrequent(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable band as the numeric vector and log label that models learn from."""
     bands = split_history(spark, data_dir)
+    encoded = _learn(bands, _SPEC).transform(bands)
     features = vector_to_array(F.col(encoding.VECTOR)).alias("features")
-    return _learn(bands, _SPEC).transform(bands).select(
-        "band_id", "split", features, F.log(_SPEC.target).alias("log_headway")
-    )
+    return encoded.select("band_id", "split", features, F.log(_SPEC.target).alias("log_headway"))
 
 
 def _learn(bands: DataFrame, spec: FeatureSpec) -> encoding.Encoding:
