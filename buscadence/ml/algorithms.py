@@ -43,7 +43,6 @@ LABEL = "_label"
 
 _OUTPUT = "_output"
 _DEEPEST_TREE = 30
-_FEWEST_ROWS_PER_TREE_TASK = 5_000
 _MOST_ROWS_PER_TREE_TASK = 1_000_000
 
 
@@ -138,12 +137,14 @@ class TreeLearner(VectorLearner):
     scaled: that changes no split, except that the last bit of a mean could move a threshold.
     """
 
+    rows_worth_a_task: ClassVar[int] = 20_000
+
     def _prepare(self, labelled: DataFrame) -> None:
         self.encoding = self.encoding.unscaled()
         # In each of the many jobs that grow a tree, every task ships a histogram per node, so tasks
         # are kept few and full.
         n_rows = self.encoding.n_rows
-        tasks = math.ceil(max(math.sqrt(n_rows / _FEWEST_ROWS_PER_TREE_TASK), n_rows / _MOST_ROWS_PER_TREE_TASK))
+        tasks = math.ceil(max(math.sqrt(n_rows / self.rows_worth_a_task), n_rows / _MOST_ROWS_PER_TREE_TASK))
         numbered = with_copy_number(labelled)
         identity = F.xxhash64(*numbered.columns)
         super()._prepare(numbered.repartition(tasks, identity).sortWithinPartitions(identity, *labelled.columns))
@@ -162,6 +163,7 @@ class RandomForest(TreeLearner):
     """The mean of trees grown on bootstrap samples, each free to split on any input."""
 
     default_grid: ClassVar[Grid] = {"min_leaf_rows": (1, 5, 20)}
+    rows_worth_a_task: ClassVar[int] = 2_000
 
     def fit(self, min_leaf_rows: int = 1, trees: int = 200, max_depth: int = 6, max_bins: int = 32) -> PipelineModel:
         forest = RandomForestRegressor(
