@@ -165,7 +165,7 @@ class RandomForest(TreeLearner):
     default_grid: ClassVar[Grid] = {"min_leaf_rows": (1, 5, 20)}
     rows_worth_a_task: ClassVar[int] = 2_000
 
-    def fit(self, min_leaf_rows: int = 1, trees: int = 200, max_depth: int = 6, max_bins: int = 32) -> PipelineModel:
+    def fit(self, min_leaf_rows: int = 1, trees: int = 200, max_depth: int = 10, max_bins: int = 32) -> PipelineModel:
         forest = RandomForestRegressor(
             numTrees=trees,
             minInstancesPerNode=min_leaf_rows,
@@ -183,7 +183,7 @@ class Boosting(TreeLearner):
     """Boosted trees with squared loss. Spark grows trees by level, so 31 leaves become depth 5.
 
     Spark takes the first tree in full and fits the later ones to twice the residual, so it needs
-    far fewer trees than boosters that start from the mean.
+    about half the trees of a booster that starts from the mean and fits the residual itself.
     """
 
     default_grid: ClassVar[Grid] = {"learning_rate": (0.05, 0.1), "max_leaves": (15, 31)}
@@ -192,7 +192,7 @@ class Boosting(TreeLearner):
         self,
         learning_rate: float = 0.1,
         max_leaves: int = 31,
-        trees: int = 30,
+        trees: int = 50,
         min_leaf_rows: int = 20,
         max_bins: int = 32,
     ) -> PipelineModel:

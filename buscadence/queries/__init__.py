@@ -1,7 +1,7 @@
 """Ready-made analyses over a folder of Parquet tables.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame and uses the default
-settings. A query that runs a job writes into a fresh folder under ``spark.checkpoint.dir`` and
-returns what it reads back. Each ``*_sql`` module states the results of its neighbour in DuckDB SQL,
-and the tests compare the two.
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. They use the default
+settings, apart from the ensemble sizes in :mod:`buscadence.queries.inputs`. A query that runs a job
+writes into a fresh folder under ``spark.checkpoint.dir`` and returns what it reads back. Each ``*_sql``
+module states the results of its neighbour in DuckDB SQL, and the tests compare the two.
 """

@@ -14,7 +14,7 @@ from buscadence.ml.model import fit_baseline
 from buscadence.ml.per_feed import per_feed_errors
 from buscadence.ml.splits import training_side
 from buscadence.ml.tuning import CrossValidation
-from buscadence.queries.inputs import PLAIN_RIDGE, band_history, split_history
+from buscadence.queries.inputs import PLAIN_RIDGE, QUERY_SETTINGS, SMALL_ENSEMBLES, band_history, split_history
 from buscadence.runtime import scratch_folder
 from buscadence.settings import DEFAULTS
 from buscadence.sources.tables import table_path
@@ -83,12 +83,13 @@ def per_feed_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five algorithms, tuned on the same split and folds, against each other and the baseline."""
-    return experiments.compare_algorithms(split_history(spark, data_dir))
+    return experiments.compare_algorithms(split_history(spark, data_dir), QUERY_SETTINGS)
 
 
 def split_leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a plain random split flatters the model compared with a split by route."""
-    return experiments.compare_split_schemes(feature_frame(band_history(spark, data_dir), keep=["band_id"]), "band_id")
+    frame = feature_frame(band_history(spark, data_dir), keep=["band_id"])
+    return experiments.compare_split_schemes(frame, "band_id", SMALL_ENSEMBLES["boosting"])
 
 
 def log_target_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, algorithm: str, **parameter_types: str) -> DataFrame:
-    settings = DEFAULTS.with_training(algorithm=algorithm)
+    settings = QUERY_SETTINGS.with_training(algorithm=algorithm)
     trained = train(spark, table_path(data_dir, "band_history"), scratch_folder(spark, "model"), settings)
     return residuals(trained.model, trained.bands).select(
         "band_id",

@@ -46,8 +46,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, what: str) -> Da
     """Read a Parquet file, or the files arriving in a folder, as a stream of bounded batches."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # The file source rejects the path of a single file, but accepts a pattern that matches just it.
-    folder, _, name = files.require(spark, path, what).rstrip("/").rpartition("/")
-    return reader.parquet(f"{folder or '.'}/{{{name}}}")
+    folder, slash, name = files.require(spark, path, what).rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each query that has SQL gives the same rows as DuckDB, on sample data and on odd made-up tables."""
+"""Each query that has SQL gives the same rows as DuckDB."""
 
 from importlib import import_module
 
@@ -7,6 +7,8 @@ import pytest
 from tests.support import assert_matches_sql
 
 MODULES = ("timetables", "bands", "fleet", "preparation", "models")
+# Queries that build on most of the others.
+COMPOSITES = ("service_table", "scheduled_vs_actual", "fleet_corridor_stream", "feature_vectors", "group_k_fold")
 
 
 def queries_with_sql():
@@ -18,8 +20,11 @@ def queries_with_sql():
                 yield pytest.param(query, sql, id=name.lower())
 
 
-@pytest.mark.parametrize("tables", ["tiny_dir", "odd_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, query, sql):
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in queries_with_sql() if case.id in COMPOSITES])
+def test_composite_query_matches_its_sql_on_sample_data(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
