@@ -19,8 +19,13 @@ from buscadence.jobs.workspace import Workspace
 from buscadence.ml.algorithms import ALGORITHMS
 from buscadence.runtime import build_session
 from buscadence.settings import Settings
+from buscadence.sources.archives import stream_archives
+from buscadence.sources.bands import stream_proposals
+from buscadence.sources.corridors import read_corridor_stops
 from buscadence.sources.snapshots import stream_polls
-from buscadence.streaming.fleet import collect_history
+from buscadence.streaming import fleet
+from buscadence.streaming.proposals import score_arrivals
+from buscadence.streaming.service_table import follow_editions
 
 log = logging.getLogger("buscadence")
 
@@ -28,30 +33,35 @@ _OPTIONS = {
     "timetables": {"help": "folder of gtfs_<member>.parquet tables"},
     "archives": {"help": "folder of <feed_id>.zip files, or a .parquet table of downloads"},
     "corridors": {"help": "folder with the corridors and their stops, as JSON or Parquet"},
-    "force": {"action": "store_true", "help": "stage again what is staged already"},
-    "polls": {"required": True, "help": "folder of snapshots per feed, or a .parquet table of polls"},
+    "polls": {"help": "folder of fleet snapshots per feed, or a .parquet table of polls"},
     "table": {"help": "band table to read instead of the workspace's service table"},
-    "algorithm": {"choices": list(ALGORITHMS), "help": "the regressor to tune; boosting by default"},
-    "grid": {"type": json.loads, "help": 'values to try for the algorithm, such as \'{"alpha": [1, 10]}\''},
-    "seed": {"type": int, "help": "seed of the holdout, the trees and the shuffles"},
+    "input": {"help": "the bands of planned routes"},
+    "output": {"help": "new folder for the CSV with predictions"},
     "radius-m": {"type": float, "help": "how near a corridor stop must be to count as the same stop"},
     "center": {"type": float, "nargs": 2, "metavar": ("LAT", "LON"), "help": "the city center"},
+    "algorithm": {"choices": list(ALGORITHMS), "help": "the regressor to tune; boosting by default"},
+    "grid": {"type": json.loads, "help": 'values to try for the algorithm, as JSON: {"alpha": [1, 10]}'},
+    "seed": {"type": int, "help": "seed of the holdout, the trees and the shuffles"},
+    "force": {"action": "store_true", "help": "stage again what is staged already"},
     "no-charts": {"action": "store_true", "help": "do not write chart data"},
     "saved-model": {"action": "store_true", "help": "evaluate the saved model instead of tuning a new one"},
-    "input": {"required": True, "help": "CSV of bands with the model's features"},
-    "output": {"required": True, "help": "new folder for the CSV with predictions"},
 }
 _CITY, _TUNING = ["radius-m", "center"], ["algorithm", "grid", "seed"]
+
+# Stage: (what it does, required options, other options).
 _STAGES = {
-    "extract": ("stage zipped feeds and corridor stops", ["archives", "corridors", "force"]),
-    "transform": ("build the service table", ["timetables", *_CITY]),
-    "train": ("tune and save the headway model", ["table", *_TUNING]),
-    "evaluate": ("write metrics, importance and residuals", ["table", *_TUNING, "no-charts", "saved-model"]),
-    "all": ("extract, transform, train and evaluate", ["timetables", "archives", "corridors", *_CITY, *_TUNING]),
-    "predict": ("score planned routes with the saved model", ["input", "output"]),
-    "report": ("write the data of the service report", ["table", *_TUNING]),
-    "publish": ("release the band table as gzip CSV with its dictionary", ["table"]),
-    "collect": ("append newly landed fleet snapshots to the history", ["polls"]),
+    "extract": ("stage the raw inputs", [], ["archives", "corridors", "polls", "force"]),
+    "transform": ("build the service table", [], ["timetables", *_CITY]),
+    "train": ("tune and save the headway model", [], ["table", *_TUNING]),
+    "evaluate": ("write metrics, importance and residuals", [], ["table", *_TUNING, "no-charts", "saved-model"]),
+    "all": ("extract, transform, train and evaluate", [], ["timetables", "archives", "corridors", *_CITY, *_TUNING]),
+    "predict": ("score a CSV of planned routes with the saved model", ["input", "output"], []),
+    "report": ("write the data of the service report", [], ["table", *_TUNING]),
+    "publish": ("release the band table as gzip CSV with its dictionary", [], ["table"]),
+    "refresh": ("rebuild the feeds that newly landed editions change", ["archives"], ["corridors", *_CITY]),
+    "collect": ("append newly landed fleet snapshots to the history", ["polls"], []),
+    "monitor": ("update the fleet's current, hourly and corridor tables", ["polls"], ["corridors", "radius-m"]),
+    "score": ("score newly landed Parquet files of planned routes", ["input"], []),
 }
 
 
@@ -72,13 +82,13 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="buscadence", description=__doc__)
     parser.set_defaults(**{option.replace("-", "_"): None for option in _OPTIONS})
     stages = parser.add_subparsers(dest="stage", required=True)
-    for name, (purpose, options) in _STAGES.items():
+    for name, (purpose, required, optional) in _STAGES.items():
         stage = stages.add_parser(name, help=purpose, description=purpose)
         stage.add_argument("--workspace", required=True, help="folder for the outputs of all stages")
         stage.add_argument("--settings", help="TOML file that overrides the default settings")
         stage.add_argument("--master", help="Spark master, if not run through spark-submit")
-        for option in options:
-            stage.add_argument(f"--{option}", **_OPTIONS[option])
+        for option in (*required, *optional):
+            stage.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
     return parser.parse_args(argv)
 
 
@@ -100,24 +110,23 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     workspace = Workspace(args.workspace)
-    inputs = whole_run.Inputs(args.timetables, args.archives, args.corridors)
+    inputs = whole_run.Inputs(args.timetables, args.archives, args.corridors, args.polls)
     table = args.table or workspace.service_table
     match args.stage:
         case "extract":
-            if not (inputs.archives or inputs.corridors):
-                raise ValueError("nothing to extract: give --archives, --corridors or both")
+            if inputs == whole_run.Inputs():
+                raise ValueError("nothing to extract: give --archives, --corridors or --polls")
             whole_run.extract(spark, inputs, workspace, args.force)
-        case "collect":
-            collect_history(stream_polls(spark, args.polls), workspace.fleet)
         case "transform":
             whole_run.transform(spark, inputs, workspace, settings)
         case "train":
             train(spark, table, workspace.model, settings)
         case "evaluate":
-            summary = evaluate(
-                spark, table, workspace, settings, charts=not args.no_charts, retrain=not args.saved_model
-            )
+            charts, retrain = not args.no_charts, not args.saved_model
+            summary = evaluate(spark, table, workspace, settings, charts=charts, retrain=retrain)
             print(json.dumps(summary, indent=2, ensure_ascii=False))
+        case "all":
+            whole_run.run_all(spark, inputs, workspace, settings).show()
         case "predict":
             predict(spark, workspace.model, args.input, args.output, settings.features)
         case "report":
@@ -126,5 +135,21 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
             bands = read_band_table(spark, table)
             publish_bands(bands, workspace.release)
             publish_dictionary(bands, workspace.release, settings.features)
-        case "all":
-            whole_run.run_all(spark, inputs, workspace, settings).show()
+        case "refresh":
+            corridor_stops = read_corridor_stops(spark, args.corridors) if args.corridors else None
+            follow_editions(stream_archives(spark, args.archives), corridor_stops, workspace.current, settings.city)
+        case "collect":
+            fleet.collect_history(stream_polls(spark, args.polls), f"{workspace.fleet}/polls")
+        case "monitor":
+            _monitor(spark, args, settings, workspace.fleet)
+        case "score":
+            score_arrivals(stream_proposals(spark, args.input), workspace.model, workspace.proposals, settings.features)
+
+
+def _monitor(spark: SparkSession, args: argparse.Namespace, settings: Settings, folder: str) -> None:
+    polls = stream_polls(spark, args.polls)
+    fleet.upsert_snapshots(polls, f"{folder}/minutes")
+    fleet.track_hourly_fleet(polls, f"{folder}/hours")
+    if args.corridors:
+        corridor_stops = read_corridor_stops(spark, args.corridors)
+        fleet.count_corridor_sightings(polls, corridor_stops, f"{folder}/corridors", settings.city.corridor_radius_m)

@@ -125,8 +125,8 @@ def with_endpoints(trips: DataFrame, timetables: Timetables, placed: DataFrame,
     """
     terminals = trips.select("feed_id", F.explode(F.array("origin_stop", "dest_stop")).alias("stop_id")).distinct()
     visits = skew_join(_keyed_visits(timetables.stop_times), terminals, STOP)
-    route_counts = routes_per_stop(visits, timetables.trips)
-    ends = skew_join(placed.select(*STOP, "stop_lat", "stop_lon"), route_counts, STOP, "left")
+    positions = skew_join(placed.select(*STOP, "stop_lat", "stop_lon"), terminals, STOP)
+    ends = skew_join(positions, routes_per_stop(visits, timetables.trips), STOP, "left")
     center = F.lit(city.center_lat), F.lit(city.center_lon)
     for end in ("origin", "dest"):
         described = ends.toDF("feed_id", f"{end}_stop", f"{end}_lat", f"{end}_lon", f"{end}_routes")

@@ -11,7 +11,7 @@ from buscadence.plans.edition_changes import headway_changes
 from buscadence.runtime import materialize, scratch_folder, spread
 from buscadence.sources import archives
 from buscadence.sources.corridors import read_corridor_stops
-from buscadence.sources.tables import stream_parquet, table_path
+from buscadence.sources.tables import table_path
 from buscadence.streaming.service_table import follow_editions
 
 
@@ -44,7 +44,7 @@ def feed_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_table_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the archives as a stream and return the service table of each feed's current edition."""
-    arriving = stream_parquet(spark, _source(data_dir), archives.ARCHIVE_SCHEMA, "feed archives")
+    arriving = archives.stream_archives(spark, _source(data_dir))
     return follow_editions(arriving, read_corridor_stops(spark, data_dir), scratch_folder(spark, "editions"))
 
 

@@ -1,10 +1,10 @@
-"""Tables of bands exchanged as CSV, which carries no types of its own."""
+"""Bands that come from outside or go there: proposals, predictions and releases."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buscadence.sources.tables import cast_text, read_csv
+from buscadence.sources.tables import cast_text, read_csv, stream_parquet
 
 PROPOSAL_SCHEMA = """
     proposal_id bigint, plan_code string, plan_note string,
@@ -42,6 +42,11 @@ NUMERIC_COLUMN_TYPES = {
 }
 
 
+def stream_proposals(spark: SparkSession, path: str) -> DataFrame:
+    """The bands of planned routes that arrive as Parquet at ``path``."""
+    return stream_parquet(spark, path, PROPOSAL_SCHEMA, "proposals")
+
+
 def read_band_csv(spark: SparkSession, path: str, what: str) -> DataFrame:
     """Read bands by header name. Ids and categories stay text, so '01', '1' and '1.0' remain different."""
     text = read_csv(spark, path, what)

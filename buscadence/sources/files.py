@@ -1,13 +1,18 @@
-"""Looking at folders on whatever file system Spark is configured to reach."""
+"""Files and folders on whatever file system Spark is configured to reach."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# What Spark puts directly into an output folder: data files, markers, partitions and model parts.
+# What Spark puts directly into an output folder: data files, markers and model parts.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|metadata|stages")
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# A stream works off a backlog in batches of about this size, each of which commits on its own.
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -47,6 +52,27 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
+def is_table(path: str) -> bool:
+    """Inputs come as a Parquet table, whose name says so, or as a folder of raw files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def landed_files(spark: SparkSession, folder: str, what: str, pattern: str = "*", stream: bool = False) -> DataFrame:
+    """The files under ``folder``, at any depth, as ``file_id``, ``path``, ``landed_at`` in UTC and ``content``.
+
+    The id follows from path, time and size, so a file that has been written over counts as a new one.
+    A stream, though, reads each path only once.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH) if stream else spark.read
+    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.load(require(spark, folder, what), pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        F.shiftrightunsigned(F.xxhash64("path", "modificationTime", "length"), 1).alias("file_id"),
+        "path",
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
+        "content",
+    )
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -26,7 +26,6 @@ _CSV_DIALECT = {
 }
 # CSV with quoted line breaks cannot be split, so files are kept small enough for one task each.
 _CSV_RECORDS_PER_FILE = 1_000_000
-_BYTES_PER_BATCH = 256 * 2**30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,7 +43,7 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, what: str) -> DataFrame:
     """Read a Parquet file, or the files arriving in a folder, as a stream of bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", files.BYTES_PER_BATCH)
     # The file source rejects the path of a single file, but accepts a pattern that matches just it.
     folder, slash, name = files.require(spark, path, what).rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from buscadence.runtime import build_session
 from tests import made_up
@@ -8,7 +9,7 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
+    session = SparkSession.getActiveSession() or build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",

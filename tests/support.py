@@ -72,6 +72,12 @@ def interrupted(owner, step):
         yield
 
 
+def forget_commit(folder, batch):
+    """Make a stream replay a batch that it has fully applied, as after a stop just before the commit."""
+    for record in (f"{batch}", f".{batch}.crc"):
+        Path(folder, "checkpoint", "commits", record).unlink()
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
