@@ -66,9 +66,8 @@ def refresh_service_table(
 
     ids = broadcast_if_few(changed.select("archive_id"), n_changed)
     timetables = Timetables(lambda name: feeds.member(name, first_load).join(ids, "archive_id", "left_semi"))
-    bands = skew_join(
-        service_table(timetables, corridor_stops, city), changed.select("feed_id", "archive_id"), ["feed_id"], "left"
-    )
+    rebuilt = service_table(timetables, corridor_stops, city)
+    bands = skew_join(rebuilt, changed.select("feed_id", "archive_id"), ["feed_id"], "left")
     ledger = changed.select(F.lit(LEDGER).alias("table"), *LEDGER_COLUMNS)
     return store.commit(bands.withColumn("table", F.lit(_SERVICE)).unionByName(ledger, allowMissingColumns=True))
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 INTERCEPT, LABEL = "(intercept)", "(label)"
 
 _RELATIVE_RESIDUAL = 1e-14
+# Exact arithmetic would need one step per term; this many means that the system is beyond double precision.
+_STEPS_PER_TERM = 100
 
 
 def sum_products(
@@ -104,14 +106,16 @@ def _conjugate_gradients(
     direction = residual / diagonal
     energy = residual @ direction
     enough = energy * _RELATIVE_RESIDUAL**2
-    while energy > enough:
+    for _ in range(_STEPS_PER_TERM * size):
+        if energy <= enough:
+            return solution
         image = np.bincount(row, value * direction[column], size) + penalty * direction
         step = energy / (direction @ image)
         solution += step * direction
         residual -= step * image
         previous, energy = energy, residual @ (residual / diagonal)
         direction = residual / diagonal + energy / previous * direction
-    return solution
+    raise ArithmeticError("the ridge equations did not converge; check for huge values, or raise alpha")
 
 
 # Tasks receive this module's code, so executors do not need the package installed.

@@ -121,7 +121,7 @@ def group_folds(rows: DataFrame, group: Sequence[str], n_folds: int) -> DataFram
 
 
 def fold_turns(histogram: Iterable[tuple[int, int]], n_folds: int) -> Iterator[tuple[int, int, int, list[int]]]:
-    """Runs ``(size, start, stop, cycle)``: the groups ranked from start to stop go round the folds in cycle.
+    """Runs ``(size, start, stop, cycle)``: the groups ranked from start to stop take the folds of cycle in turn.
 
     ``histogram`` lists (size, number of groups) by falling size. While the size stays the same, the
     folds whose load holds the fewest whole groups take turns, until they catch up with another one.

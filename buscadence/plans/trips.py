@@ -61,9 +61,7 @@ def tag_visits(stop_times: DataFrame, trips: DataFrame, matches: DataFrame) -> D
     visits = parse_visits(stop_times)
     routed = skew_join(visits, trips.select(*TRIP, "route_id"), TRIP, "left")
     tagged = skew_join(routed, matches.select(*STOP, "in_corridor", "corridor_name"), STOP, "left")
-    return tagged.select(*visits.columns, "route_id", "in_corridor", "corridor_name").fillna(
-        {"in_corridor": False}
-    )
+    return tagged.fillna({"in_corridor": False}).select(*visits.columns, "route_id", "in_corridor", "corridor_name")
 
 
 def trip_attributes(stop_times: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def bands(spark, odd_dir):
 
 def test_an_unknown_algorithm_lists_the_choices():
     with pytest.raises(ValueError, match="ridge, lasso, arvore, floresta, boosting"):
-        algorithm_named("oracle")
+        algorithm_named("guesswork")
 
 
 def test_grids_expand_to_candidates():
