@@ -21,7 +21,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     """An inner, left or semi join that splits a key which is hot among the ``facts``.
 
     The ``keys`` have the same names and types on both sides. Spark may broadcast ``lookup`` if it
-    finds it small, but never the facts.
+    finds it small, and otherwise shuffles both.
     """
     if how != "inner":
         return _join_with_key_hash(facts, lookup, keys, how).drop("_key_hash")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from buscadence.functions import labels
 from buscadence.functions.geo import EARTH_RADIUS_KM, haversine_km
 from buscadence.functions.parsing import number
-from buscadence.operators.joins import skew_join
+from buscadence.operators.joins import fact_join, skew_join
 from buscadence.operators.ranking import top_k_per_group, with_previous
 from buscadence.operators.spatial import nearest_within_radius
 from buscadence.plans.fleet import LINE, SNAPSHOT, TIME_SLOT, fleet_size, vehicle_positions
@@ -176,7 +176,7 @@ def scheduled_headways(timetables: Timetables) -> DataFrame:
     """The mean positive headway of the bands that start in each slot."""
     bands = frequency_bands(timetables.frequencies).where(F.col("headway_s") > 0)
     return (
-        skew_join(bands, _trips_by_line(timetables).select(*LINE, "trip_id", "service_id").distinct(), TRIP)
+        fact_join(bands, _trips_by_line(timetables).select(*LINE, "trip_id", "service_id").distinct(), TRIP)
         .withColumn("day_class", F.explode(labels.day_classes_served(F.col("service_id"))))
         .groupBy(*LINE, "day_class", F.col("start_hour").alias("clock_hour"))
         .agg(F.avg("headway_s").alias("scheduled_headway_s"))
