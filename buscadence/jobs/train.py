@@ -39,14 +39,19 @@ def split_bands(table: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return group_holdout(frame, spec.group, options.test_fraction, options.seed)
 
 
-def tune(table: DataFrame, settings: Settings = DEFAULTS) -> TrainedModel:
-    """Hold out test routes, search the grid on the others, and refit the best candidate on them."""
+def check_tuning(settings: Settings) -> None:
+    """Refuse an unknown algorithm or grid parameter before any work is done."""
     name = settings.training.algorithm
     algorithm_named(name).candidates(settings.training.grids.get(name))
+
+
+def tune(table: DataFrame, settings: Settings = DEFAULTS) -> TrainedModel:
+    """Hold out test routes, search the grid on the others, and refit the best candidate on them."""
+    check_tuning(settings)
     bands = split_bands(table, settings)
     report_unusable(table, settings.features)
     training = training_side(bands).select(*settings.features.columns)
-    return TrainedModel(*CrossValidation(training, settings).tune(name), bands)
+    return TrainedModel(*CrossValidation(training, settings).tune(settings.training.algorithm), bands)
 
 
 def train(spark: SparkSession, table_path: str, model_folder: str, settings: Settings = DEFAULTS) -> TrainedModel:
@@ -60,7 +65,8 @@ def train(spark: SparkSession, table_path: str, model_folder: str, settings: Set
 
 
 def reopen(spark: SparkSession, table_path: str, model_folder: str, settings: Settings = DEFAULTS) -> TrainedModel:
-    """The result of an earlier :func:`train`, which must have had the same table and settings."""
+    """The result of an earlier :func:`train` on the same table, split as it was then."""
     model = load_model(spark, model_folder)
-    bands = split_bands(read_band_table(spark, table_path), settings)
-    return TrainedModel(model, load_card(spark, model_folder, model), bands)
+    card = load_card(spark, model_folder, model)
+    as_trained = settings.with_training(seed=card.seed, test_fraction=card.test_fraction)
+    return TrainedModel(model, card, split_bands(read_band_table(spark, table_path), as_trained))

@@ -23,11 +23,13 @@ from buscadence.sources.tables import write_json_document
 
 @dataclass(frozen=True)
 class ModelCard:
-    """How a saved model was chosen."""
+    """How a saved model was chosen, and which holdout it has not seen."""
 
     algorithm: str
     parameters: Mapping[str, Any]
     cv_mae_s: float | None = None
+    seed: int = DEFAULTS.training.seed
+    test_fraction: float = DEFAULTS.training.test_fraction
 
 
 def fit_model(

@@ -60,6 +60,10 @@ class Timetables:
 
         return cls(open_member)
 
+    def open_all(self) -> list[DataFrame]:
+        """Open the six tables now, so that an absent table or column stops a job before it has done any work."""
+        return [self.routes, self.trips, self.stop_times, self.stops, self.shapes, self.frequencies]
+
     @cached_property
     def routes(self) -> DataFrame:
         return self._open("routes", "route_id", "route_short_name", "route_long_name")

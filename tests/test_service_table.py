@@ -70,6 +70,8 @@ def test_with_shuffle_joins_the_plan_has_only_equi_joins_and_no_python(spark, da
         assert_matches_sql(table, timetables_sql.SERVICE_TABLE, data_dir)
         plan = final_plan(table)
     assert not [word for word in ("Cartesian", "NestedLoop", "Python", "departure_time", "stop_desc") if word in plan]
+    # Corridor coverage and route counts share one scan and one shuffle of the visits.
+    assert plan.count("ReadSchema: struct<feed_id:string,trip_id:string,stop_id:string>") == 1
 
 
 def test_route_sketches_are_exact_for_ordinary_stops(spark, odd_dir):
