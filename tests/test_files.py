@@ -16,6 +16,7 @@ from tests.support import assert_same_rows
 
 
 def test_a_release_keeps_text_and_types_and_replaces_the_one_before(spark, tmp_path):
+    # Made-up text that CSV writers and readers tend to damage.
     texts = ["a\r\nb", "\r", " a\t", "a\\", '\\"', '""', "#x", "a\x00b", "﻿x", "NA", "null", "01", "10.0", "São, Sé"]
     rows = [(text, no, 0.1 * no + 1e-300) for no, text in enumerate(texts)] + [("big", 2**62 + 1, -1e22)]
     schema = "line_type string, band_id bigint, headway_s double"
