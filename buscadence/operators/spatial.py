@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from buscadence.functions.geo import cartesian_m, haversine_km
 from buscadence.functions.parsing import is_finite
-from buscadence.operators.joins import skew_join
+from buscadence.operators.joins import fact_join, skew_join
 
 MAX_BROADCAST_SITES = 20_000
 
@@ -53,9 +53,9 @@ def nearest_within_radius(
 
     in_range = F.col("nearest.distance_m") <= radius_m
 
-    if sites.limit(max_broadcast_sites + 1).count() <= max_broadcast_sites:
+    if _has_at_most(sites, max_broadcast_sites):
         # Few sites: every task gets the whole grid, and the points are not shuffled at all.
-        listed = _list_in_cells(sites.coalesce(1), keys, details, reach_m)
+        listed = _list_in_cells(sites.repartition(1), keys, details, reach_m)
         grid = listed.groupBy("_cell", *keys).agg(F.collect_list("_site").alias("_sites"))
         return (
             points.select("*", cell)
@@ -66,11 +66,9 @@ def nearest_within_radius(
 
     # Many sites: match each distinct position once, however many points share it.
     position = [*keys, lat, lon]
+    located = points.select(*position).distinct().select("*", cell)
     matches = (
-        points.select(*position)
-        .distinct()
-        .select("*", cell)
-        .join(_list_in_cells(sites, keys, details, reach_m).hint("merge"), ["_cell", *keys])
+        fact_join(located, _list_in_cells(sites, keys, details, reach_m), ["_cell", *keys])
         .select(*position, candidate(F.col("_site")).alias("nearest"))
         .where(in_range)
         .groupBy(*position)
@@ -79,6 +77,11 @@ def nearest_within_radius(
     return skew_join(points, matches, position, "left").select(*points.columns, "nearest")
 
 
+def _has_at_most(rows: DataFrame, n_rows: int) -> bool:
+    """Counts no further than is needed to tell."""
+    return rows.limit(n_rows + 1).count() <= n_rows
+
+
 def _cube(lat: Column, lon: Column, reach_m: float, shift_m: float) -> list[Column]:
     return [F.floor((axis - shift_m) / (2 * reach_m)) for axis in cartesian_m(lat, lon)]
 

@@ -82,7 +82,7 @@ def service_table(
 
 def implausible_bands(timetables: Timetables) -> DataFrame:
     """The bands that :func:`service_table` discards, with a flag for each rule they break."""
-    candidates = candidate_bands(timetables, match_corridors(timetables.stops, None, 0))
+    candidates = candidate_bands(timetables, match_corridors(timetables.stops, corridor_stops=None))
     return candidates.where(fails(is_plausible())).select(
         *TRIP,
         "route_id",

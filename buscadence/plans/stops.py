@@ -9,6 +9,7 @@ from buscadence.functions.parsing import is_number
 from buscadence.operators.joins import skew_join
 from buscadence.operators.ranking import top_k_per_group
 from buscadence.operators.spatial import nearest_within_radius
+from buscadence.settings import DEFAULTS
 from buscadence.sources.gtfs import STOP, TRIP
 
 # A sketch of 2**14 hashes is exact up to that many routes and errs by about 0.8% beyond.
@@ -29,7 +30,9 @@ def nearest_corridor_stop(
     return nearest_within_radius(points, sites, radius_m, lat=lat, lon=lon)
 
 
-def match_corridors(stops: DataFrame, corridor_stops: DataFrame | None, radius_m: float) -> DataFrame:
+def match_corridors(
+    stops: DataFrame, corridor_stops: DataFrame | None, radius_m: float = DEFAULTS.city.corridor_radius_m
+) -> DataFrame:
     """Placed stops with ``in_corridor`` and ``corridor_name``. Without corridor data none matches.
 
     The two sources share no stop codes, so position is the only link between them.

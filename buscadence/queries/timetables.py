@@ -123,4 +123,4 @@ def corridor_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feeds_and_matches(spark: SparkSession, data_dir: str) -> tuple[Timetables, DataFrame]:
     feeds, corridor_stops = Timetables.from_parquet(spark, data_dir), read_corridor_stops(spark, data_dir)
-    return feeds, stops.match_corridors(feeds.stops, corridor_stops, DEFAULTS.city.corridor_radius_m)
+    return feeds, stops.match_corridors(feeds.stops, corridor_stops)

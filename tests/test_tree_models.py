@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from buscadence.jobs.train import tune
 from buscadence.ml import experiments
 from buscadence.ml.algorithms import ALGORITHMS, Boosting, algorithm_named
 from buscadence.ml.model import fit_model
@@ -75,6 +76,17 @@ def test_a_forest_depends_on_its_seed_and_not_on_row_order(bands):
     assert predictions(training, 43) != original
 
 
+def test_held_out_bands_influence_nothing_that_is_fitted(bands):
+    settings = DEFAULTS.with_training(algorithm="arvore", folds=2, grids={"arvore": {"max_depth": [3]}})
+    changes = {"headway_s": 1e6, "length_km": -5.0, "line_type": "only in the test bands"}
+    tampered = bands.withColumns(
+        {name: F.when(F.col("split") == "teste", value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
+    first, second = (tune(table.drop("split"), settings) for table in (bands, tampered))
+    assert first.card.cv_mae_s == pytest.approx(second.card.cv_mae_s, rel=1e-12)
+    assert_same_rows(first.model.transform(bands).collect(), second.model.transform(bands).collect())
+
+
 def test_every_tuned_algorithm_beats_the_baseline_on_unseen_routes(spark, odd_dir):
     results = sorted(models.algorithm_comparison(spark, odd_dir).collect(), key=lambda row: row.cv_mae_s)
     assert {row.algorithm for row in results} == set(ALGORITHMS)
