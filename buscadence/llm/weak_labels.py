@@ -25,7 +25,8 @@ MAX_LABELLERS = 16
 # A shorter text is too little to judge by shares, and all labellers abstain.
 MIN_WORDS = 12
 
-_PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 5
+# Imagined texts per class on which each labeller fires or not: it is presumed to know something of its own class.
+_PRIOR_FIRES_RIGHTLY, _PRIOR_FIRES_WRONGLY, _PRIOR_TEXTS = 1.0, 0.1, 2.0
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 # The shape of a word has 'A' for a capital, '0' for a digit and 'a' for any other letter or non-ASCII byte.
 _SHAPES = bytes.maketrans(
@@ -121,16 +122,28 @@ def fired(labellers: Sequence[Labeller], profile: Profile) -> int:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Each labeller, when it fires, is right with its own accuracy, independently of the others."""
+    """Each labeller fires at one rate on good texts and at another on junk (Dawid and Skene, 1979)."""
 
     labellers: Sequence[Labeller]
-    accuracies: np.ndarray
+    rates_on_good: np.ndarray
+    rates_on_junk: np.ndarray
     good_share: float
 
+    @property
+    def accuracies(self) -> np.ndarray:
+        """How often each labeller is right when it fires."""
+        good, junk = self.good_share * self.rates_on_good, (1 - self.good_share) * self.rates_on_junk
+        return np.where(_votes_junk(self.labellers), junk, good) / (good + junk)
+
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
-        """The probability that a text is good, for each pattern of :func:`fired` labellers."""
-        log_odds = _logit(self.good_share) + _votes(self.labellers, patterns) @ _logit(self.accuracies)
-        return sigmoid(log_odds)
+        """The probability that a text is good, for each pattern of :func:`fired` labellers.
+
+        A text that no labeller objects to is good. Without that anchor, a clean corpus would be split in two anyway.
+        """
+        fires, good, junk = _unpacked(self.labellers, patterns), self.rates_on_good, self.rates_on_junk
+        evidence = np.where(fires, np.log(good / junk), np.log((1 - good) / (1 - junk))).sum(axis=1)
+        prior = math.log(self.good_share / (1 - self.good_share))
+        return np.where((fires & _votes_junk(self.labellers)).any(axis=1), sigmoid(prior + evidence), 1.0)
 
 
 def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS) -> LabelModel:
@@ -143,17 +156,20 @@ def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS)
 
 
 def maximise_likelihood(labellers: Sequence[Labeller], patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Expectation-maximisation. A weak prior keeps accuracies off 0 and 1, and holds for silent labellers."""
-    votes = _votes(labellers, patterns)
-    model = LabelModel(labellers, np.full(len(labellers), _PRIOR_ACCURACY), 0.5)
+    """Expectation-maximisation, starting from each pattern's share of good votes."""
+    fires, votes_junk = _unpacked(labellers, patterns), _votes_junk(labellers)
+
+    def rates(texts: np.ndarray, own_class: np.ndarray) -> np.ndarray:
+        prior = np.where(own_class, _PRIOR_FIRES_RIGHTLY, _PRIOR_FIRES_WRONGLY)
+        return (texts @ fires + prior) / (texts.sum() + _PRIOR_TEXTS)
+
+    belief = 1 - (fires & votes_junk).sum(axis=1) / np.maximum(fires.sum(axis=1), 1)
     for _ in range(_MAX_STEPS):
-        good = counts * model.posterior(patterns)
-        right = good @ (votes == GOOD) + (counts - good) @ (votes == JUNK)
-        accuracies = (right + _PRIOR_VOTES * _PRIOR_ACCURACY) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        good = counts * belief
         good_share = (good.sum() + 1) / (counts.sum() + 2)
-        change = np.abs(accuracies - model.accuracies).max(initial=abs(good_share - model.good_share))
-        model = LabelModel(labellers, accuracies, good_share)
-        if change < _TOLERANCE:
+        model = LabelModel(labellers, rates(good, ~votes_junk), rates(counts - good, votes_junk), good_share)
+        previous, belief = belief, model.posterior(patterns)
+        if np.abs(belief - previous).max(initial=0) < _TOLERANCE:
             break
     return model
 
@@ -162,9 +178,9 @@ def sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _logit(probability: np.ndarray | float) -> np.ndarray | float:
-    return np.log(probability) - np.log1p(-probability)
+def _unpacked(labellers: Sequence[Labeller], patterns: np.ndarray) -> np.ndarray:
+    return (patterns[:, None] >> np.arange(len(labellers)) & 1).astype(bool)
 
 
-def _votes(labellers: Sequence[Labeller], patterns: np.ndarray) -> np.ndarray:
-    return (patterns[:, None] >> np.arange(len(labellers)) & 1) * [labeller.vote for labeller in labellers]
+def _votes_junk(labellers: Sequence[Labeller]) -> np.ndarray:
+    return np.array([labeller.vote == JUNK for labeller in labellers], bool)
