@@ -29,10 +29,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     """
     if default not in _VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError("default must be 'allow' or 'block', and prefix_bytes from 1 to 7")
-    url = text_or_empty("url")
-    parsed = pages.withColumns(
-        {"host": lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
-    )
+    host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
+    parsed = pages.withColumns({"host": lower_ascii(host), "path": path})
     winners = _deciding_rules(parsed.select("host", "path").distinct(), rules, prefix_bytes)
     rows = parsed.drop("rule", "verdict").select(F.struct("*").alias("row"), "host", "path")
     return skew_join(rows, winners, ["host", "path"], "left").select(

@@ -34,7 +34,7 @@ def test_expectation_maximisation_finds_the_accuracies():
     draw = np.random.default_rng(3)
     votes, accuracies = np.array([GOOD, JUNK] * 3), np.array([0.95, 0.95, 0.8, 0.8, 0.6, 0.6])
     truth = draw.choice([GOOD, JUNK], 50_000)[:, None]
-    verdicts = np.where(draw.random((len(truth), 3)) < accuracies[::2], truth, -truth).repeat(2, axis=1)
+    verdicts = np.where(draw.random((len(truth), 6)) < accuracies, truth, -truth)
     patterns, counts = np.unique((verdicts == votes) @ (1 << np.arange(6)), return_counts=True)
     fitted = maximise_likelihood([Labeller("simulated", vote, bool) for vote in votes], patterns, counts)
     assert fitted.accuracies == pytest.approx(accuracies, abs=0.03)

@@ -35,13 +35,14 @@ def by_all_pairs(rows, radius=3):
     labels, ids = corpus.component_labels(len(rows), links), defaultdict(set)
     for (doc_id, _), label in zip(rows, labels, strict=True):
         ids[label] |= {doc_id} - {None}
-    return [(row[0], bits, min(ids[label], default=None)) for row, bits, label in zip(rows, prints, labels, strict=True)]
+    return [(doc_id, prints[no], min(ids[labels[no]], default=None)) for no, (doc_id, _) in enumerate(rows)]
 
 
 @pytest.mark.parametrize("radius, layout", [(3, {}), (3, {"tile_size": 5, "shard_size": 4}), (6, {"shard_size": 9})])
 def test_components_equal_those_of_all_pairs(spark, radius, layout):
     rows = near_duplicates(corpus.with_clashing_columns(corpus.table(spark, ROWS)), radius=radius, **layout).collect()
-    assert_same_rows([(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows], by_all_pairs(ROWS, radius))
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows]
+    assert_same_rows(found, by_all_pairs(ROWS, radius))
 
 
 @pytest.mark.parametrize("wanted_shards", [0, 3, 100, 1e5, 1e9])

@@ -9,7 +9,7 @@ from tests.llm import corpus
 from tests.support import assert_matches_sql, assert_same_rows
 
 # All addresses and rules are made up.
-HOSTS = ["org", "example.org", "A.b.EXAMPLE.org", "badexample.org", "example.org:80", "example.org.", "É.com", "", ".com"]
+HOSTS = ["org", "example.org", "A.b.EXAMPLE.org", "badexample.org", "example.org:80", "x.org.", "É.com", "", ".com"]
 PATHS = ["", "/", "/es", "/es/x", "/ES/x", "/en/1", "/en/19?q=/es/", "/en/2", "?/de/", "#/de/", "/de/\n", "/fr/://org/"]
 URLS = [
     *(f"https://{host}{path}" for host, path in product(HOSTS, PATHS)),

@@ -94,7 +94,8 @@ def test_damage_is_reported_or_raised(spark, tmp_path):
     (tmp_path / "empty.warc.zst").touch()
     rows = warc.read_records(spark, str(tmp_path), strict=False, max_record_bytes=5_000).orderBy("offset").collect()
     assert [row.payload for row in rows] == [b"some content", None] * 3
-    assert "checksum" in rows[1].problem and [row.problem for row in rows[3::2]] == ["record too large", "cut-off frame"]
+    assert "checksum" in rows[1].problem
+    assert [row.problem for row in rows[3::2]] == ["record too large", "cut-off frame"]
     with pytest.raises(Exception, match=f"a.warc.zst at byte {len(frame)}"):
         warc.read_records(spark, str(tmp_path)).collect()
 
