@@ -43,6 +43,8 @@ def check_tuning(settings: Settings) -> None:
     """Refuse an unknown algorithm or grid parameter before any work is done."""
     name = settings.training.algorithm
     algorithm_named(name).candidates(settings.training.grids.get(name))
+    if settings.training.early_stopping and name != "boosting":
+        raise ValueError(f"only boosting can stop early, not {name}")
 
 
 def tune(table: DataFrame, settings: Settings = DEFAULTS) -> TrainedModel:

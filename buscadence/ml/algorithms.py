@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
+    GBTRegressionModel,
     GBTRegressor,
     LinearRegression,
     RandomForestRegressor,
@@ -29,10 +30,10 @@ from pyspark.sql import functions as F
 
 from buscadence.functions.parsing import is_finite
 from buscadence.functions.sql_text import compiled_apart
-from buscadence.ml import normal_equations
+from buscadence.ml import early_stopping, normal_equations
 from buscadence.ml.encoding import VECTOR, Encoding, Term
 from buscadence.operators.ranking import with_copy_number
-from buscadence.runtime import materialize
+from buscadence.runtime import materialize, materialize_counted
 from buscadence.settings import Settings
 
 Parameters = Mapping[str, Any]
@@ -40,24 +41,33 @@ Grid = Mapping[str, Sequence[Any]]
 
 PREDICTED = "predicted_s"
 LABEL = "_label"
+# The most sums of products that a ridge fit collects.
+MAX_RIDGE_PRODUCTS = 500_000
 
 _OUTPUT = "_output"
 _DEEPEST_TREE = 30
-_MOST_ROWS_PER_TREE_TASK = 1_000_000
+_THRESHOLD_BINS = 255
+_FEWEST_ROWS_PER_TREE_TASK, _MOST_ROWS_PER_TREE_TASK = 5_000, 1_000_000
 
 
 class Learner(ABC):
-    """An algorithm bound to training ``rows`` and to the ``encoding`` learned from them."""
+    """An algorithm bound to training ``rows``, as :meth:`arrange` left them, and to the ``encoding`` they gave."""
 
     default_grid: ClassVar[Grid]
 
     def __init__(self, rows: DataFrame, encoding: Encoding, settings: Settings, log_target: bool = True) -> None:
-        self.encoding, self.seed, self.log_target = encoding, settings.training.seed, log_target
+        self.encoding, self.settings, self.log_target = encoding, settings, log_target
+        self.seed = settings.training.seed
         name = settings.features.target
         label = F.log(name) if log_target else F.col(name).cast("double")
         refusal = F.raise_error(f"{name} must be finite and above 0 in every training row")
         checked = F.when(is_finite(label), label).otherwise(refusal)
-        self._prepare(rows.select(*settings.features.inputs, checked.alias(LABEL)))
+        self._prepare(rows.withColumn(LABEL, checked))
+
+    @classmethod
+    def arrange(cls, rows: DataFrame, n_rows: int, settings: Settings, fits_at_once: int = 1) -> DataFrame:
+        """Lay ``rows`` out for fitting. A filter keeps the layout, so it is made once for all folds."""
+        return rows
 
     @classmethod
     def candidates(cls, grid: Grid | None = None) -> list[dict[str, Any]]:
@@ -72,34 +82,56 @@ class Learner(ABC):
     def fit(self) -> PipelineModel:
         """Fit one model. Each algorithm adds its own keyword parameters."""
 
+    def findings(self, model: PipelineModel) -> dict[str, Any]:
+        """What fitting ``model`` decided beyond its parameters."""
+        return {}
+
     @abstractmethod
     def _prepare(self, labelled: DataFrame) -> None:
         """Do the work on the rows that all fits share."""
 
     def _prediction_sql(self, output: str) -> str:
         seconds = f"exp({output})" if self.log_target else output
-        return f"{compiled_apart(seconds)} AS {PREDICTED}"
+        return f"{seconds} AS {PREDICTED}"
 
 
 class Ridge(Learner):
-    """Minimizes the sum of squared errors plus ``alpha`` times the sum of squared weights."""
+    """Minimizes the sum of squared errors plus ``alpha`` times the sum of squared weights.
+
+    The weights follow exactly from sums of products. Where large vocabularies make those too many to
+    collect, Spark ML minimizes the same objective by distributed L-BFGS.
+    """
 
     default_grid: ClassVar[Grid] = {"alpha": (0.1, 1.0, 10.0, 100.0)}
 
     def fit(self, alpha: float = 1.0) -> PipelineModel:
         """The whole model is one SQL expression, so scoring builds no vectors."""
-        prediction = self._prediction_sql(self.encoding.linear_sql(*self.weights(alpha)))
+        prediction = self._prediction_sql(compiled_apart(self.encoding.linear_sql(*self.weights(alpha))))
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")])
 
     def weights(self, alpha: float) -> tuple[float, dict[Term, float]]:
         """The intercept and the weight of each term."""
+        terms = self.encoding.terms()
+        if self._products is None:
+            fitted = self._by_descent(alpha)
+            return fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True))
         solution = normal_equations.solve(self._products, alpha).to_dict()
-        return solution[normal_equations.INTERCEPT], {term: solution[term.name] for term in self.encoding.terms()}
+        return solution[normal_equations.INTERCEPT], {term: solution[str(slot)] for slot, term in enumerate(terms)}
 
     def _prepare(self, labelled: DataFrame) -> None:
-        numbers = dict(zip(self.encoding.scales, self.encoding.standardized(), strict=True))
-        products = normal_equations.sum_products(labelled, F.col(LABEL), numbers, self.encoding.tokens(), F.lit("all"))
-        self._products = products.toArrow().to_pandas()
+        numbers = {str(slot): value for slot, value in enumerate(self.encoding.standardized())}
+        products = normal_equations.sum_products(labelled, F.col(LABEL), numbers, self.encoding.slots(), F.lit("all"))
+        products, n_products = materialize_counted(products.drop("model"))
+        self._products = products.toArrow().to_pandas() if n_products <= MAX_RIDGE_PRODUCTS else None
+        if self._products is None:
+            vectors = self.encoding.transform(labelled).select(VECTOR, LABEL)
+            self._vectors, _, self._label_sd = materialize_counted(vectors, F.stddev_samp(LABEL))
+
+    def _by_descent(self, alpha: float) -> RegressionModel:
+        # Spark averages the errors, and divides the penalty by the label's standard deviation.
+        penalty = alpha * self._label_sd / self.encoding.n_rows
+        regression = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=5000, tol=1e-12)
+        return regression.setParams(featuresCol=VECTOR, labelCol=LABEL).fit(self._vectors)
 
 
 class VectorLearner(Learner):
@@ -110,10 +142,16 @@ class VectorLearner(Learner):
         return model.stages[-2]
 
     def _prepare(self, labelled: DataFrame) -> None:
-        self.vectors = materialize(self.encoding.transform(labelled).select(VECTOR, LABEL))
+        self.vectors = self._encoded(labelled)
+
+    def _encoded(self, labelled: DataFrame) -> DataFrame:
+        return materialize(self.encoding.transform(labelled).select(VECTOR, LABEL))
+
+    def _run(self, regressor: Regressor) -> RegressionModel:
+        return regressor.fit(self.vectors)
 
     def _fit(self, regressor: Regressor) -> PipelineModel:
-        fitted = regressor.setParams(featuresCol=VECTOR, labelCol=LABEL, predictionCol=_OUTPUT).fit(self.vectors)
+        fitted = self._run(regressor.setParams(featuresCol=VECTOR, labelCol=LABEL, predictionCol=_OUTPUT))
         helpers = ", ".join([*self.encoding.helper_columns, VECTOR, _OUTPUT])
         finish = f"SELECT * EXCEPT ({helpers}), {self._prediction_sql(_OUTPUT)} FROM __THIS__"
         return PipelineModel([*self.encoding.stages, fitted, SQLTransformer(statement=finish)])
@@ -131,23 +169,25 @@ class Lasso(VectorLearner):
 
 
 class TreeLearner(VectorLearner):
-    """Trees that depend on nothing but the content of their rows and the seed.
+    """Trees that, on a given number of cores, depend on nothing but the content of their rows and the seed.
 
     Partitions and row order, which decide what is sampled, are fixed by content. Numbers are not
     scaled: that changes no split, except that the last bit of a mean could move a threshold.
     """
 
-    rows_worth_a_task: ClassVar[int] = 20_000
+    @classmethod
+    def arrange(cls, rows: DataFrame, n_rows: int, settings: Settings, fits_at_once: int = 1) -> DataFrame:
+        """Give a fit its share of the cores, but no task so few rows that its histograms outweigh them."""
+        cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
+        tasks = max(min(cores, n_rows // _FEWEST_ROWS_PER_TREE_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TREE_TASK))
+        needed = [name for name in (*settings.features.columns, "fold") if name in rows.columns]
+        numbered = with_copy_number(rows.select(needed))
+        identity = F.xxhash64(*numbered.columns)
+        return materialize(numbered.repartition(tasks, identity).sortWithinPartitions(identity, *needed))
 
     def _prepare(self, labelled: DataFrame) -> None:
         self.encoding = self.encoding.unscaled()
-        # In each of the many jobs that grow a tree, every task ships a histogram per node, so tasks
-        # are kept few and full.
-        n_rows = self.encoding.n_rows
-        tasks = math.ceil(max(math.sqrt(n_rows / self.rows_worth_a_task), n_rows / _MOST_ROWS_PER_TREE_TASK))
-        numbered = with_copy_number(labelled)
-        identity = F.xxhash64(*numbered.columns)
-        super()._prepare(numbered.repartition(tasks, identity).sortWithinPartitions(identity, *labelled.columns))
+        super()._prepare(labelled)
 
 
 class DecisionTree(TreeLearner):
@@ -155,7 +195,7 @@ class DecisionTree(TreeLearner):
 
     default_grid: ClassVar[Grid] = {"max_depth": (4, 8, 12, None)}
 
-    def fit(self, max_depth: int | None = None, max_bins: int = 32) -> PipelineModel:
+    def fit(self, max_depth: int | None = None, max_bins: int = _THRESHOLD_BINS) -> PipelineModel:
         return self._fit(DecisionTreeRegressor(maxDepth=max_depth or _DEEPEST_TREE, maxBins=max_bins, seed=self.seed))
 
 
@@ -163,9 +203,10 @@ class RandomForest(TreeLearner):
     """The mean of trees grown on bootstrap samples, each free to split on any input."""
 
     default_grid: ClassVar[Grid] = {"min_leaf_rows": (1, 5, 20)}
-    rows_worth_a_task: ClassVar[int] = 2_000
 
-    def fit(self, min_leaf_rows: int = 1, trees: int = 200, max_depth: int = 10, max_bins: int = 32) -> PipelineModel:
+    def fit(
+        self, min_leaf_rows: int = 1, trees: int = 200, max_depth: int = 12, max_bins: int = _THRESHOLD_BINS
+    ) -> PipelineModel:
         forest = RandomForestRegressor(
             numTrees=trees,
             minInstancesPerNode=min_leaf_rows,
@@ -182,8 +223,8 @@ class RandomForest(TreeLearner):
 class Boosting(TreeLearner):
     """Boosted trees with squared loss. Spark grows trees by level, so 31 leaves become depth 5.
 
-    Spark takes the first tree in full and fits the later ones to twice the residual, so it needs
-    about half the trees of a booster that starts from the mean and fits the residual itself.
+    Spark takes the first tree in full and fits the later ones to twice the residual. Its step is therefore
+    half the learning rate, and each later tree corrects ``learning_rate`` times the residual.
     """
 
     default_grid: ClassVar[Grid] = {"learning_rate": (0.05, 0.1), "max_leaves": (15, 31)}
@@ -192,13 +233,13 @@ class Boosting(TreeLearner):
         self,
         learning_rate: float = 0.1,
         max_leaves: int = 31,
-        trees: int = 50,
+        trees: int = 100,
         min_leaf_rows: int = 20,
-        max_bins: int = 32,
+        max_bins: int = _THRESHOLD_BINS,
     ) -> PipelineModel:
         booster = GBTRegressor(
             lossType="squared",
-            stepSize=learning_rate,
+            stepSize=learning_rate / 2,
             maxDepth=(max_leaves - 1).bit_length(),
             maxIter=trees,
             minInstancesPerNode=min_leaf_rows,
@@ -208,6 +249,28 @@ class Boosting(TreeLearner):
         return self._fit(booster)
 
 
+class EarlyStoppedBoosting(Boosting):
+    """Boosting that holds back some whole routes, and keeps the trees grown until those stop improving.
+
+    Spark's own validation has no patience: it gives up at the first tree that fails to help. So all trees
+    are grown, and the ensemble is cut where patience ran out. No tree depends on a later one.
+    """
+
+    def findings(self, model: PipelineModel) -> dict[str, Any]:
+        losses = self.regressor_of(model).evaluateEachIteration(self.validation, "squared")
+        return {"best_round": losses.index(min(losses)) + 1, "n_trees": len(losses), "validation_loss": losses[-1]}
+
+    def _prepare(self, labelled: DataFrame) -> None:
+        held_back = early_stopping.held_back(labelled, self.settings)
+        super()._prepare(labelled.where(~held_back))
+        self.validation = self._encoded(labelled.where(held_back))
+
+    def _run(self, regressor: Regressor) -> GBTRegressionModel:
+        booster = super()._run(regressor)
+        _, last = early_stopping.stopping_point(booster.evaluateEachIteration(self.validation, "squared"))
+        return early_stopping.first_trees(booster, last + 1)
+
+
 # The algorithms by the names that settings and reports use.
 ALGORITHMS: dict[str, type[Learner]] = {
     "ridge": Ridge,
@@ -218,7 +281,7 @@ ALGORITHMS: dict[str, type[Learner]] = {
 }
 
 
-def algorithm_named(name: str) -> type[Learner]:
+def algorithm_named(name: str, stop_early: bool = False) -> type[Learner]:
     if name not in ALGORITHMS:
         raise ValueError(f"unknown algorithm {name!r}; choose one of {', '.join(ALGORITHMS)}")
-    return ALGORITHMS[name]
+    return EarlyStoppedBoosting if stop_early and name == "boosting" else ALGORITHMS[name]

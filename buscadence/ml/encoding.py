@@ -86,9 +86,14 @@ class Encoding:
         """The imputed features, centered and divided by their population standard deviation."""
         return [F.expr(self._standardized_sql(name)).alias(name) for name in self.scales]
 
-    def tokens(self) -> list[Column]:
-        """For each category, the name of the term that a row sets. Levels without a slot name the pool."""
-        return [F.expr(self._token_sql(name)) for name in self.vocabularies]
+    def slots(self) -> list[Column]:
+        """For each category, the place among :meth:`terms` of the one that a training row sets."""
+        columns, first = [], len(self.scales)
+        for name, vocabulary in self.vocabularies.items():
+            own = {level: slot for slot, level in enumerate(vocabulary.levels, first)}
+            columns.append(F.expr(sql.lookup(_level_sql(name), own, first + len(own))).cast("int"))
+            first += vocabulary.width
+        return columns
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Replace each category by an array of 0 and 1. An unseen level takes the pooled slot, or none."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -23,22 +23,23 @@ from buscadence.sources.tables import write_json_document
 
 @dataclass(frozen=True)
 class ModelCard:
-    """How a saved model was chosen, and which holdout it has not seen."""
+    """How a saved model was chosen, which holdout it has not seen, and ``findings`` such as its number of trees."""
 
     algorithm: str
     parameters: Mapping[str, Any]
     cv_mae_s: float | None = None
     seed: int = DEFAULTS.training.seed
     test_fraction: float = DEFAULTS.training.test_fraction
+    findings: Mapping[str, Any] = field(default_factory=dict)
 
 
 def fit_model(
     training: DataFrame, algorithm: str, parameters: Parameters | None = None, settings: Settings = DEFAULTS
 ) -> PipelineModel:
     """Fit preprocessing and one regressor on ``training``, without tuning."""
-    learner = algorithm_named(algorithm)
+    learner = algorithm_named(algorithm, settings.training.early_stopping)
     encoding = fit_encoding(training, settings.features, settings.training.min_level_rows)
-    return learner(training, encoding, settings).fit(**parameters or {})
+    return learner(learner.arrange(training, encoding.n_rows, settings), encoding, settings).fit(**parameters or {})
 
 
 def fit_baseline(training: DataFrame, spec: FeatureSpec = DEFAULTS.features) -> PipelineModel:

@@ -30,7 +30,7 @@ def sum_products(
     """Per ``model``, the ``product`` of the terms ``left`` and ``right`` summed over the rows, each pair once.
 
     ``numbers`` maps the name of a term to its value. Each of the ``indicators`` gives the name of a
-    term that is 1 in that row.
+    term that is 1 in that row, or an integer whose digits are that name.
     """
     values = {INTERCEPT: F.lit(1.0), LABEL: label, **numbers}
     names = np.array(list(values), dtype=object)
@@ -39,7 +39,7 @@ def sum_products(
         for batch in batches:
             for key, own in batch.groupby("model"):
                 dense, tokens = own.iloc[:, 1 : 1 + len(names)], own.iloc[:, 1 + len(names) :]
-                yield _products(names, dense.to_numpy(float), tokens.to_numpy(object)).assign(model=key)
+                yield _products(names, dense.to_numpy(float), tokens.to_numpy()).assign(model=key)
 
     columns = [column.alias(f"term_{no}") for no, column in enumerate([*values.values(), *indicators])]
     return (
@@ -82,7 +82,8 @@ def solve_each(products: DataFrame, alpha: float) -> DataFrame:
 
 def _products(names: np.ndarray, dense: np.ndarray, tokens: np.ndarray) -> pd.DataFrame:
     """Number by number, number by indicator, and indicator by indicator, without a one-hot matrix."""
-    flat, indicators = pd.factorize(tokens.ravel())
+    flat, distinct = pd.factorize(tokens.ravel())
+    indicators = np.array([str(token) for token in distinct], dtype=object)
     codes, width = flat.reshape(tokens.shape), max(len(indicators), 1)
     first, second = np.triu_indices(len(names))
     by_indicator = [np.bincount(flat, np.repeat(values, codes.shape[1]), len(indicators)) for values in dense.T]

@@ -6,12 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from buscadence.jobs.train import split_bands
-from buscadence.ml.algorithms import ALGORITHMS
 from buscadence.ml.model import ModelCard, fit_model, save_model
 from buscadence.ml.splits import training_side
 from buscadence.plans.service import service_table
 from buscadence.runtime import scratch_folder
-from buscadence.settings import DEFAULTS
 from buscadence.sources.corridors import read_corridor_stops
 from buscadence.sources.gtfs import Timetables
 from buscadence.sources.tables import read_table
@@ -19,15 +17,6 @@ from buscadence.sources.tables import read_table
 # The untuned model that queries use when their subject is not the tuning itself.
 PLAIN_RIDGE = ModelCard("ridge", {"alpha": 1.0})
 
-# Spark ML runs a job per tree level, so queries tune the full grids with smaller ensembles than the stages' own.
-SMALL_ENSEMBLES = {"boosting": {"trees": 20}, "floresta": {"max_depth": 6}}
-QUERY_SETTINGS = DEFAULTS.with_training(
-    grids={
-        name: {**ALGORITHMS[name].default_grid, **{parameter: [value] for parameter, value in size.items()}}
-        for name, size in SMALL_ENSEMBLES.items()
-    }
-)
-
 
 def band_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "band_history")

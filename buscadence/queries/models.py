@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buscadence.jobs.train import train
-from buscadence.ml import experiments
+from buscadence.jobs.train import TrainedModel, train
+from buscadence.ml import early_stopping, experiments
 from buscadence.ml.algorithms import PREDICTED
 from buscadence.ml.evaluation import residuals
 from buscadence.ml.frame import feature_frame
 from buscadence.ml.model import fit_baseline
 from buscadence.ml.per_feed import per_feed_errors
-from buscadence.ml.splits import training_side
+from buscadence.ml.splits import TRAIN, training_side
 from buscadence.ml.tuning import CrossValidation
-from buscadence.queries.inputs import PLAIN_RIDGE, QUERY_SETTINGS, SMALL_ENSEMBLES, band_history, split_history
+from buscadence.queries.inputs import PLAIN_RIDGE, band_history, split_history
 from buscadence.runtime import scratch_folder
 from buscadence.settings import DEFAULTS
 from buscadence.sources.tables import table_path
@@ -71,6 +71,21 @@ def train_headway_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(spark, data_dir, "boosting", learning_rate="double", max_leaves="int")
 
 
+def train_early_stopped_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the train stage with early stopping, and score every band with the saved model, whose size is given."""
+    trained = _train(spark, data_dir, "boosting", stop_early=True)
+    held_back = (F.col("split") == TRAIN) & early_stopping.held_back(training_side(trained.bands), DEFAULTS)
+    sizes = {"best_round": "int", "n_trees": "int", "validation_loss": "double"}
+    return residuals(trained.model, trained.bands).select(
+        "band_id",
+        "split",
+        held_back.alias("held_back"),
+        "observed_s",
+        PREDICTED,
+        *_from_card(trained, learning_rate="double", max_leaves="int", cv_mae_s="double", **sizes),
+    )
+
+
 def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss after each boosted tree, until it stops improving on held-back routes."""
     return experiments.boosting_curve(_training(spark, data_dir))
@@ -83,13 +98,13 @@ def per_feed_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five algorithms, tuned on the same split and folds, against each other and the baseline."""
-    return experiments.compare_algorithms(split_history(spark, data_dir), QUERY_SETTINGS)
+    return experiments.compare_algorithms(split_history(spark, data_dir))
 
 
 def split_leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a plain random split flatters the model compared with a split by route."""
     frame = feature_frame(band_history(spark, data_dir), keep=["band_id"])
-    return experiments.compare_split_schemes(frame, "band_id", SMALL_ENSEMBLES["boosting"])
+    return experiments.compare_split_schemes(frame, "band_id")
 
 
 def log_target_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +121,17 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_side(split_history(spark, data_dir)).select(*DEFAULTS.features.columns)
 
 
+def _train(spark: SparkSession, data_dir: str, algorithm: str, stop_early: bool = False) -> TrainedModel:
+    settings = DEFAULTS.with_training(algorithm=algorithm, early_stopping=stop_early)
+    return train(spark, table_path(data_dir, "band_history"), scratch_folder(spark, "model"), settings)
+
+
 def _train_and_score(spark: SparkSession, data_dir: str, algorithm: str, **parameter_types: str) -> DataFrame:
-    settings = QUERY_SETTINGS.with_training(algorithm=algorithm)
-    trained = train(spark, table_path(data_dir, "band_history"), scratch_folder(spark, "model"), settings)
-    return residuals(trained.model, trained.bands).select(
-        "band_id",
-        "split",
-        "observed_s",
-        PREDICTED,
-        *(F.lit(trained.card.parameters[name]).cast(kind).alias(name) for name, kind in parameter_types.items()),
-        F.lit(trained.card.cv_mae_s).alias("cv_mae_s"),
-    )
+    trained = _train(spark, data_dir, algorithm)
+    chosen = _from_card(trained, **parameter_types, cv_mae_s="double")
+    return residuals(trained.model, trained.bands).select("band_id", "split", "observed_s", PREDICTED, *chosen)
+
+
+def _from_card(trained: TrainedModel, **types: str) -> list[Column]:
+    facts = {**trained.card.parameters, **trained.card.findings, "cv_mae_s": trained.card.cv_mae_s}
+    return [F.lit(facts[name]).cast(kind).alias(name) for name, kind in types.items()]

@@ -62,7 +62,8 @@ class Training:
 
     ``grids`` maps an algorithm to the values to try for each of its parameters; an algorithm that
     is not listed uses its default grid. Category levels with fewer than ``min_level_rows`` training
-    rows are pooled. Up to ``parallelism`` fits are submitted to the cluster at a time.
+    rows are pooled. Up to ``parallelism`` fits are submitted to the cluster at a time. With
+    ``early_stopping``, boosting finds its own number of trees on held-back training routes.
     """
 
     algorithm: str = "boosting"
@@ -73,6 +74,7 @@ class Training:
     min_level_rows: int = 20
     importance_repeats: int = 5
     parallelism: int = 20
+    early_stopping: bool = False
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pandas as pd
 import pytest
 
 _SPARK_TYPES = {
@@ -46,10 +47,21 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert _close(got, wanted, tolerance), f"{got} != {wanted}"
 
 
+def read_csv(folder):
+    parts = [pd.read_csv(part, keep_default_na=False, na_values=[""]) for part in Path(folder).glob("part-*")]
+    return pd.concat(part for part in parts if len(part))
+
+
 def final_plan(result):
-    """The physical plan as it ran, after adaptive changes."""
+    """The whole physical plan as it ran, subqueries included, without what adaptive execution replaced."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    lines, skipped_depth = [], math.inf
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if depth <= skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else math.inf
+            lines.append(line)
+    return "\n".join(lines)
 
 
 @contextmanager

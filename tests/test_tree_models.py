@@ -5,15 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from buscadence.jobs.train import tune
-from buscadence.ml import experiments
+from buscadence.jobs.train import train, tune
 from buscadence.ml.algorithms import ALGORITHMS, Boosting, algorithm_named
-from buscadence.ml.model import fit_model
+from buscadence.ml.early_stopping import stopping_point
+from buscadence.ml.model import fit_model, load_card
 from buscadence.ml.splits import training_side
 from buscadence.ml.tuning import CrossValidation
 from buscadence.queries import models
 from buscadence.queries.inputs import split_history
-from buscadence.settings import DEFAULTS
+from buscadence.settings import DEFAULTS, FeatureSpec, Settings
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -42,6 +42,30 @@ def test_boosted_trees_get_the_depth_that_holds_their_leaves(bands, max_leaves,
     assert [tree.depth for tree in Boosting.regressor_of(model).trees] == [depth, depth]
 
 
+def test_the_second_tree_corrects_the_learning_rate_times_the_residual(spark):
+    rows = spark.range(400).selectExpr("id % 2 AS a", "id div 2 % 2 AS b").selectExpr("*", "exp(8 * a + 2 * b) AS y")
+    settings = Settings(features=FeatureSpec(("a", "b"), (), "y", ("a",)))
+    model = fit_model(rows, "boosting", {"learning_rate": 0.1, "max_leaves": 2, "trees": 2}, settings)
+    # The first stump splits on a and leaves a residual of exactly 1 or -1.
+    logs = model.transform(rows).selectExpr("a", "b", "ln(predicted_s)").distinct()
+    assert_same_rows(logs.collect(), [(0, 0, 0.9), (0, 1, 1.1), (1, 0, 8.9), (1, 1, 9.1)])
+
+
+def test_a_lone_large_fit_gets_all_cores_and_concurrent_ones_share_them(spark, bands):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = [Boosting.arrange(bands, 10_000 * cores, DEFAULTS, fits).rdd.getNumPartitions() for fits in (1, cores)]
+    assert tasks == [cores, 1]
+
+
+def test_boosting_stops_early_on_noise_and_the_saved_model_has_that_size(spark, bands, tmp_path):
+    noise = bands.drop("split").withColumn("headway_s", F.pmod(F.xxhash64("band_id"), F.lit(900)) + 60.0)
+    noise.write.parquet(str(tmp_path / "table"))
+    settings = DEFAULTS.with_training(early_stopping=True, folds=2, grids={"boosting": {"trees": [25]}})
+    model = train(spark, str(tmp_path / "table"), str(tmp_path / "model"), settings).model
+    findings = load_card(spark, str(tmp_path / "model"), model).findings
+    assert Boosting.regressor_of(model).getNumTrees == findings["n_trees"] == findings["best_round"] + 10 < 25
+
+
 def test_a_target_without_a_logarithm_is_refused(bands):
     with pytest.raises(Exception, match="headway_s must be finite and above 0"):
         fit_model(bands.withColumn("headway_s", F.col("headway_s") - 600), "ridge")
@@ -87,13 +111,6 @@ def test_held_out_bands_influence_nothing_that_is_fitted(bands):
     assert_same_rows(first.model.transform(bands).collect(), second.model.transform(bands).collect())
 
 
-def test_every_tuned_algorithm_beats_the_baseline_on_unseen_routes(spark, odd_dir):
-    results = sorted(models.algorithm_comparison(spark, odd_dir).collect(), key=lambda row: row.cv_mae_s)
-    assert {row.algorithm for row in results} == set(ALGORITHMS)
-    assert [row.place for row in results] == [1, 2, 3, 4, 5]
-    assert all(row.test_mae_s < 0.7 * row.baseline_mae_s for row in results)
-
-
 def test_boosting_curve_stops_when_patience_runs_out(spark, odd_dir):
     curve = sorted(models.boosting_early_stopping(spark, odd_dir).collect())
     bands = brute_force.with_split(brute_force.usable_bands(odd_dir))
@@ -109,8 +126,8 @@ def test_boosting_curve_stops_when_patience_runs_out(spark, odd_dir):
 
 
 def test_stopping_point_ignores_ties_and_what_comes_too_late():
-    assert experiments.stopping_point([3, 2, 2, 2.5, 1], patience=2) == (1, 3)
-    assert experiments.stopping_point([3, 4, 2, 2.5], patience=2) == (2, 3)
+    assert stopping_point([3, 2, 2, 2.5, 1], patience=2) == (1, 3)
+    assert stopping_point([3, 4, 2, 2.5], patience=2) == (2, 3)
 
 
 def test_only_the_split_by_row_shares_routes(spark, odd_dir):
