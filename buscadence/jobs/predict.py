@@ -10,10 +10,12 @@ from buscadence.ml.model import load_model
 from buscadence.settings import DEFAULTS, FeatureSpec
 from buscadence.sources import files
 from buscadence.sources.bands import read_band_csv
-from buscadence.sources.tables import require_columns, write_csv
+from buscadence.sources.tables import dealt_out, require_columns, write_csv
 
 PREDICTED_HEADWAY = "predicted_headway_s"
 
+_RUN_FOLDERS = "run-" + "[0-9]" * 6
+
 
 def score_proposals(model: Transformer, proposals: DataFrame, spec: FeatureSpec = DEFAULTS.features) -> DataFrame:
     """Add the predicted headway to raw rows, in batch or in a stream. No row is dropped or altered."""
@@ -22,14 +24,35 @@ def score_proposals(model: Transformer, proposals: DataFrame, spec: FeatureSpec
 
 
 def predict(
-    spark: SparkSession, model_folder: str, input_path: str, output_path: str, spec: FeatureSpec = DEFAULTS.features
+    spark: SparkSession,
+    model_folder: str,
+    input_path: str,
+    output_path: str | None = None,
+    spec: FeatureSpec = DEFAULTS.features,
+    single_line: bool = False,
 ) -> DataFrame:
-    """Score the CSV at ``input_path`` with the saved model, and return the CSV written to ``output_path``.
+    """Score the CSV at ``input_path`` with the saved model, and return the CSV written under ``output_path``.
 
-    The output is the caller's own path rather than a part of the workspace, so it must not exist yet.
+    The output defaults to the input's name with ``_predicted`` added. Each run writes a numbered folder
+    of its own there, which replaces the earlier predictions the moment it is complete. So the stage can
+    be repeated after any stop, and never deletes anything at a path that it was given.
     """
-    if files.exists(spark, output_path):
-        raise FileExistsError(f"{output_path} exists already; name a new folder for the predictions")
     model = load_model(spark, model_folder)
-    write_csv(score_proposals(model, read_band_csv(spark, input_path, "proposals"), spec), output_path)
-    return read_band_csv(spark, output_path, "predictions")
+    output_path = output_path or f"{input_path.rstrip('/').removesuffix('.csv')}_predicted"
+    runs = files.matching(spark, output_path, _RUN_FOLDERS)
+    if files.is_within(spark, output_path, input_path) or runs != files.matching(spark, output_path, "*"):
+        raise FileExistsError(f"{output_path} belongs to the input, or holds something other than predictions")
+
+    proposals = read_band_csv(spark, input_path, "proposals", single_line)
+    scored = score_proposals(model, proposals if single_line else dealt_out(proposals, input_path), spec)
+    number = int(runs[-1].rpartition("-")[2]) + 1 if runs else 1
+    write_csv(scored, f"{output_path}/run-{number:06}")
+    return read_predictions(spark, output_path)
+
+
+def read_predictions(spark: SparkSession, output_path: str) -> DataFrame:
+    """The current predictions under ``output_path``: those of the latest run that finished."""
+    for run in reversed(files.matching(spark, output_path, _RUN_FOLDERS)):
+        if files.is_complete(spark, run):
+            return read_band_csv(spark, run, "predictions")
+    raise FileNotFoundError(f"no finished predictions at {output_path} (run the predict stage first)")

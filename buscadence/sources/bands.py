@@ -47,7 +47,7 @@ def stream_proposals(spark: SparkSession, path: str) -> DataFrame:
     return stream_parquet(spark, path, PROPOSAL_SCHEMA, "proposals")
 
 
-def read_band_csv(spark: SparkSession, path: str, what: str) -> DataFrame:
+def read_band_csv(spark: SparkSession, path: str, what: str, single_line: bool = False) -> DataFrame:
     """Read bands by header name. Ids and categories stay text, so '01', '1' and '1.0' remain different."""
-    text = read_csv(spark, path, what)
+    text = read_csv(spark, path, what, single_line=single_line)
     return cast_text(text, {name: kind for name, kind in NUMERIC_COLUMN_TYPES.items() if name in text.columns})

@@ -12,7 +12,7 @@ _WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A stream works off a backlog in batches of about this size, each of which commits on its own.
-BYTES_PER_BATCH = 256 * 2**30
+BYTES_PER_BATCH = 8 * 2**30
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -27,6 +27,19 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies under it, however either is spelled."""
+    places = _resolve(spark, path), _resolve(spark, folder)
+    inner, outer = (file_system.makeQualified(location).toString() for file_system, location in places)
+    return f"{inner}/".startswith(f"{outer}/")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -57,13 +70,20 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def landed_files(spark: SparkSession, folder: str, what: str, pattern: str = "*", stream: bool = False) -> DataFrame:
+def landed_files(
+    spark: SparkSession,
+    folder: str,
+    what: str,
+    pattern: str = "*",
+    stream: bool = False,
+    batch_bytes: int = BYTES_PER_BATCH,
+) -> DataFrame:
     """The files under ``folder``, at any depth, as ``file_id``, ``path``, ``landed_at`` in UTC and ``content``.
 
     The id follows from path, time and size, so a file that has been written over counts as a new one.
     A stream, though, reads each path only once.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH) if stream else spark.read
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes) if stream else spark.read
     reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return reader.load(require(spark, folder, what), pathGlobFilter=pattern, recursiveFileLookup=True).select(
         F.shiftrightunsigned(F.xxhash64("path", "modificationTime", "length"), 1).alias("file_id"),

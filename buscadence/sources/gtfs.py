@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buscadence.sources.tables import read_csv, read_table, require_columns
+from buscadence.sources.tables import dealt_out, read_csv, read_table, require_columns
 
 # The members of a feed that are staged, and the GTFS fields that get a column of their own.
 MEMBER_COLUMNS = {
@@ -34,6 +34,7 @@ MEMBER_COLUMNS = {
 }
 
 ROUTE = ("feed_id", "route_id")
+LINE = ("feed_id", "route_id", "direction")
 TRIP = ("feed_id", "trip_id")
 STOP = ("feed_id", "stop_id")
 SHAPE = ("feed_id", "shape_id")
@@ -51,12 +52,17 @@ class Timetables:
         return cls(lambda member: read_table(spark, folder, f"gtfs_{member}"))
 
     @classmethod
-    def from_text_files(cls, spark: SparkSession, folder: str, feed_id: str) -> Timetables:
-        """One unzipped feed: a folder of ``<member>.txt`` files."""
+    def from_text_files(cls, spark: SparkSession, folder: str, feed_id: str, single_line: bool = False) -> Timetables:
+        """One unzipped feed: a folder of ``<member>.txt`` files.
+
+        If no field holds a line break, as GTFS asks, ``single_line`` lets many tasks read each file.
+        Otherwise one task parses it once, and its rows are dealt out.
+        """
 
         def open_member(member: str) -> DataFrame:
-            records = read_csv(spark, f"{folder}/{member}.txt", f"timetable file {member}.txt")
-            return records.withColumn("feed_id", F.lit(feed_id))
+            path = f"{folder}/{member}.txt"
+            records = read_csv(spark, path, f"timetable file {member}.txt", single_line=single_line)
+            return (records if single_line else dealt_out(records, path)).withColumn("feed_id", F.lit(feed_id))
 
         return cls(open_member)
 

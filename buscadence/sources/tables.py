@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from buscadence.functions.parsing import finite, is_finite
 from buscadence.functions.sql_text import identifier
+from buscadence.runtime import materialize, materialize_counted
 from buscadence.sources import files
 
 # RFC 4180 quoting, with text kept as it is. Spark's defaults escape with backslashes and trim.
@@ -26,6 +28,7 @@ _CSV_DIALECT = {
 }
 # CSV with quoted line breaks cannot be split, so files are kept small enough for one task each.
 _CSV_RECORDS_PER_FILE = 1_000_000
+_CSV_BYTES_PER_TASK = 128 * 2**20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,9 +44,11 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(files.require(spark, path, what))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, what: str) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, what: str, batch_bytes: int = files.BYTES_PER_BATCH
+) -> DataFrame:
     """Read a Parquet file, or the files arriving in a folder, as a stream of bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", files.BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source rejects the path of a single file, but accepts a pattern that matches just it.
     folder, slash, name = files.require(spark, path, what).rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")
@@ -95,24 +100,33 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
 
 
 def write_summary_csv(summary: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Write an aggregate that is small enough to be read by people as a single sorted file."""
-    single = summary.repartition(1)
-    write_csv(single.sortWithinPartitions(*order) if order else single, path)
+    """Write an aggregate in ``order``: as a single file if it is small, as most are, and otherwise as many."""
+    rows, n_rows = materialize_counted(summary)
+    rows = rows.coalesce(1) if n_rows <= _CSV_RECORDS_PER_FILE else rows
+    write_csv(rows.orderBy(*order) if order else rows, path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, what: str, types: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, what: str, types: Mapping[str, str] | None = None, single_line: bool = False
 ) -> DataFrame:
     """Read CSV by header name. Nothing is inferred, so an id such as '007' or 'NA' stays as written.
 
     The columns in ``types`` must be there and are cast, unparsable fields becoming null; all others
-    stay text. Files whose headers disagree are an error.
+    stay text. Files whose headers disagree are an error. One task parses each file, unless
+    ``single_line`` declares that no field holds a line break, which lets Spark split it.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=not single_line, enforceSchema=False)
     types = types or {}
     return cast_text(require_columns(reader.csv(files.require(spark, path, what)), types, what), types)
 
 
+def dealt_out(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of the unsplittable files at ``path`` to all cores and store them, so only parsing is serial."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(files.size(spark, path) / _CSV_BYTES_PER_TASK))
+    return materialize(rows.repartition(tasks)) if rows.rdd.getNumPartitions() < tasks else rows
+
+
 def cast_text(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their declared ``types``; a field that does not parse becomes null."""
     return text.withColumns({name: _typed(_column(name), kind) for name, kind in types.items()})
