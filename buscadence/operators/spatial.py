@@ -1,4 +1,4 @@
-"""Nearest-neighbour join on the sphere, as an equi-join on grid cells.
+"""Joins by distance on the sphere, as equi-joins on grid cells.
 
 Space is cut into cubes twice as wide as the search radius. A point belongs to one cube, and a site
 is listed in the eight cubes that its radius can reach. A chord is never longer than its arc, so
@@ -77,6 +77,20 @@ def nearest_within_radius(
     return skew_join(points, matches, position, "left").select(*points.columns, "nearest")
 
 
+def pairs_within_radius(points: DataFrame, sites: DataFrame, radius_m: float, *, lat: str, lon: str) -> DataFrame:
+    """Each point, placed by its columns ``lat`` and ``lon``, with each distinct position of ``sites`` in range.
+
+    The position is added as the columns "lat" and "lon", which the points must not have.
+    """
+    if radius_m < 0:
+        raise ValueError(f"radius_m must not be negative, got {radius_m}")
+    reach_m = radius_m + _SLACK_M
+    listed = _list_in_cells(sites.where(is_finite(F.col("lat")) & is_finite(F.col("lon"))), (), (), reach_m)
+    located = points.withColumn("_cell", F.xxhash64(*_cube(F.col(lat), F.col(lon), reach_m, shift_m=0)))
+    pairs = fact_join(located, listed, ["_cell"]).select(*points.columns, "_site.lat", "_site.lon")
+    return pairs.where(haversine_km(F.col(lat), F.col(lon), F.col("lat"), F.col("lon")) * 1000 <= radius_m)
+
+
 def _has_at_most(rows: DataFrame, n_rows: int) -> bool:
     """Counts no further than is needed to tell."""
     return rows.limit(n_rows + 1).count() <= n_rows

@@ -93,14 +93,31 @@ def shape_lengths(shapes: DataFrame) -> DataFrame:
     return shapes.where(F.col("shape_id").isNotNull()).groupBy(*SHAPE).agg((longest_m / 1000).alias("length_km"))
 
 
-def with_corridor_coverage(attributes: DataFrame, stop_times: DataFrame, matches: DataFrame) -> DataFrame:
+def terminals(trips: DataFrame) -> DataFrame:
+    """The stops at which one of the ``trips`` begins or ends, with ``is_terminal`` set."""
+    ends = trips.select("feed_id", F.explode(F.array("origin_stop", "dest_stop")).alias("stop_id"))
+    return ends.distinct().withColumn("is_terminal", F.lit(True))
+
+
+def weighted_stops(matches: DataFrame) -> DataFrame:
+    """What a visit adds at unusual stops: listings ``inside`` a corridor, and ``surplus`` listings."""
+    inside = matches.where("in_corridor").groupBy(*STOP, "corridor_name").agg(F.count("*").alias("inside"))
+    repeated = matches.groupBy(*STOP).agg((F.count("*") - 1).alias("surplus")).where(F.col("surplus") > 0)
+    return inside.unionByName(repeated, allowMissingColumns=True).fillna(0, ["inside", "surplus"])
+
+
+def visits_to(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """The trips that visit each row of ``stops``, once per visit, with that row's columns."""
+    return skew_join(stop_times.select(*TRIP, "stop_id").where(F.col("trip_id").isNotNull()), stops, STOP)
+
+
+def with_corridor_coverage(attributes: DataFrame, weighted: DataFrame) -> DataFrame:
     """Add to :func:`trip_attributes` the share of visits on a corridor, and the most visited corridor.
 
     A visit counts once per listing of its stop, and once if the stop is unknown. Most stops are
-    listed once and lie off the corridors; their visits are already in ``n_stops``, so only visits
-    to the other stops are carried past the join.
+    listed once and lie off the corridors; their visits are already in ``n_stops``, so ``weighted``
+    holds only the visits to :func:`weighted_stops`.
     """
-    weighted = skew_join(_keyed_visits(stop_times), _stop_weights(matches), STOP)
     sums = [F.sum("inside").alias("inside"), F.sum("surplus").alias("surplus")]
     most_visited = F.when(F.col("corridor_name").isNotNull(), F.struct(-F.col("inside"), "corridor_name"))
     tallies = (
@@ -115,16 +132,13 @@ def with_corridor_coverage(attributes: DataFrame, stop_times: DataFrame, matches
     )
 
 
-def with_endpoints(trips: DataFrame, timetables: Timetables, placed: DataFrame, city: City) -> DataFrame:
+def with_endpoints(trips: DataFrame, route_counts: DataFrame, placed: DataFrame, city: City) -> DataFrame:
     """Add for ``origin_stop`` and ``dest_stop`` their position, routes and distance to the city center.
 
-    An end that is not among the ``placed`` stops gets nulls, for its route count too. Few stops end a
-    trip, so routes are counted only at those. ``trips`` is read twice, and best materialized.
+    ``route_counts`` needs to cover only the :func:`terminals`, which are few. An end that is not among the
+    ``placed`` stops gets nulls, for its route count too.
     """
-    terminals = trips.select("feed_id", F.explode(F.array("origin_stop", "dest_stop")).alias("stop_id")).distinct()
-    visits = skew_join(_keyed_visits(timetables.stop_times), terminals, STOP)
-    positions = skew_join(placed.select(*STOP, "stop_lat", "stop_lon"), terminals, STOP)
-    ends = skew_join(positions, routes_per_stop(visits, timetables.trips), STOP, "left")
+    ends = skew_join(placed.select(*STOP, "stop_lat", "stop_lon"), route_counts, STOP)
     center = F.lit(city.center_lat), F.lit(city.center_lon)
     for end in ("origin", "dest"):
         described = ends.toDF("feed_id", f"{end}_stop", f"{end}_lat", f"{end}_lon", f"{end}_routes")
@@ -161,27 +175,17 @@ def trip_profiles(trips: DataFrame, timetables: Timetables, matches: DataFrame,
     """The full profile of those ``trips`` that have visits, before any cleaning.
 
     ``trips`` may be a part of ``timetables.trips``; routes at a stop are always counted over all.
-    Repeated trip, route and end-stop rows multiply the result.
+    Repeated trip, route and end-stop rows multiply the result. The visits are joined by stop just once,
+    and the few that remain are stored for both the route counts and the corridor coverage.
     """
     measured = materialize(skew_join(trips.select(*TRIP_COLUMNS), trip_attributes(timetables.stop_times), TRIP))
+    notable = terminals(measured).unionByName(weighted_stops(matches), allowMissingColumns=True)
+    visits = materialize(visits_to(timetables.stop_times, notable))
     return (
-        with_endpoints(measured, timetables, matches, city)
-        .transform(with_corridor_coverage, timetables.stop_times, matches)
+        with_endpoints(measured, routes_per_stop(visits.where("is_terminal"), timetables.trips), matches, city)
+        .transform(with_corridor_coverage, visits.where(F.col("is_terminal").isNull()))
         .transform(skew_join, shape_lengths(timetables.shapes), SHAPE, "left")
         .transform(with_ratios)
         .transform(with_labels, timetables.routes)
         .select(*PROFILE_COLUMNS)
     )
-
-
-def _keyed_visits(stop_times: DataFrame) -> DataFrame:
-    """The same projection for every join by stop, so that Spark shuffles the visits once for all of them."""
-    complete = F.col("feed_id").isNotNull() & F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
-    return stop_times.select(*TRIP, "stop_id").where(complete)
-
-
-def _stop_weights(matches: DataFrame) -> DataFrame:
-    """What a visit adds at unusual stops: listings ``inside`` a corridor, and ``surplus`` listings."""
-    inside = matches.where("in_corridor").groupBy(*STOP, "corridor_name").agg(F.count("*").alias("inside"))
-    repeated = matches.groupBy(*STOP).agg((F.count("*") - 1).alias("surplus")).where(F.col("surplus") > 0)
-    return inside.unionByName(repeated, allowMissingColumns=True).fillna(0, ["inside", "surplus"])

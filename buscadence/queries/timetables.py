@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from buscadence.functions.parsing import is_finite
 from buscadence.jobs.transform import write_service_table
-from buscadence.plans import feed_checks, service, stops, summaries, trips
+from buscadence.plans import access, feed_checks, schedule, service, stops, summaries, trips
 from buscadence.queries.inputs import current_service
 from buscadence.runtime import materialize, scratch_folder
 from buscadence.settings import DEFAULTS
 from buscadence.sources.corridors import read_corridor_stops
 from buscadence.sources.gtfs import TRIP, Timetables
+from buscadence.sources.tables import read_table
 
 
 def service_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,8 @@ def shape_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def corridor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's share of visits on a corridor, and its main corridor."""
     feeds, matches = _feeds_and_matches(spark, data_dir)
-    covered = trips.with_corridor_coverage(trips.trip_attributes(feeds.stop_times), feeds.stop_times, matches)
+    weighted = trips.visits_to(feeds.stop_times, trips.weighted_stops(matches))
+    covered = trips.with_corridor_coverage(trips.trip_attributes(feeds.stop_times), weighted)
     return covered.select(*TRIP, *trips.COVERAGE_COLUMNS)
 
 
@@ -79,7 +83,8 @@ def trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, routes and distance to the city center of both ends of each trip."""
     feeds = Timetables.from_parquet(spark, data_dir)
     attributes = materialize(trips.trip_attributes(feeds.stop_times).select(*TRIP, "origin_stop", "dest_stop"))
-    described = trips.with_endpoints(attributes, feeds, stops.stop_coordinates(feeds.stops), DEFAULTS.city)
+    route_counts = stops.routes_per_stop(trips.visits_to(feeds.stop_times, trips.terminals(attributes)), feeds.trips)
+    described = trips.with_endpoints(attributes, route_counts, stops.stop_coordinates(feeds.stops), DEFAULTS.city)
     return described.select(*attributes.columns, *trips.ENDPOINT_COLUMNS)
 
 
@@ -121,6 +126,18 @@ def corridor_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.corridor_service_summary(current_service(spark, data_dir))
 
 
+def route_weekly_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled departures and headway of each route and direction for every hour of the week."""
+    return schedule.weekly_schedule(Timetables.from_parquet(spark, data_dir))
+
+
+def walkable_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops, routes and weekly departures of all operators within 400 metres of each corridor stop."""
+    listed = read_table(spark, data_dir, "corridor_stops").select("cp", "py", "px").toDF("place_id", "lat", "lon")
+    places = listed.where(is_finite(F.col("lat")) & is_finite(F.col("lon"))).distinct()
+    return access.walkable_service(places, Timetables.from_parquet(spark, data_dir))
+
+
 def _feeds_and_matches(spark: SparkSession, data_dir: str) -> tuple[Timetables, DataFrame]:
     feeds, corridor_stops = Timetables.from_parquet(spark, data_dir), read_corridor_stops(spark, data_dir)
     return feeds, stops.match_corridors(feeds.stops, corridor_stops)

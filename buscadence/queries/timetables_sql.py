@@ -244,3 +244,61 @@ SELECT main_corridor, day_period, count(*) AS n_rows,
        avg(corridor_share) AS mean_corridor_share
 FROM ({SERVICE_TABLE}) GROUP BY main_corridor, day_period
 """
+
+TRIPS_BY_LINE = """
+SELECT *, CASE WHEN direction_id = '0' THEN 'ida' ELSE 'volta' END AS direction
+FROM gtfs_trips WHERE route_id IS NOT NULL
+"""
+
+SHAPE_POINTS = f"""
+SELECT * FROM (
+    SELECT DISTINCT feed_id, shape_id, {_sequence("shape_pt_sequence")} AS point_no,
+           {_number("shape_pt_lat")} AS lat, {_number("shape_pt_lon")} AS lon
+    FROM gtfs_shapes
+) WHERE point_no IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+ROUTE_WEEKLY_SCHEDULE = f"""
+WITH bands AS (
+    SELECT DISTINCT feed_id, trip_id, {_seconds("start_time")} AS start_s, {_seconds("end_time")} AS end_s,
+           {_number("headway_secs")} AS headway
+    FROM gtfs_frequencies
+),
+runs AS (
+    SELECT DISTINCT feed_id, trip_id, route_id, direction, day_no
+    FROM ({TRIPS_BY_LINE}), range(7) AS days(day_no)
+    WHERE service_id IN ('USD', 'US_', 'U__', '_SD', '_S_', '__D') AND contains(service_id, 'UUUUUSD'[day_no + 1])
+),
+hours AS (
+    SELECT *, 24 * day_no + hour_no AS week_hour,
+           least(end_s, 3600 * hour_no + 3600) - greatest(start_s, 3600 * hour_no) AS overlap_s
+    FROM (SELECT *, unnest(range(start_s // 3600, end_s // 3600 + 1)) AS hour_no FROM bands WHERE headway > 0)
+    JOIN runs USING (feed_id, trip_id)
+)
+SELECT feed_id, route_id, direction, (week_hour // 24 % 7 + 1)::INT AS weekday, (week_hour % 24)::INT AS clock_hour,
+       sum(overlap_s / headway) AS departures, sum(overlap_s) / sum(overlap_s / headway) AS headway_s
+FROM hours WHERE overlap_s > 0 GROUP BY ALL
+"""
+
+WALKABLE_SERVICE = f"""
+WITH places AS (
+    SELECT DISTINCT cp AS place_id, py AS lat, px AS lon FROM corridor_stops WHERE isfinite(py) AND isfinite(px)
+),
+near AS (
+    SELECT DISTINCT lat, lon, feed_id, stop_id FROM places, ({STOP_COORDINATES})
+    WHERE stop_id IS NOT NULL AND 1000 * {distance_km("lat", "lon", "stop_lat", "stop_lon")} <= 400
+),
+service AS (
+    SELECT lat, lon, count(DISTINCT (feed_id, route_id)) AS routes, sum(departures) AS departures
+    FROM (
+        SELECT DISTINCT lat, lon, feed_id, route_id, direction
+        FROM near JOIN gtfs_stop_times USING (feed_id, stop_id) JOIN ({TRIPS_BY_LINE}) USING (feed_id, trip_id)
+    ) LEFT JOIN ({ROUTE_WEEKLY_SCHEDULE}) USING (feed_id, route_id, direction)
+    GROUP BY ALL
+)
+SELECT place_id, lat, lon, coalesce(stops, 0) AS n_stops, coalesce(routes, 0) AS n_routes,
+       coalesce(departures, 0) AS weekly_departures
+FROM places
+LEFT JOIN (SELECT lat, lon, count(*) AS stops FROM near GROUP BY ALL) USING (lat, lon)
+LEFT JOIN service USING (lat, lon)
+"""

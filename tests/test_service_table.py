@@ -1,11 +1,12 @@
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buscadence.jobs.transform import write_service_table
-from buscadence.plans import service, stops
+from buscadence.plans import service, stops, trips
 from buscadence.queries import timetables, timetables_sql
 from buscadence.queries.inputs import current_service
 from buscadence.settings import City
@@ -13,7 +14,7 @@ from buscadence.sources.corridors import read_corridor_stops
 from buscadence.sources.gtfs import Timetables
 from buscadence.sources.tables import local_table
 from tests import made_up
-from tests.support import assert_matches_sql, configured, connect, final_plan
+from tests.support import assert_matches_sql, assert_same_rows, configured, connect, final_plan
 
 WITHOUT_CORRIDORS = f"""
 SELECT * REPLACE (0::DOUBLE AS corridor_share, NULL::VARCHAR AS main_corridor)
@@ -43,6 +44,12 @@ def test_a_lone_unzipped_feed_without_corridors_gives_the_same_rows(spark, odd_d
     feed = Timetables.from_text_files(spark, str(tmp_path), "a")
     assert_matches_sql(service.service_table(feed), WITHOUT_CORRIDORS, odd_dir)
 
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        split = Timetables.from_text_files(spark, str(tmp_path), "a", single_line=True)
+        assert_same_rows(split.stop_times.collect(), feed.stop_times.collect())
+        for visits in (feed.stop_times, split.stop_times):
+            assert visits.select(F.spark_partition_id()).distinct().count() > 1
+
 
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="gtfs_stops"):
@@ -64,13 +71,18 @@ def test_speed_limits_are_inclusive(spark):
     assert [row.speed_kmh for row in bands.where(service.is_plausible()).collect()] == [1.0, 80.0]
 
 
-def test_with_shuffle_joins_the_plan_has_only_equi_joins_and_no_python(spark, data_dir):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def test_with_shuffle_joins_and_runtime_filters_the_visits_are_joined_by_stop_once(spark, data_dir):
+    as_at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    }
+    with configured(spark, as_at_scale), mock.patch.object(trips, "materialize", wraps=trips.materialize) as stored:
         table = current_service(spark, data_dir)
         assert_matches_sql(table, timetables_sql.SERVICE_TABLE, data_dir)
-        plan = final_plan(table)
+        plan = "\n".join(map(final_plan, [*(call.args[0] for call in stored.call_args_list), table]))
     assert not [word for word in ("Cartesian", "NestedLoop", "Python", "departure_time", "stop_desc") if word in plan]
-    # Corridor coverage and route counts share one scan and one shuffle of the visits.
+    # One scan is aggregated by trip. The other serves both corridor coverage and route counts.
+    assert plan.count("ReadSchema: struct<feed_id:string,trip_id:string,arrival_time:string") == 1
     assert plan.count("ReadSchema: struct<feed_id:string,trip_id:string,stop_id:string>") == 1
 
 
