@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from buscadence.jobs import whole_run
 from buscadence.jobs.evaluate import evaluate
@@ -22,6 +22,7 @@ from buscadence.settings import Settings
 from buscadence.sources.archives import stream_archives
 from buscadence.sources.bands import stream_proposals
 from buscadence.sources.corridors import read_corridor_stops
+from buscadence.sources.files import BYTES_PER_BATCH
 from buscadence.sources.snapshots import stream_polls
 from buscadence.streaming import fleet
 from buscadence.streaming.proposals import score_arrivals
@@ -36,7 +37,11 @@ _OPTIONS = {
     "polls": {"help": "folder of fleet snapshots per feed, or a .parquet table of polls"},
     "table": {"help": "band table to read instead of the workspace's service table"},
     "input": {"help": "the bands of planned routes"},
-    "output": {"help": "new folder for the CSV with predictions"},
+    "output": {"help": "folder for the runs of predictions; by default the input's name plus _predicted"},
+    "single-line": {"action": "store_true", "help": "no field of the CSV holds a line break, so it can be split"},
+    "batch-mb": {"type": int, "help": "how many megabytes of polls a batch takes at most"},
+    "compact": {"action": "store_true", "help": "afterwards, merge the deliveries of each day of the history"},
+    "early-stopping": {"action": "store_true", "help": "stop boosting once held-back routes stop improving"},
     "radius-m": {"type": float, "help": "how near a corridor stop must be to count as the same stop"},
     "center": {"type": float, "nargs": 2, "metavar": ("LAT", "LON"), "help": "the city center"},
     "algorithm": {"choices": list(ALGORITHMS), "help": "the regressor to tune; boosting by default"},
@@ -46,7 +51,7 @@ _OPTIONS = {
     "no-charts": {"action": "store_true", "help": "do not write chart data"},
     "saved-model": {"action": "store_true", "help": "evaluate the saved model instead of tuning a new one"},
 }
-_CITY, _TUNING = ["radius-m", "center"], ["algorithm", "grid", "seed"]
+_CITY, _TUNING = ["radius-m", "center"], ["algorithm", "grid", "seed", "early-stopping"]
 
 # Stage: (what it does, required options, other options).
 _STAGES = {
@@ -55,12 +60,12 @@ _STAGES = {
     "train": ("tune and save the headway model", [], ["table", *_TUNING]),
     "evaluate": ("write metrics, importance and residuals", [], ["table", *_TUNING, "no-charts", "saved-model"]),
     "all": ("extract, transform, train and evaluate", [], ["timetables", "archives", "corridors", *_CITY, *_TUNING]),
-    "predict": ("score a CSV of planned routes with the saved model", ["input", "output"], []),
+    "predict": ("score a CSV of planned routes with the saved model", ["input"], ["output", "single-line"]),
     "report": ("write the data of the service report", [], ["table", *_TUNING]),
     "publish": ("release the band table as gzip CSV with its dictionary", [], ["table"]),
     "refresh": ("rebuild the feeds that newly landed editions change", ["archives"], ["corridors", *_CITY]),
-    "collect": ("append newly landed fleet snapshots to the history", ["polls"], []),
-    "monitor": ("update the fleet's current, hourly and corridor tables", ["polls"], ["corridors", "radius-m"]),
+    "collect": ("append newly landed fleet snapshots to the history", ["polls"], ["batch-mb", "compact"]),
+    "monitor": ("update buses per minute, hour and corridor", ["polls"], ["corridors", "radius-m", "batch-mb"]),
     "score": ("score newly landed Parquet files of planned routes", ["input"], []),
 }
 
@@ -105,6 +110,8 @@ def _settings(args: argparse.Namespace) -> Settings:
         settings = settings.with_training(grids={settings.training.algorithm: args.grid})
     if args.seed is not None:
         settings = settings.with_training(seed=args.seed)
+    if args.early_stopping:
+        settings = settings.with_training(early_stopping=True)
     return settings
 
 
@@ -128,7 +135,7 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
         case "all":
             whole_run.run_all(spark, inputs, workspace, settings).show()
         case "predict":
-            predict(spark, workspace.model, args.input, args.output, settings.features)
+            predict(spark, workspace.model, args.input, args.output, settings.features, args.single_line)
         case "report":
             write_report(spark, table, workspace.report, settings).show(truncate=False)
         case "publish":
@@ -139,15 +146,21 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
             corridor_stops = read_corridor_stops(spark, args.corridors) if args.corridors else None
             follow_editions(stream_archives(spark, args.archives), corridor_stops, workspace.current, settings.city)
         case "collect":
-            fleet.collect_history(stream_polls(spark, args.polls), f"{workspace.fleet}/polls")
+            fleet.collect_history(_arriving_polls(spark, args), f"{workspace.fleet}/polls")
+            if args.compact:
+                fleet.history_table(f"{workspace.fleet}/polls").compact(spark)
         case "monitor":
             _monitor(spark, args, settings, workspace.fleet)
         case "score":
             score_arrivals(stream_proposals(spark, args.input), workspace.model, workspace.proposals, settings.features)
 
 
+def _arriving_polls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return stream_polls(spark, args.polls, args.batch_mb * 2**20 if args.batch_mb else BYTES_PER_BATCH)
+
+
 def _monitor(spark: SparkSession, args: argparse.Namespace, settings: Settings, folder: str) -> None:
-    polls = stream_polls(spark, args.polls)
+    polls = _arriving_polls(spark, args)
     fleet.upsert_snapshots(polls, f"{folder}/minutes")
     fleet.track_hourly_fleet(polls, f"{folder}/hours")
     if args.corridors:

@@ -1,10 +1,8 @@
 """The real intervals between buses, reconstructed from polled vehicle positions.
 
-1. Each position is snapped to the path of its route and direction, giving a distance along it.
-2. Two successive positions of one vehicle form a leg. Where a leg crosses one of the marks laid at
-   regular distances along the path, the time of passage is interpolated.
-3. An interval is the time between passages of two different vehicles at one mark, provided that
-   the feed was polled without a break in between; otherwise a bus could have passed unseen.
+Positions become moves, moves are placed on every shape of their line, and their passages of the marks
+along a shape are timed. An interval is the time between passages of two different buses at one mark,
+provided that the feed was polled without a break in between; otherwise a bus could have passed unseen.
 
 An interval longer than a polling session cannot be observed, so short sessions understate the
 headways of infrequent routes.
@@ -12,41 +10,17 @@ headways of infrequent routes.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buscadence.functions import labels
-from buscadence.functions.geo import EARTH_RADIUS_KM, haversine_km
-from buscadence.functions.parsing import number
-from buscadence.operators.joins import fact_join, skew_join
-from buscadence.operators.ranking import top_k_per_group, with_previous
-from buscadence.operators.spatial import nearest_within_radius
-from buscadence.plans.fleet import LINE, SNAPSHOT, TIME_SLOT, fleet_size, vehicle_positions
-from buscadence.plans.service import PLAUSIBLE_SPEED_KMH, frequency_bands
+from buscadence.plans import moves
+from buscadence.plans.fleet import TIME_SLOT
+from buscadence.plans.moves import DEFAULT_TRACKING, MOVE, Tracking
+from buscadence.plans.passages import mark_passages, place_moves
+from buscadence.plans.schedule import weekly_schedule
 from buscadence.runtime import materialize
-from buscadence.sources.gtfs import SHAPE, TRIP, Timetables
-from buscadence.sources.tables import require_columns
-
-_METRES_PER_DEGREE = EARTH_RADIUS_KM * 1000 * math.pi / 180
-# Paths are cut into straight pieces no longer than this, which keeps the search radius small.
-_PIECE_M = 400.0
-# Two successive path points further apart than this include a misplaced one.
-_LONGEST_SEGMENT_M = 20_000.0
-
-
-@dataclass(frozen=True)
-class Tracking:
-    """How far off its path a bus may be, how far apart marks lie, and what pause ends a polling session."""
-
-    max_offset_m: float = 200.0
-    mark_spacing_m: float = 1000.0
-    max_pause_s: float = 1200.0
-
-
-DEFAULT_TRACKING = Tracking()
+from buscadence.sources.gtfs import LINE, Timetables
 
 
 def observed_headways(polls: DataFrame, timetables: Timetables, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
@@ -56,132 +30,57 @@ def observed_headways(polls: DataFrame, timetables: Timetables, tracking: Tracki
     buses, about 1 for random ones. ``mean_wait_s`` is what a rider who arrives at random waits.
     ``headway_ratio`` is observed over scheduled, and null where nothing is scheduled.
     """
-    sessions = materialize(polling_sessions(polls, tracking))
-    positions = skew_join(vehicle_positions(polls), sessions.select("poll_id", "session"), ["poll_id"])
-    positions = materialize(positions.dropna(subset=["vehicle", "route_id", "direction"]))
-    paths = materialize(path_pieces(timetables, positions.select(*LINE).distinct()))
-    gaps = intervals(passages(snap_to_paths(positions, paths, tracking), tracking))
-
     keys = [*LINE, *TIME_SLOT]
     interval = F.col("interval_s")
-    observed = gaps.groupBy(*keys).agg(
-        F.count("*").alias("n_intervals"),
-        F.avg(interval).alias("observed_headway_s"),
-        F.try_divide(F.stddev_pop(interval), F.avg(interval)).alias("irregularity"),
-        F.try_divide(F.avg(interval * interval), 2 * F.avg(interval)).alias("mean_wait_s"),
+    observed = (
+        intervals(passages(polls, timetables, tracking))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_intervals"),
+            F.avg(interval).alias("observed_headway_s"),
+            F.try_divide(F.stddev_pop(interval), F.avg(interval)).alias("irregularity"),
+            F.try_divide(F.avg(interval * interval), 2 * F.avg(interval)).alias("mean_wait_s"),
+        )
     )
     return observed.join(scheduled_headways(timetables), keys, "left").withColumn(
-        "headway_ratio", F.col("observed_headway_s") / F.col("scheduled_headway_s")
-    )
-
-
-def polling_sessions(polls: DataFrame, tracking: Tracking) -> DataFrame:
-    """The current readable polls, each with ``session``: the first minute of its unbroken run.
-
-    Sessions end at midnight, so no window here or further on spans more than a day's 1440 minutes.
-    """
-    in_order = Window.partitionBy("feed_id", F.col("snapshot_at").cast("date")).orderBy("snapshot_at")
-    pause = F.col("snapshot_at") - F.lag("snapshot_at").over(in_order)
-    continues = F.coalesce(pause.cast("bigint") <= tracking.max_pause_s, F.lit(False))
-    return (
-        fleet_size(polls)
-        .where("readable")
-        .withColumn("opening", F.when(~continues, F.col("snapshot_at")))
-        .select("poll_id", *SNAPSHOT, F.max("opening").over(in_order).alias("session"))
-    )
-
-
-def path_pieces(timetables: Timetables, lines: DataFrame) -> DataFrame:
-    """Short straight pieces of the path that most trips of each of the ``lines`` follow.
-
-    A piece has its middle at ``lat``, ``lon`` and ``along_m``, and spans ``d_lat``, ``d_lon`` and
-    ``d_along_m``.
-    """
-    uses = _trips_by_line(timetables).dropna(subset=["shape_id"]).groupBy(*LINE, "shape_id").count()
-    usual = top_k_per_group(uses.join(lines, list(LINE), "left_semi"), LINE, [F.desc("count"), "shape_id"], 1)
-    shapes = require_columns(timetables.shapes, ["shape_pt_lat", "shape_pt_lon"], "timetable table shapes")
-    points = skew_join(shapes, usual.select(*LINE, "shape_id"), SHAPE).select(
-        *LINE,
-        number(F.col("shape_dist_traveled")).alias("along_m"),
-        number(F.col("shape_pt_lat")).alias("lat"),
-        number(F.col("shape_pt_lon")).alias("lon"),
-    )
-    axes = ("along_m", "lat", "lon")
-    start = F.col("previous")
-    length_m = haversine_km(start["lat"], start["lon"], F.col("lat"), F.col("lon")) * 1000
-    step = {axis: (F.col(axis) - start[axis]) / F.col("n_pieces") for axis in axes}
-    return (
-        with_previous(points.dropna().distinct(), LINE, axes)
-        .where((length_m > 0) & (length_m <= _LONGEST_SEGMENT_M) & (F.col("along_m") > start["along_m"]))
-        .withColumn("n_pieces", F.ceil(length_m / _PIECE_M))
-        .withColumn("piece", F.explode(F.sequence(F.lit(1), "n_pieces")))
-        .select(
-            *LINE,
-            *((start[axis] + (F.col("piece") - 0.5) * step[axis]).alias(axis) for axis in axes),
-            *(step[axis].alias(f"d_{axis}") for axis in axes),
-        )
+        "headway_ratio", F.try_divide("observed_headway_s", "scheduled_headway_s")
     )
 
 
-def snap_to_paths(positions: DataFrame, pieces: DataFrame, tracking: Tracking) -> DataFrame:
-    """``along_m`` of each vehicle in each minute. Vehicles off their path are left out."""
-    matched = nearest_within_radius(positions, pieces, math.hypot(_PIECE_M / 2, tracking.max_offset_m), keys=LINE)
-    piece = F.col("nearest")
-    # Over a few hundred metres the surface is flat, with a degree of longitude shortened by this factor.
-    squeeze = F.cos(F.radians("lat"))
-    north, east = F.col("lat") - piece["lat"], (F.col("lon") - piece["lon"]) * squeeze
-    d_north, d_east = piece["d_lat"], piece["d_lon"] * squeeze
-    share = F.try_divide(north * d_north + east * d_east, d_north * d_north + d_east * d_east)
-    offset_m = F.hypot(north - share * d_north, east - share * d_east) * _METRES_PER_DEGREE
-    along_m = F.when(offset_m <= tracking.max_offset_m, piece["along_m"] + share * piece["d_along_m"])
-    return (
-        matched.groupBy(*LINE, "session", "vehicle", "snapshot_at")
-        .agg(F.min(along_m).alias("along_m"))
-        .dropna(subset=["along_m"])
-    )
+def passages(polls: DataFrame, timetables: Timetables, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
+    """When each bus passed each mark of each shape of its line."""
+    return mark_passages(place_moves(materialize(moves.vehicle_moves(polls, tracking)), timetables, tracking), tracking)
 
 
-def passages(snapped: DataFrame, tracking: Tracking) -> DataFrame:
-    """When, in seconds of the day, each vehicle passed each mark. Backward and too fast legs are ignored."""
-    track = Window.partitionBy(*LINE, "session", "vehicle").orderBy("at_s")
-    legs = snapped.withColumn("at_s", F.hour("snapshot_at") * 3600 + F.minute("snapshot_at") * 60).withColumns(
-        {"from_m": F.lag("along_m").over(track), "from_s": F.lag("at_s").over(track)}
-    )
-    speed_ms = F.try_divide(F.col("along_m") - F.col("from_m"), F.col("at_s") - F.col("from_s"))
-    first_mark = F.floor(F.col("from_m") / tracking.mark_spacing_m) + 1
-    last_mark = F.floor(F.col("along_m") / tracking.mark_spacing_m)
-    passed_s = F.col("from_s") + (F.col("mark") * tracking.mark_spacing_m - F.col("from_m")) / speed_ms
-    return (
-        legs.where((first_mark <= last_mark) & (speed_ms * 3.6 <= PLAUSIBLE_SPEED_KMH[1]))
-        .withColumn("mark", F.explode(F.sequence(first_mark, last_mark)))
-        .select(*LINE, "session", "mark", "vehicle", passed_s.alias("passed_s"))
-    )
+def tracking_outcomes(polls: DataFrame, timetables: Timetables, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
+    """Per feed, how many sightings of a bus in a poll end a move along a shape, and why the others do not."""
+    sighted = materialize(moves.sightings(polls, tracking))
+    steps = materialize(moves.steps(sighted, tracking))
+    placed = place_moves(moves.plausible(steps), timetables, tracking).select(*MOVE, F.lit("placed").alias("success"))
+    outcome = F.coalesce("problem", "success", F.when(F.col("speed_kmh") == 0, "standing").otherwise("on no shape"))
+    judged = steps.join(placed.distinct(), list(MOVE), "left").select("feed_id", outcome.alias("outcome"))
+    contradictory = sighted.where(F.col("seen").isNull()).select("feed_id", F.lit("contradictory"))
+    return judged.union(contradictory).groupBy("feed_id", "outcome").agg(F.count("*").alias("n_sightings"))
 
 
 def intervals(passed: DataFrame) -> DataFrame:
     """The time since the bus before, for each passage, in the slot of the later one."""
-    at_mark = Window.partitionBy(*LINE, "session", "mark").orderBy("passed_s", "vehicle")
-    interval_s = F.when(
-        F.col("vehicle") != F.lag("vehicle").over(at_mark), F.col("passed_s") - F.lag("passed_s").over(at_mark)
-    )
+    at_mark = Window.partitionBy(*LINE, "shape_id", "mark_km", "session_start").orderBy("passed_at", "vehicle_id")
+    since_last_s = moves.seconds_between(F.lag("passed_at").over(at_mark), F.col("passed_at"))
     return passed.select(
         *LINE,
-        labels.day_class(F.col("session")).alias("day_class"),
-        labels.clock_hour(F.col("passed_s")).alias("clock_hour"),
-        interval_s.alias("interval_s"),
+        labels.day_class(F.col("passed_at")).alias("day_class"),
+        F.hour("passed_at").alias("clock_hour"),
+        F.when(F.col("vehicle_id") != F.lag("vehicle_id").over(at_mark), since_last_s).alias("interval_s"),
     ).dropna(subset=["interval_s"])
 
 
 def scheduled_headways(timetables: Timetables) -> DataFrame:
-    """The mean positive headway of the bands that start in each slot."""
-    bands = frequency_bands(timetables.frequencies).where(F.col("headway_s") > 0)
+    """The scheduled seconds per departure in each slot, over all bands that run in it."""
+    day_class = F.when(F.col("weekday") == 6, "S").when(F.col("weekday") == 7, "D").otherwise("U")
+    seconds = F.sum(F.col("departures") * F.col("headway_s"))
     return (
-        fact_join(bands, _trips_by_line(timetables).select(*LINE, "trip_id", "service_id").distinct(), TRIP)
-        .withColumn("day_class", F.explode(labels.day_classes_served(F.col("service_id"))))
-        .groupBy(*LINE, "day_class", F.col("start_hour").alias("clock_hour"))
-        .agg(F.avg("headway_s").alias("scheduled_headway_s"))
+        weekly_schedule(timetables)
+        .groupBy(*LINE, day_class.alias("day_class"), "clock_hour")
+        .agg((seconds / F.sum("departures")).alias("scheduled_headway_s"))
     )
-
-
-def _trips_by_line(timetables: Timetables) -> DataFrame:
-    return timetables.trips.withColumn("direction", labels.direction_label(F.col("direction_id")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buscadence.jobs.extract import stage_snapshots
-from buscadence.plans import fleet
+from buscadence.plans import fleet, moves
 from buscadence.plans import observed_headways as tracking
 from buscadence.plans.service import service_table
 from buscadence.runtime import materialize, scratch_folder, spread
@@ -42,6 +42,26 @@ def observed_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.observed_headways(_polls(spark, data_dir), Timetables.from_parquet(spark, data_dir))
 
 
+def vehicle_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plausible moves of each closely followed bus from one poll to the next."""
+    return moves.vehicle_moves(_tracks(spark, data_dir))
+
+
+def mark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each closely followed bus passed each kilometre mark of each shape of its route."""
+    return tracking.passages(_tracks(spark, data_dir), Timetables.from_parquet(spark, data_dir))
+
+
+def tracked_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`observed_headways` from the collector that follows buses closely."""
+    return tracking.observed_headways(_tracks(spark, data_dir), Timetables.from_parquet(spark, data_dir))
+
+
+def tracking_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how many sightings of closely followed buses could be used, and why the others were discarded."""
+    return tracking.tracking_outcomes(_tracks(spark, data_dir), Timetables.from_parquet(spark, data_dir))
+
+
 def fleet_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the polls as a stream and return the history, one row per poll."""
     history = streams.collect_history(_arriving(spark, data_dir), scratch_folder(spark, "fleet-history"))
@@ -73,5 +93,9 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_polls(spark, _source(data_dir)))
 
 
+def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_polls(spark, table_path(data_dir, "fleet_tracks")))
+
+
 def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_polls(spark, _source(data_dir))

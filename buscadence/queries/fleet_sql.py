@@ -1,6 +1,6 @@
 """DuckDB SQL for the fleet queries, written for plainness rather than speed."""
 
-from buscadence.queries.timetables_sql import SERVICE_TABLE, distance_km
+from buscadence.queries.timetables_sql import SERVICE_TABLE, SHAPE_POINTS, TRIPS_BY_LINE, distance_km
 
 _POLLS = r"""
 WITH documents AS (
@@ -104,3 +104,77 @@ LEFT JOIN ({SERVICE_TABLE}) b
     AND start_hour = clock_hour AND day_type <> 'outro' AND contains(service_id, day_class)
 GROUP BY s.feed_id, s.route_id, s.direction, day_class, clock_hour, mean_vehicles
 """
+
+VEHICLE_MOVES = f"""
+WITH polls AS (
+    SELECT *, snapshot_at - lag(snapshot_at) OVER (PARTITION BY feed_id ORDER BY snapshot_at) AS pause
+    FROM ({_CURRENT_POLLS.replace("fleet_snapshots", "fleet_tracks")}) WHERE readable
+),
+sessions AS (
+    SELECT *, max(CASE WHEN pause IS NULL OR pause > INTERVAL 20 MINUTE THEN snapshot_at END)
+              OVER (PARTITION BY feed_id ORDER BY snapshot_at) AS session_start
+    FROM polls
+),
+vehicles AS (
+    SELECT feed_id, snapshot_at, session_start, entry ->> 'c' AS route_id,
+           CASE (entry -> 'sl')::VARCHAR WHEN '1' THEN 'ida' WHEN '2' THEN 'volta' END AS direction,
+           unnest(json_extract(entry, '$.vs[*]')) AS vehicle
+    FROM (SELECT feed_id, snapshot_at, session_start, unnest(entries) AS entry FROM sessions)
+),
+sightings AS (
+    SELECT DISTINCT * EXCLUDE (vehicle), try_cast(vehicle ->> 'p' AS BIGINT) AS vehicle_id,
+           try_cast(vehicle ->> 'py' AS DOUBLE) AS lat, try_cast(vehicle ->> 'px' AS DOUBLE) AS lon
+    FROM vehicles
+    WHERE json_type(vehicle, '$.p') IN ('BIGINT', 'UBIGINT') AND route_id IS NOT NULL AND direction IS NOT NULL
+      AND json_type(vehicle, '$.py') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND abs(lat) <= 90
+      AND json_type(vehicle, '$.px') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND abs(lon) <= 180
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY feed_id, vehicle_id ORDER BY snapshot_at) AS step_no
+    FROM (SELECT * FROM sightings QUALIFY count(*) OVER (PARTITION BY feed_id, vehicle_id, snapshot_at) = 1)
+)
+SELECT feed_id, vehicle_id, a.snapshot_at AS from_at, b.snapshot_at AS to_at, a.session_start, route_id, direction,
+       a.lat AS from_lat, a.lon AS from_lon, b.lat AS to_lat, b.lon AS to_lon,
+       {distance_km("a.lat", "a.lon", "b.lat", "b.lon")} / (epoch(to_at - from_at) / 3600) AS speed_kmh
+FROM numbered a JOIN numbered b USING (feed_id, vehicle_id, route_id, direction)
+WHERE b.step_no = a.step_no + 1 AND to_at - from_at <= INTERVAL 20 MINUTE AND speed_kmh <= 80
+"""
+
+MARK_PASSAGES = f"""
+WITH points AS (
+    SELECT *, 111.195 * cos(radians(first(lat) OVER in_order)) AS km_per_lon, row_number() OVER in_order AS place
+    FROM ({SHAPE_POINTS}) WINDOW in_order AS (PARTITION BY feed_id, shape_id ORDER BY point_no, lat, lon)
+),
+pieces AS (
+    SELECT feed_id, shape_id, a.place, km_per_lon, a.lon * km_per_lon AS x0, a.lat * 111.195 AS y0,
+           b.lon * km_per_lon - x0 AS dx, b.lat * 111.195 - y0 AS dy, sqrt(dx * dx + dy * dy) AS length_km
+    FROM points a JOIN points b USING (feed_id, shape_id, km_per_lon) WHERE b.place = a.place + 1
+),
+segments AS (
+    SELECT *, sum(length_km) OVER (PARTITION BY feed_id, shape_id ORDER BY place) - length_km AS start_km FROM pieces
+),
+snaps AS (
+    SELECT feed_id, vehicle_id, from_at, to_at, shape_id, session_start, route_id, direction, is_start,
+           if(is_start, from_lon, to_lon) * km_per_lon - x0 AS x, if(is_start, from_lat, to_lat) * 111.195 - y0 AS y,
+           least(greatest((x * dx + y * dy) / (dx * dx + dy * dy), 0), 1) AS part,
+           sqrt(pow(x - part * dx, 2) + pow(y - part * dy, 2)) AS offset_km, start_km + part * length_km AS along_km
+    FROM ({VEHICLE_MOVES})
+    JOIN (SELECT DISTINCT feed_id, route_id, direction, shape_id FROM ({TRIPS_BY_LINE}))
+        USING (feed_id, route_id, direction)
+    JOIN segments USING (feed_id, shape_id), (VALUES (true), (false)) AS ends(is_start)
+    WHERE (to_lon - from_lon) * km_per_lon * dx + (to_lat - from_lat) * 111.195 * dy > 0
+),
+placed AS (
+    SELECT feed_id, vehicle_id, from_at, shape_id, session_start, route_id, direction,
+           epoch(to_at - from_at) AS elapsed_s,
+           first(along_km ORDER BY offset_km, along_km) FILTER (is_start) AS from_km,
+           first(along_km ORDER BY offset_km, along_km) FILTER (NOT is_start) AS to_km
+    FROM snaps WHERE offset_km <= 0.1 GROUP BY ALL
+)
+SELECT feed_id, vehicle_id, from_at, shape_id, mark::INT AS mark_km, session_start, route_id, direction,
+       from_at + to_seconds(floor((mark - from_km) / (to_km - from_km) * elapsed_s + 0.5)) AS passed_at
+FROM (
+    SELECT *, unnest(range(floor(from_km)::BIGINT + 1, floor(to_km)::BIGINT + 1)) AS mark
+    FROM placed WHERE to_km > from_km AND (to_km - from_km) / (elapsed_s / 3600) <= 80
+)
+"""

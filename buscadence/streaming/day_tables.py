@@ -1,8 +1,12 @@
-"""Plain Parquet tables partitioned by day, and the two idempotent ways in which streams change them."""
+"""Parquet tables partitioned by day, and the idempotent ways in which streams change them.
+
+Appending gives each day it touches a numbered delivery. Compacting gives a day one delivery that holds
+all its rows, and readers then skip the earlier ones. Neither removes a file, so a stop loses nothing.
+"""
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,23 +16,25 @@ from pyspark.sql import functions as F
 from buscadence.sources import files
 from buscadence.sources.tables import empty_table
 
-_UNDATED = "undated"
+_DELIVERY = re.compile(r"delivery=(\d+)-(part|whole)\Z")
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """The table at ``path``, partitioned by the day of its column ``time_column``."""
+    """The table at ``path``, partitioned by the day of its column ``time_column``.
+
+    Rows without that time are partitioned apart, by the day of ``arrival_column``.
+    """
 
     path: str
     schema: str
     time_column: str
+    arrival_column: str | None = None
 
     def read(self, spark: SparkSession, days: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or some days of it without listing the files of the others."""
-        folders = files.matching(spark, self.path, "day=*")
-        if days is not None:
-            wanted = set(days)
-            folders = [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+        stored = self._stored_days(spark, days)
+        folders = [folder for day in stored for folder in self._deliveries(spark, day) or [f"{self.path}/day={day}"]]
         if not folders:
             return empty_table(spark, self.schema)
         return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
@@ -43,13 +49,32 @@ class DayTable:
         comes. If an earlier attempt stored part of the rows, this one adds the rest.
         """
         stored = self.read(rows.sparkSession, days).select(*key)
-        fresh = rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
-        self._write(fresh.withColumn("delivery", F.lit(uuid.uuid4().hex)), "delivery")
+        self._deliver(rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti"), days, "part")
+
+    def compact(self, spark: SparkSession, days: Sequence[str] | None = None, min_deliveries: int = 2) -> None:
+        """Merge the deliveries of each day that has ``min_deliveries`` or more, while nothing else writes."""
+        crowded = [day for day in self._stored_days(spark, days) if len(self._deliveries(spark, day)) >= min_deliveries]
+        if crowded:
+            self._deliver(self.read(spark, crowded), crowded, "whole")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of the days that they fall on."""
         self._write(rows)
 
+    def _stored_days(self, spark: SparkSession, wanted: Sequence[str] | None) -> list[str]:
+        days = {folder.rpartition("=")[2] for folder in files.matching(spark, self.path, "day=*")}
+        return sorted(days if wanted is None else days.intersection(wanted))
+
+    def _deliveries(self, spark: SparkSession, day: str) -> list[str]:
+        """The folders of a day in order of delivery, from its latest compaction on."""
+        folders = sorted(files.matching(spark, self.path, f"day={day}/delivery=*"), key=_delivery_number)
+        return folders[max((no for no, folder in enumerate(folders) if folder.endswith("-whole")), default=0) :]
+
+    def _deliver(self, rows: DataFrame, days: Sequence[str], kind: str) -> None:
+        earlier = (folder for day in days for folder in self._deliveries(rows.sparkSession, day))
+        number = max(map(_delivery_number, earlier), default=0) + 1
+        self._write(rows.withColumn("delivery", F.lit(f"{number}-{kind}")), "delivery")
+
     def _write(self, rows: DataFrame, *subfolders: str) -> None:
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks. Dynamic mode
         # stages each attempt apart, so the leftovers of a failed one never reach the table.
@@ -59,4 +84,11 @@ class DayTable:
         )
 
     def _day(self) -> Column:
-        return F.coalesce(F.col(self.time_column).cast("date").cast("string"), F.lit(_UNDATED))
+        columns = self.time_column, self.arrival_column or self.time_column
+        day, arrival = (F.col(name).cast("date").cast("string") for name in columns)
+        return F.coalesce(day, F.concat_ws("-", F.lit("undated"), arrival))
+
+
+def _delivery_number(folder: str) -> int:
+    numbered = _DELIVERY.search(folder)
+    return int(numbered[1]) if numbered else 0

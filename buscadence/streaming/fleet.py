@@ -26,6 +26,7 @@ from buscadence.streaming.runner import drain_batches
 
 Step = Callable[[DataFrame], DataFrame]
 
+_DELIVERIES_PER_COMPACTION = 32
 _HISTORY_SCHEMA = f"{POLL_SCHEMA}, snapshot_at timestamp_ntz, readable boolean, vehicles bigint"
 _TOTALS_SCHEMA = "feed_id string, snapshot_at timestamp_ntz, poll_id bigint, landed_at timestamp_ntz, vehicles bigint"
 _HOURLY_SCHEMA = """
@@ -38,9 +39,14 @@ _POLL_SIGHTINGS_SCHEMA = """
 _SIGHTINGS_SCHEMA = "corridor_id bigint, hour_start timestamp_ntz, corridor_name string, n_sightings bigint"
 
 
+def history_table(folder: str) -> DayTable:
+    """The table that :func:`collect_history` keeps under ``folder``, for reading and compacting."""
+    return DayTable(f"{folder}/history", _HISTORY_SCHEMA, "snapshot_at", "landed_at")
+
+
 def collect_history(polls: DataFrame, folder: str) -> DataFrame:
     """Append every poll once to the history, with its raw body, its minute and its vehicle total."""
-    history = DayTable(f"{folder}/history", _HISTORY_SCHEMA, "snapshot_at")
+    history = history_table(folder)
     drain_batches(polls, lambda batch: _record(parse_polls(spread(batch)), history, ["poll_id"]), folder)
     return history.read(polls.sparkSession)
 
@@ -107,6 +113,7 @@ def _maintain(
 
     def apply_batch(batch: DataFrame) -> None:
         if days := _record(digest(spread(batch)), ledger, ledger_key):
+            ledger.compact(batch.sparkSession, days, _DELIVERIES_PER_COMPACTION)
             result.replace_days(summarize(ledger.read(batch.sparkSession, days)))
 
     drain_batches(polls, apply_batch, folder)

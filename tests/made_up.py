@@ -7,6 +7,7 @@ import math
 import random
 import zipfile
 from datetime import datetime, timedelta
+from itertools import zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -142,15 +143,27 @@ def write_feeds(folder, feeds):
         write_table(f"{folder}/gtfs_{member}.parquet", rows, ", ".join(f"{c} string" for c in ("feed_id", *header)))
 
 
+def with_column(rows, name, values):
+    """A member with one more column, which is null beyond the ``values``."""
+    return [(*row, value) for row, value in zip_longest(rows, [name, *values])]
+
+
 def write_all_tables(folder):
-    clashing = {**FEED, "shapes": FEED["shapes"][:2] + FEED["shapes"][3:], "stops": FEED["stops"][:3]}
-    write_feeds(folder, {"a": FEED, "b": clashing, "only_routes": {"routes": FEED["routes"]}})
+    ends = ["09:30:00", "9:30:0", "08:10:00", "19:00:00", "20:00:00", "20:00:00", "08:00:00", "26:00:00", "49:15:00"]
+    feed = {
+        **FEED,
+        "shapes": with_column(FEED["shapes"], "shape_pt_sequence", ["2", " 10", "11", "12", "x", "1", "1"]),
+        "frequencies": with_column(FEED["frequencies"], "end_time", [*ends, "13:00:00", "12:00:00", "11:00:00"]),
+    }
+    clashing = {**feed, "shapes": feed["shapes"][:2] + feed["shapes"][3:], "stops": FEED["stops"][:3]}
+    write_feeds(folder, {"a": feed, "b": clashing, "only_routes": {"routes": FEED["routes"]}})
     write_table(f"{folder}/corridors.parquet", CORRIDORS, "cc bigint, nc string")
     write_table(
         f"{folder}/corridor_stops.parquet", CORRIDOR_STOPS, "cp bigint, cc bigint, np string, py double, px double"
     )
     write_table(f"{folder}/feed_archives.parquet", archives(), ARCHIVE_SCHEMA)
     write_table(f"{folder}/fleet_snapshots.parquet", polls(), POLL_SCHEMA)
+    write_table(f"{folder}/fleet_tracks.parquet", tracks(), POLL_SCHEMA)
     write_table(f"{folder}/band_history.parquet", bands(), BAND_SCHEMA)
     write_table(f"{folder}/band_proposals.parquet", proposals(), PROPOSAL_SCHEMA)
 
@@ -218,11 +231,12 @@ def polls():
         {"py": 0, "px": 0},
         7,
         None,
+        json.dumps(at_hub),
     ]
     busy = {
         "l": [
             {"c": "r1", "sl": 1, "qv": 3, "vs": vehicles},
-            {"c": "r1", "sl": 1, "qv": 1, "vs": "none"},
+            {"c": "r1", "sl": 1, "qv": 1, "vs": json.dumps([at_hub])},
             {"c": "r2", "sl": 2, "qv": None, "vs": [at_hub]},
             {"c": 7, "sl": "1", "qv": 2},
             {"sl": 1.0},
@@ -237,6 +251,7 @@ def polls():
         '{"l": [{"qv"',
     ]
     unreadable += ["{} and more", "{},{}", "[{}]", "null", "", "{'l': []}", "<html>503</html>"]
+    unreadable += ['{},{"marker":"end"}]} junk']
     contents = [
         ("a", "20260302T0705", json.dumps(busy)),
         ("a", "20260302T0710", json.dumps(busy, indent=2)),
@@ -257,6 +272,23 @@ def polls():
     return [*rows, tied, rows[0], rows[1], rows[1], rows[-3]]
 
 
+def tracks():
+    """Buses that drive from the hub along shape s1 across midnight, each but the first with a flaw."""
+
+    def bus(number, minute):
+        return {"p": number, "py": -23.55 - 0.05 * minute / 70, "px": -46.633 - 0.067 * minute / 70}
+
+    rows = []
+    for minute in (1, 6, 11, 16, 36, 57, 62, 68):
+        vehicles = [bus(1, minute), bus(1, minute), bus(2, 70 - minute), bus(3, 5), bus(4, 30 * minute), bus(5, minute)]
+        vehicles += [bus(5, 11), bus("6", minute), bus(7.0, minute), {**bus(8, minute), "py": -123.5}]
+        entries = [{"c": "r1", "sl": 1, "vs": vehicles}, {"c": "r1", "sl": 1 + (minute > 11), "vs": [bus(9, minute)]}]
+        entries += [{"c": "unknown", "sl": 2, "vs": [bus(10, minute)]}, {"sl": 1, "vs": [bus(1, 0)]}]
+        moment = MONDAY + timedelta(days=1, minutes=minute - 10)
+        rows.append((200 + minute, "a", f"posicao_{moment:%Y%m%dT%H%M}.json", moment, json.dumps({"l": entries})))
+    return [*polls(), *rows, rows[1]]
+
+
 def bands(n_routes=64, seed=7):
     """A band table whose headways follow hour, day type and area."""
     draw = random.Random(seed)

@@ -8,7 +8,15 @@ from tests.support import assert_matches_sql
 
 MODULES = ("timetables", "bands", "fleet", "preparation", "models")
 # Queries that build on most of the others.
-COMPOSITES = ("service_table", "scheduled_vs_actual", "fleet_corridor_stream", "feature_vectors", "group_k_fold")
+COMPOSITES = (
+    "service_table",
+    "walkable_service",
+    "scheduled_vs_actual",
+    "fleet_corridor_stream",
+    "mark_passages",
+    "feature_vectors",
+    "group_k_fold",
+)
 
 
 def queries_with_sql():
