@@ -8,10 +8,9 @@ compared in full, tile by tile, so no link between lines that share a band is lo
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
-from itertools import product
+from functools import lru_cache, partial
+from itertools import chain, compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buscadence.llm.arrays import chunks
-from buscadence.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from buscadence.llm.documents import text_or_empty, unused_name, with_key, with_lists
+from buscadence.llm.components import LINK_SCHEMA, connected_components
+from buscadence.llm.documents import text_or_empty, unused_name, utf8, with_key, with_lists
 from buscadence.llm.minhash import LineSimilarity
 from buscadence.llm.parcels import PARCEL_SCHEMA, KeyMatcher, slices_for
+from buscadence.llm.places import PLACE, matching_spans, places_of
 from buscadence.llm.tiles import tile_pairs
-from buscadence.operators.joins import broadcast_if_few, fact_join, skew_join
+from buscadence.operators.joins import fact_join, skew_join
 from buscadence.runtime import materialize, materialize_counted
 
 TILE_BYTES = 1 << 17
 
 _CHUNK_BYTES = 4 << 20
-_LINE_OVERHEAD_BYTES = 256
+_TYPICAL_LINE_BYTES, _LINE_OVERHEAD_BYTES = 200, 256
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _MINORITY, _MAJORITY = 0, 1
 
@@ -46,46 +46,53 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
     take their turn by a hash of id and text, and rows equal in both get the same result. No rows give no rows.
     """
     docs, key = with_key(docs)
-    lines = docs.select(F.col(key).alias("key"), "doc_id", F.posexplode(F.split(text_or_empty(), "\n")))
-    trimmed = F.btrim("col", F.lit(_WHITE_SPACE)).cast("binary")
-    lines = lines.select("key", "doc_id", F.col("pos").alias("line_no"), trimmed.alias("line")).where("length(line) > 0")
-
-    suspects = materialize(_sharing_a_band(lines, similarity))
+    texts = docs.select(F.col(key).alias("key"), "doc_id", utf8().alias("text"))
+    suspects = materialize(_sharing_a_band(texts, similarity))
     nodes, n_nodes = materialize_counted(
         suspects.select("line").distinct().withColumn("node", F.monotonically_increasing_id())
     )
-    buckets = materialize(_shared_buckets(nodes, n_nodes, similarity))
-    roots = connected_components(_leader_links(buckets, nodes, similarity))
+    shared = materialize(_shared_buckets(nodes, n_nodes, similarity))
+    buckets, pairs = shared.where("parent IS NULL").drop("parent"), shared.where("parent IS NOT NULL").drop("bucket")
+    roots = connected_components(_verified(pairs.union(_with_leader(buckets)).distinct(), nodes, similarity))
     roots = connected_components(_remaining_links(buckets, nodes, roots, similarity).union(roots))
 
     marked = with_lists(docs, key, _removals(suspects, nodes, roots), "removed_lines")
     return _without_removed_lines(marked.drop(key))
 
 
-def _sharing_a_band(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``lines`` that share a band key with a copy or another line, and a few more: short hashes stand in."""
-    hashed = lines.withColumn("node", F.xxhash64("line"))
-    matcher = KeyMatcher(np.dtype("i8"), 4, slices_for(lines.sparkSession, lines.count() * similarity.bands))
+def _sharing_a_band(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``line`` that shares a band key with a copy or another line, and a few more, at ``key`` and ``line_no``."""
+    n_lines = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / _TYPICAL_LINE_BYTES
+    matcher = KeyMatcher(PLACE, 4, slices_for(texts.sparkSession, n_lines * similarity.bands))
+    parcels = texts.sortWithinPartitions("key").mapInArrow(partial(_band_parcels, matcher, similarity), PARCEL_SCHEMA)
+    marked = with_lists(texts, "key", matching_spans(matcher, parcels, 0, 1, "spans"), "spans").where("size(spans) > 0")
+
+    numbers = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
+    chosen = F.transform(numbers, lambda no: F.struct(no.alias("line_no"), F.col("lines")[no].alias("line")))
+    lines = marked.withColumn("lines", F.split(text_or_empty(), "\n")).select("key", "doc_id", F.inline(chosen))
+    return lines.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)).cast("binary"))
 
-    def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["line"], _CHUNK_BYTES):
-                nodes, texts = batch["node"][chunk].to_numpy(), batch["line"][chunk].dictionary_encode()
-                keys = similarity.band_keys(texts.dictionary.to_pylist())
-                _, firsts, copies = np.unique(texts.indices.to_numpy(), return_index=True, return_counts=True)
-                # One more entry under its first key is enough to make a line with copies match.
-                yield matcher.parcels(
-                    np.append(keys, keys[copies > 1, 0])[:, None],
-                    np.append(np.repeat(nodes[firsts], similarity.bands), nodes[firsts[copies > 1]]),
-                )
 
-    packed = hashed.select("node", "line").sortWithinPartitions("node", "line").mapInArrow(parcels, PARCEL_SCHEMA)
-    found = matcher.matches(packed, lambda nodes: pa.record_batch({"node": np.unique(nodes)}), "node long")
-    return skew_join(hashed, broadcast_if_few(*materialize_counted(found.distinct())), ["node"], "semi").drop("node")
+def _band_parcels(
+    matcher: KeyMatcher, similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """An entry for each band of each line. A further copy within a chunk needs just one to match."""
+    for batch in batches:
+        for chunk in chunks(batch["text"], _CHUNK_BYTES):
+            texts = [list(map(bytes.strip, text.split(b"\n"))) for text in batch["text"][chunk].to_pylist()]
+            places = places_of(batch["key"][chunk], [list(compress(count(), lines)) for lines in texts])
+            firsts: dict[bytes, int] = {}
+            originals = np.fromiter(map(firsts.setdefault, filter(None, chain(*texts)), count()), np.int64)
+            distinct, is_copy = np.fromiter(firsts.values(), np.int64), originals != np.arange(len(places))
+            keys = similarity.band_keys(list(firsts))
+            yield matcher.parcels(
+                np.append(keys, keys[distinct.searchsorted(originals[is_copy]), 0])[:, None],
+                np.append(places[distinct].repeat(similarity.bands), places[is_copy]),
+            )
 
 
 def _shared_buckets(nodes: DataFrame, n_nodes: int, similarity: LineSimilarity) -> DataFrame:
-    """Each ``bucket``, a whole band key, with each ``node`` in it. Nearly all buckets of one are left out."""
+    """Each ``node`` of each ``bucket``, a band key of several. Most buckets of two are one row, with a ``parent``."""
     member = np.dtype([("bucket", "i8"), ("node", "i8")])
     matcher = KeyMatcher(member, 4, slices_for(nodes.sparkSession, n_nodes * similarity.bands))
 
@@ -97,22 +104,32 @@ def _shared_buckets(nodes: DataFrame, n_nodes: int, similarity: LineSimilarity)
                 members["bucket"], members["node"] = keys, np.repeat(batch["node"][chunk].to_numpy(), similarity.bands)
                 yield matcher.parcels(keys[:, None], members)
 
-    def rows(members: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({name: np.ascontiguousarray(members[name]) for name in member.names})
+    def rows(members: np.ndarray, paired: np.ndarray) -> pa.RecordBatch:
+        twos, others = members[paired].reshape(-1, 2), members[~paired]
+        twos = twos[twos["bucket"][:, 0] == twos["bucket"][:, 1]]
+        columns = {
+            "bucket": np.append(twos["bucket"][:, 0], others["bucket"]),
+            "node": np.append(np.maximum(*twos["node"].T), others["node"]),
+            "parent": pa.concat_arrays([pa.array(np.minimum(*twos["node"].T)), pa.nulls(len(others), pa.int64())]),
+        }
+        return pa.record_batch(columns)
+
+    return matcher.matches(nodes.mapInArrow(parcels, PARCEL_SCHEMA), rows, f"bucket long, {LINK_SCHEMA}")
 
-    return matcher.matches(nodes.mapInArrow(parcels, PARCEL_SCHEMA), rows, "bucket long, node long")
 
+def _with_leader(buckets: DataFrame) -> DataFrame:
+    """The members of each bucket, paired with its smallest node."""
+    leaders = buckets.groupBy("bucket").agg(F.min("node").alias("parent"))
+    return skew_join(buckets, leaders, ["bucket"]).where("node != parent").select("node", "parent")
 
-def _leader_links(buckets: DataFrame, nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The verified links between the members of each bucket and its smallest node."""
 
+def _verified(pairs: DataFrame, nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
     @F.arrow_udf("boolean")
     def alike(lines: pa.Array, others: pa.Array) -> pa.Array:
-        shingles = (map(similarity.shingles, side.to_pylist()) for side in (lines, others))
+        # The join leaves the pairs of one leader together, so its shingles are made once.
+        shingles = (map(lru_cache(1)(similarity.shingles), side.to_pylist()) for side in (lines, others))
         return pa.array(map(similarity.alike, *shingles), pa.bool_())
 
-    leaders = buckets.groupBy("bucket").agg(F.min("node").alias("parent"))
-    pairs = skew_join(buckets, leaders, ["bucket"]).where("node != parent").select("node", "parent").distinct()
     others = nodes.select(F.col("node").alias("parent"), F.col("line").alias("other"))
     return fact_join(fact_join(pairs, nodes, ["node"]), others, ["parent"]).where(alike("line", "other"))
 
@@ -137,24 +154,20 @@ def _remaining_links(buckets: DataFrame, nodes: DataFrame, roots: DataFrame, sim
 
 
 def _compare_tiles(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def by_component(tile: pa.ListScalar) -> dict[int, list[set[str]]]:
-        components = defaultdict(list)
-        for member in tile.as_py():
-            components[member["root"]].append(similarity.shingles(member["line"]))
-        return components
-
+    """One link for each two components that have alike lines in a pair of tiles."""
     for batch in batches:
-        for left_tile, right_tile in zip(batch["left"], batch["right"], strict=True):
-            left = by_component(left_tile)
-            right = left if left_tile == right_tile else by_component(right_tile)
-            links = [
-                (here, there)
-                for (here, ours), (there, theirs) in product(enumerate(left), enumerate(right, len(left)))
-                if (ours < theirs if left is right else ours != theirs)
-                and any(similarity.alike(*pair) for pair in product(left[ours], right[theirs]))
-            ]
-            if links:
-                yield spanning_links(np.array([*left, *right]), *np.array(links).T)
+        links: set[tuple[int, int]] = set()
+        for pair in zip(batch["left"], batch["right"], strict=True):
+            ours, theirs = (tile.values.field("root").to_pylist() for tile in pair)
+            if len({*ours, *theirs}) > 1:
+                left, right = (list(map(similarity.shingles, tile.values.field("line").to_pylist())) for tile in pair)
+                possible = similarity.may_be_alike(left, right) & np.not_equal.outer(ours, theirs)
+                for here, there in np.argwhere(possible).tolist():
+                    link = max(ours[here], theirs[there]), min(ours[here], theirs[there])
+                    if link not in links and similarity.alike(left[here], right[there]):
+                        links.add(link)
+        if links:
+            yield pa.record_batch(list(zip(*links, strict=True)), names=["node", "parent"])
 
 
 def _removals(suspects: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -7,16 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from buscadence.llm.arrays import character_grams, run_starts, word_hashes
+from buscadence.llm.arrays import character_grams
 
 _GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
+_EMPTY_BIN = np.iinfo(np.uint32).max
+_LINES_AT_ONCE = 256
+_BITMAP_BITS = 12
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines are alike if the Jaccard similarity of their sets of shingles is ``threshold`` or more.
 
-    With the defaults, such lines share a band key 99.1% of the time at the threshold and 99.96% at 0.85.
+    With the defaults, such lines share a band key 99% of the time at the threshold and 99.9% at 0.85.
     A line shorter than a shingle is one shingle, and so is like its exact copies only.
     """
 
@@ -33,34 +36,73 @@ class LineSimilarity:
         """The chance that two lines of this similarity share a band key."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def shingles(self, line: bytes) -> set[str]:
-        text, size = self._padded(line), self.shingle_characters
-        return {text[start : start + size] for start in range(len(text) - size + 1)}
-
-    def alike(self, left: set[str], right: set[str]) -> bool:
-        common = len(left & right)
-        return common / (len(left) + len(right) - common) >= self.threshold
+    def shingles(self, line: bytes) -> np.ndarray:
+        """All different shingles of a line, as sorted 64-bit codes."""
+        points = np.frombuffer(self._padded(line).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        codes = np.correlate(points, np.full(self.shingle_characters, _GOLDEN_64).cumprod())
+        codes.sort()
+        first = np.ones(len(codes), bool)
+        np.not_equal(codes[1:], codes[:-1], out=first[1:])
+        return codes[first]
+
+    def alike(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """The exact test, on the :meth:`shingles` of two lines."""
+        merged = np.concatenate([left, right])
+        merged.sort(kind="stable")
+        common = np.count_nonzero(merged[1:] == merged[:-1])
+        return common / (len(merged) - common) >= self.threshold
+
+    def may_be_alike(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+        """For all pairs of lines, a quick test that no alike pair fails.
+
+        Each bit in which the bitmaps of two sets differ proves a shingle that only one of them has.
+        """
+        theirs = _bitmaps(right)
+        unshared = np.array([np.bitwise_count(ours ^ theirs).sum(axis=1, dtype=np.int64) for ours in _bitmaps(left)])
+        total = np.add.outer([len(codes) for codes in left], [len(codes) for codes in right])
+        return (total - unshared) / (total + unshared) >= self.threshold
 
     def band_keys(self, lines: Sequence[bytes]) -> np.ndarray:
         """A 64-bit key for each line and band."""
-        bands = self._signatures(lines).reshape(self.rows, self.bands, len(lines))
-        keys = np.arange(1, self.bands + 1, dtype=np.uint64)[:, None] * _GOLDEN_64
-        for row in bands:
-            keys = (keys ^ row) * _GOLDEN_64
-            keys ^= keys >> 29
+        n_bins = self.bands * self.rows
+        donors = np.random.RandomState(n_bins).rand(n_bins, n_bins).argsort(axis=0)
+        keys = np.repeat(np.arange(1, self.bands + 1, dtype=np.uint64)[:, None] * _GOLDEN_64, len(lines), axis=1)
+        # Lines of similar length have similarly many empty bins, and so are finished together.
+        by_length = np.argsort([len(line) for line in lines])
+        for start in range(0, len(lines), _LINES_AT_ONCE):
+            some = by_length[start : start + _LINES_AT_ONCE]
+            mixed = keys[:, some]
+            for row in np.split(self._signatures([lines[no] for no in some.tolist()], donors), self.rows):
+                mixed = (mixed ^ row) * _GOLDEN_64
+                mixed ^= mixed >> 29
+            keys[:, some] = mixed
         return keys.T
 
-    def _signatures(self, lines: Sequence[bytes]) -> np.ndarray:
-        """The least shingle hash of each line under each permutation, a multiplication by an odd number."""
-        seeds = word_hashes([b"permutation %d" % number for number in range(self.bands * self.rows)])
-        multipliers = seeds.astype(np.uint32) | 1
-        signatures = np.full((len(multipliers), len(lines)), np.iinfo(np.uint32).max, np.uint32)
+    def _signatures(self, lines: Sequence[bytes], donors: np.ndarray) -> np.ndarray:
+        """MinHash by one permutation with optimal densification (Shrivastava, 2017), as bins by lines.
+
+        Shingles fall into bins, which keep their least hash. An empty bin copies the first filled one in
+        its own column of ``donors``: a donation is led by the number of its attempt, so the first is the least.
+        """
+        n_bins, attempt_bits = len(donors), len(donors).bit_length()
+        least = np.full((n_bins, len(lines)), _EMPTY_BIN, np.uint32)
         for owners, hashes in character_grams([self._padded(line) for line in lines], [self.shingle_characters]):
-            starts, permuted = run_starts(owners), np.empty_like(hashes)
-            least = [np.minimum.reduceat(np.multiply(hashes, odd, out=permuted), starts) for odd in multipliers]
-            block = signatures[:, owners[0] : owners[-1] + 1]
-            np.minimum(block, least, out=block)
+            cells = ((hashes & 0xFFFF) * n_bins >> 16) * len(lines) + owners
+            np.minimum.at(least.reshape(-1), cells.astype(np.int64), hashes >> attempt_bits)
+
+        signatures = least.copy()
+        for attempt, chosen in enumerate(donors, 1):
+            if signatures.max() < _EMPTY_BIN:
+                break
+            np.minimum(signatures, least[chosen] | attempt << (32 - attempt_bits), out=signatures)
         return signatures
 
     def _padded(self, line: bytes) -> str:
         return line.decode(errors="replace").ljust(self.shingle_characters, "\n")
+
+
+def _bitmaps(shingle_sets: Sequence[np.ndarray]) -> np.ndarray:
+    present = np.zeros((len(shingle_sets), 1 << _BITMAP_BITS), bool)
+    for row, codes in zip(present, shingle_sets, strict=True):
+        row[(codes >> (64 - _BITMAP_BITS)).view(np.int64)] = True
+    return np.packbits(present, axis=1).view(np.uint64)

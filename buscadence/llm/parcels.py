@@ -33,7 +33,7 @@ def pack(entries: np.ndarray, slices: np.ndarray) -> pa.RecordBatch:
     """One parcel per slice. It holds all first bytes, then all second bytes and so on, which compresses well."""
     order = np.argsort(slices.astype(np.min_scalar_type(slices.max(initial=0))), kind="stable")
     starts = run_starts(slices[order])
-    raw = entries.view(np.uint8).reshape(-1, entries.itemsize).take(order, axis=0)
+    raw = np.ascontiguousarray(entries).view(np.uint8).reshape(-1, entries.itemsize).take(order, axis=0)
     parcels = [np.ascontiguousarray(part.T).tobytes() for part in np.split(raw, starts)[1:]]
     return pa.record_batch({"slice": slices[order[starts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
 
@@ -44,7 +44,8 @@ def map_slices(
     """Shuffle the ``parcels`` and apply ``work`` to all entries of each slice."""
 
     def unpack(group: pa.Table) -> pa.Table:
-        planes = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(layout.itemsize, -1) for parcel in group["parcel"]]
+        contents = group["parcel"].to_pylist()
+        planes = [np.frombuffer(content, np.uint8).reshape(layout.itemsize, -1) for content in contents]
         entries = np.ascontiguousarray(np.hstack(planes).T).reshape(-1).view(layout)
         return pa.Table.from_batches([work(entries)])
 
@@ -85,20 +86,33 @@ class KeyMatcher:
         slices[settled] = (slices.sum() + np.arange(len(settled)) // _SETTLED_PER_PARCEL) % self.n_slices
         return pack(entries, slices)
 
-    def matches(self, parcels: DataFrame, emit: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-        """Shuffle the ``parcels``, and ``emit`` rows from the values of each slice's matching entries."""
+    def matches(
+        self, parcels: DataFrame, emit: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Shuffle the ``parcels``, and ``emit`` rows from each slice's matching entries.
+
+        It receives their values, key by key, and for each whether its key has just two entries anywhere.
+        """
 
         def match(entries: np.ndarray) -> pa.RecordBatch:
             order, starts, sizes = _group(np.ascontiguousarray(entries["key"]))
             roles = np.maximum.reduceat(entries["role"][order], starts)
             matching = (roles == _MATCHED) | (roles == _INDEXED) & (sizes > 1)
-            return emit(entries["value"][order[np.repeat(matching, sizes)]])
+            paired = ((roles == _INDEXED) & (sizes == 2))[matching].repeat(sizes[matching])
+            return emit(entries.take(order[matching.repeat(sizes)])["value"], paired)
 
         return map_slices(parcels, self.layout, match, schema)
 
 
 def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that brings equal keys together, and the start and size of each group in it."""
-    order = np.lexsort(keys.T)
+    # Sorting leading bits tagged with their position is fast, and enough unless different keys share those bits.
+    position_bits = len(keys).bit_length()
+    leading = keys[:, 0].astype(np.uint64) << (64 - 8 * keys.itemsize) >> position_bits
+    tagged = np.sort(leading << position_bits | np.arange(len(keys), dtype=np.uint64))
+    order = (tagged & ((1 << position_bits) - 1)).view(np.int64)
     starts = run_starts(keys.take(order, axis=0))
+    if len(starts) != len(run_starts(tagged >> position_bits)):
+        order = np.lexsort(keys.T)
+        starts = run_starts(keys.take(order, axis=0))
     return order, starts, np.diff(starts, append=len(keys))

@@ -19,14 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buscadence.llm.arrays import chunks, expand_ranges, rolling_hashes, run_starts, word_hashes
+from buscadence.llm.arrays import chunks, expand_ranges, rolling_hashes, word_hashes
 from buscadence.llm.documents import unused_name, utf8, with_key, with_lists
-from buscadence.llm.parcels import PARCEL_SCHEMA, KeyMatcher, map_slices, pack, slices_for
+from buscadence.llm.parcels import PARCEL_SCHEMA, KeyMatcher, slices_for
+from buscadence.llm.places import PLACE, matching_spans, places_of
 
-_PLACE = np.dtype([("key", "i8"), ("word", "i4")])
 _CHUNK_BYTES = 4 << 20
 _TYPICAL_WORD_BYTES = 6
-_GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
@@ -47,14 +46,14 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_slices = slices_for(docs.sparkSession, n_bytes / _TYPICAL_WORD_BYTES)
 
-    anchors = KeyMatcher(_PLACE, 4, n_slices)
+    anchors = KeyMatcher(PLACE, 4, n_slices)
     probes = texts.sortWithinPartitions("key").mapInArrow(partial(_probe, anchors, block_words), PARCEL_SCHEMA)
-    starts = _spans(anchors, probes, block_words - min_words, 1, "starts")
+    starts = matching_spans(anchors, probes, block_words - min_words, 1, "starts")
 
-    confirmer = KeyMatcher(_PLACE, 16, n_slices)
+    confirmer = KeyMatcher(PLACE, 16, n_slices)
     hit = with_lists(texts, "key", starts, "starts").where(F.size("starts") > 0).sortWithinPartitions("key")
     extensions = hit.mapInArrow(partial(_extend, confirmer, min_words), PARCEL_SCHEMA)
-    marked = with_lists(docs, key, _spans(confirmer, extensions, 0, min_words, "repeats"), "repeats")
+    marked = with_lists(docs, key, matching_spans(confirmer, extensions, 0, min_words, "repeats"), "repeats")
 
     cut = unused_name(marked, "cut")
     cut_repeats = F.arrow_udf(_cut, "text binary, n_words long, n_removed long")
@@ -72,8 +71,8 @@ def _probe(matcher: KeyMatcher, block_words: int, batches: Iterator[pa.RecordBat
         for chunk in chunks(batch["text"], _CHUNK_BYTES):
             texts = batch["text"][chunk].to_pylist()
             hashes = [rolling_hashes(word_hashes(text.split()), block_words) for text in texts]
-            places = _places(batch["key"][chunk], [np.arange(len(some)) for some in hashes])
-            yield matcher.parcels(np.concatenate(hashes)[:, None], places, indexed=places["word"] % block_words == 0)
+            places = places_of(batch["key"][chunk], [np.arange(len(some)) for some in hashes])
+            yield matcher.parcels(np.concatenate(hashes)[:, None], places, indexed=places["number"] % block_words == 0)
 
 
 def _extend(matcher: KeyMatcher, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,28 +89,7 @@ def _extend(matcher: KeyMatcher, min_words: int, batches: Iterator[pa.RecordBatc
                 digests.append(b"".join(map(xxhash.xxh3_128_digest, map(spaced.__getitem__, runs))))
                 firsts.append(first)
             keys = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
-            yield matcher.parcels(keys, _places(batch["key"][chunk], firsts))
-
-
-def _spans(matcher: KeyMatcher, parcels: DataFrame, before: int, after: int, name: str) -> DataFrame:
-    """Per document ``key``, the union of the ranges from ``before`` up to ``after`` around its matching places."""
-
-    def by_document(places: np.ndarray) -> pa.RecordBatch:
-        places = places[np.lexsort([places["word"], places["key"]])]
-        return pack(places, (places["key"].astype(np.uint64) * _GOLDEN_64 >> 32) * matcher.n_slices >> 32)
-
-    def unite(places: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort([places["word"], places["key"]])
-        keys, words = places["key"][order], places["word"][order]
-        gaps = np.flatnonzero((keys[1:] != keys[:-1]) | (np.diff(words) > after - before))
-        first, last = np.append(0, gaps + 1), np.append(gaps, len(keys) - 1)
-        spans = pa.StructArray.from_arrays([words[first] + before, words[last] + after], ["start", "end"])
-        documents = run_starts(keys[first])
-        bounds = np.append(documents, len(first)).astype(np.int32)
-        return pa.record_batch({"key": keys[first][documents], name: pa.ListArray.from_arrays(bounds, spans)})
-
-    matches = matcher.matches(parcels, by_document, PARCEL_SCHEMA)
-    return map_slices(matches, _PLACE, unite, f"key long, {name} array<struct<start: int, end: int>>")
+            yield matcher.parcels(keys, places_of(batch["key"][chunk], firsts))
 
 
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -141,10 +119,3 @@ def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def _span_ends(spans: list[dict]) -> np.ndarray:
     return np.array([(span["start"], span["end"]) for span in spans]).T
-
-
-def _places(keys: pa.Array, words: list[np.ndarray]) -> np.ndarray:
-    counts = [len(some) for some in words]
-    places = np.empty(sum(counts), _PLACE)
-    places["key"], places["word"] = np.repeat(keys.to_numpy(), counts), np.concatenate(words)
-    return places
