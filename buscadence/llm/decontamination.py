@@ -13,7 +13,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from buscadence.llm.arrays import offsets, rolling_hashes, word_hashes
 from buscadence.llm.documents import map_texts, unused_name, utf8
-from buscadence.llm.hamming import HammingIndex, window_fingerprints
+from buscadence.llm.hamming import HammingIndex, voters, window_fingerprints
 from buscadence.runtime import materialize_counted
 
 # The most that one broadcast index holds. A larger benchmark is searched in several parts.
@@ -30,14 +30,14 @@ MAX_PART_ITEMS, MAX_PART_BYTES = 5_000, 8 << 20
 
 # Fingerprints are made of word pairs: an edit spoils fewer of those than of the longer shingles that are verified.
 _FINGERPRINT_WORDS = 2
-_CHUNK_BYTES = 1 << 17
+_CHUNK_BYTES = 1 << 19
 _ASCII_SIGNS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
 _MATCHES_DDL = "array<struct<item_id: long, first_word: long, similarity: double>>"
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()}))
 
-# By number of words: the fields of a HammingIndex, and the id and space-joined words of each item in it.
-_ItemsByLength = dict[int, tuple[tuple, list[tuple[int | None, bytes]]]]
+# By number of voting word pairs: the fields of a HammingIndex, and the id and space-joined words of each item in it.
+_ItemsBySize = dict[int, tuple[tuple, list[tuple[int | None, bytes]]]]
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,9 @@ class Criteria:
             raise ValueError("shingle_words must be 2 or more, min_similarity in (0, 1], and radius from 0 to 15")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), name: str = "leaks") -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), name: str = "leaks"
+) -> DataFrame:
     """Add the array ``name``: for each item of ``benchmark`` (``item_id``, ``text``) in the text, its best window.
 
     An element has the ``item_id``, the number of the window's ``first_word`` and the ``similarity``. Case
@@ -109,53 +111,55 @@ def _search_column(items: DataFrame, criteria: Criteria) -> Column:
     return map_texts(lambda texts: _search(texts, shared.value, criteria), _MATCHES_DDL, chunk_bytes=_CHUNK_BYTES)
 
 
-def _index(items: Iterable[tuple[int | None, bytes]], criteria: Criteria) -> _ItemsByLength:
+def _index(items: Iterable[tuple[int | None, bytes]], criteria: Criteria) -> _ItemsBySize:
     prints, members = defaultdict(list), defaultdict(list)
     for item_id, text in items:
         words = plain_words(bytes(text))
         if len(words) >= criteria.shingle_words:
             pairs = rolling_hashes(word_hashes(words), _FINGERPRINT_WORDS)
-            ones = np.unpackbits(pairs.view(np.uint8)).reshape(-1, 64).sum(axis=0)
-            prints[len(words)].append(np.packbits(2 * ones > len(pairs)).view(np.uint64))
-            members[len(words)].append((item_id, b" ".join(words)))
+            size = voters(len(pairs))
+            ones = np.unpackbits(pairs[:size].view(np.uint8)).reshape(-1, 64).sum(axis=0)
+            prints[size].append(np.packbits(2 * ones > size).view(np.uint64))
+            members[size].append((item_id, b" ".join(words)))
     return {
-        length: (tuple(HammingIndex.build(np.concatenate(prints[length]), criteria.radius)), members[length])
-        for length in prints
+        size: (tuple(HammingIndex.build(np.concatenate(prints[size]), criteria.radius)), members[size])
+        for size in prints
     }
 
 
-def _search(texts: list[bytes], items: _ItemsByLength, criteria: Criteria) -> pa.Array:
-    words = [plain_words(text) for text in texts]
+def _search(texts: list[bytes], items: _ItemsBySize, criteria: Criteria) -> pa.Array:
+    words_of = cache(lambda number: plain_words(texts[number]))
     best: list[dict[int | None, tuple[int, float]]] = [{} for _ in texts]
-    for number, first_word, (item_id, item_text) in _candidates(words, items):
+    for number, first_word, (item_id, item_text) in _candidates(texts, items):
         _, so_far = best[number].get(item_id, (0, 0.0))
         if so_far < 1:
             item = item_text.split()
-            window = words[number][first_word : first_word + len(item)]
+            window = words_of(number)[first_word : first_word + len(item)]
             similarity = weighted_similarity(window, item, criteria.shingle_words)
             if similarity > so_far and similarity >= criteria.min_similarity:
                 best[number][item_id] = first_word, similarity
     return pa.array([[(item_id, *match) for item_id, match in found.items()] for found in best], _MATCHES)
 
 
-def _candidates(words: list[list[bytes]], items: _ItemsByLength) -> Iterable[tuple[int, int, tuple]]:
+def _candidates(texts: list[bytes], items: _ItemsBySize) -> Iterable[tuple[int, int, tuple]]:
     """The text number, first word and item of every window whose fingerprint is near an item's.
 
     The texts are laid end to end, and windows that run into the next text are discarded.
     """
-    lengths = np.array([len(some) for some in words])
-    bounds = offsets(lengths)
-    pairs = rolling_hashes(word_hashes(list(chain.from_iterable(words))), _FINGERPRINT_WORDS)
-    windows = window_fingerprints(pairs, max(items, default=_FINGERPRINT_WORDS) - _FINGERPRINT_WORDS + 1)
-    previous = pairs
-    for length, prints in enumerate(windows, _FINGERPRINT_WORDS):
-        # The first window of a short text stops growing once it covers that text.
-        covered = bounds[:-1][(lengths >= _FINGERPRINT_WORDS) & (lengths < length)]
-        prints[covered] = previous[covered]
-        previous = prints
-        if length in items:
-            index, members = items[length]
-            for start, member in zip(*HammingIndex(*index).search(prints), strict=True):
+    hashes = [word_hashes(plain_words(text)) for text in texts]
+    bounds = offsets([len(some) for some in hashes])
+    n_pairs = np.diff(bounds) - _FINGERPRINT_WORDS + 1
+    pairs = rolling_hashes(np.concatenate(hashes), _FINGERPRINT_WORDS)
+    whole = np.zeros(len(texts), np.uint64)
+    for size, prints in window_fingerprints(pairs, max(items, default=1)):
+        covered = voters(n_pairs) == size
+        whole[covered] = prints[bounds[:-1][covered]]
+        if size in items:
+            index, members = HammingIndex(*items[size][0]), items[size][1]
+            for start, member in zip(*index.search(prints), strict=True):
                 number = bounds.searchsorted(start, side="right") - 1
-                if start == bounds[number] or start + length <= bounds[number + 1]:
+                if start - bounds[number] + size <= n_pairs[number]:
                     yield number, int(start - bounds[number]), members[member]
+            if len(short := np.flatnonzero((n_pairs > 0) & (n_pairs < size))):
+                for place, member in zip(*index.search(whole[short]), strict=True):
+                    yield short[place], 0, members[member]

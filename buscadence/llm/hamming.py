@@ -17,32 +17,38 @@ _OWN_BITS = np.array([1, 2, 4, 8], np.uint8).view(np.uint32)[0]
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
 
-def window_fingerprints(hashes: np.ndarray, largest: int) -> Iterator[np.ndarray]:
-    """For each size from 1 to ``largest``, the SimHash of the window that starts at each of the ``hashes``.
+def voters(size: int | np.ndarray) -> int | np.ndarray:
+    """How many hashes decide the SimHash of a window of ``size``.
 
-    A bit is set if it is in over half the window's hashes; beyond the end, hashes count as zero. The 64
-    tallies of a window are kept as bit planes of ``ones - size // 2 - 1`` in two's complement. Growing
-    all windows by one hash is then a ripple-carry step, and the fingerprint is the inverted sign plane.
+    A bit follows the majority of the hashes, and a tie goes against the last one. That is the same as leaving
+    out the last of an even number, so an even size shares the fingerprints of the odd size below it.
+    """
+    return (size - 1) | 1
+
+
+def window_fingerprints(hashes: np.ndarray, largest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each odd size up to ``largest``, with the SimHash of the window that starts at each of the ``hashes``.
+
+    Beyond the end, hashes count as zero. The 64 tallies of a window are kept as bit planes of
+    ``ones - size // 2 - 1`` in two's complement. Growing all windows by two hashes counts up or down where
+    the two agree, which is one ripple-carry step, and the fingerprint is the inverted sign plane.
     """
     count = len(hashes)
     padded = np.concatenate([hashes, np.zeros(largest, np.uint64)])
-    *planes, sign = np.full(((largest // 2).bit_length() + 1, count), ~np.uint64(0))
+    agreeing = ~(padded[:-1] ^ padded[1:])
+    planes, prints = [], hashes
     carry, spare = np.empty((2, count), np.uint64)
-    for size in range(1, largest + 1):
-        entering = padded[size - 1 : size - 1 + count]
-        if size % 2:
-            carry[:] = entering
-            for plane in planes:
-                np.bitwise_and(plane, carry, out=spare)
-                plane ^= carry
-                carry, spare = spare, carry
-        else:
-            np.invert(entering, out=carry)
-            for plane in planes:
-                plane ^= carry
-                carry &= plane
-        sign ^= carry
-        yield ~sign
+    yield 1, prints
+    for size in range(3, largest + 1, 2):
+        if len(planes) < (size // 2).bit_length():
+            planes.append(~prints)
+        entering = slice(size - 2, size - 2 + count)
+        changing = agreeing[entering]
+        for plane in planes:
+            plane ^= changing
+            changing = np.bitwise_and(changing, np.bitwise_xor(plane, padded[entering], out=spare), out=carry)
+        prints = prints ^ changing
+        yield size, prints
 
 
 class HammingIndex(NamedTuple):

@@ -5,7 +5,7 @@ import pytest
 
 from buscadence.llm import decontamination, queries
 from buscadence.llm.decontamination import drop_leaks, find_leaks, plain_words, weighted_similarity
-from buscadence.llm.hamming import HammingIndex, window_fingerprints
+from buscadence.llm.hamming import HammingIndex, voters, window_fingerprints
 from buscadence.sources.tables import read_table
 from tests.llm import corpus
 
@@ -27,13 +27,15 @@ def leaked_items(spark, rows, items):
 
 
 @pytest.mark.parametrize("largest", [1, 2, 7, 8, 70])
-def test_window_fingerprints_are_majorities(largest):
+def test_window_fingerprints_are_majorities_with_ties_against_the_last_hash(largest):
     hashes = np.random.default_rng(1).integers(0, 2**64, 200, np.uint64)
     hashes[100:] = hashes[100]
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    for size, prints in enumerate(window_fingerprints(hashes, largest), 1):
-        majorities = [2 * bits[start : start + size].sum(axis=0) > size for start in range(len(hashes))]
-        assert np.array_equal(prints, np.packbits(majorities).view(np.uint64))
+    prints = dict(window_fingerprints(hashes, largest))
+    for size in range(1, largest + 1):
+        windows = [bits[start : start + size] for start in range(len(hashes) - size + 1)]
+        majorities = [2 * window.sum(axis=0) + 0.5 - window[-1] > size for window in windows]
+        assert np.array_equal(prints[voters(size)][: len(windows)], np.packbits(majorities).view(np.uint64))
 
 
 @pytest.mark.parametrize("radius", [0, 3, 4, 11, 15])
