@@ -25,11 +25,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     each task joins up what it holds. Find moves every node up to its grandparent. Links are never
     grouped by root, so a component may hold any share of them.
     """
-    forest, n_links = materialize_counted(links.select("node", "parent").mapInArrow(_unite_batches, LINK_SCHEMA))
+    forest, n_links = materialize_counted(links.select("node", "parent"))
     unsettled = n_links
     while unsettled:
         n_shares = math.ceil(n_links / links_per_task)
-        shares = forest.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(n_shares))).groupBy("share")
+        thinned = forest.mapInArrow(_unite_batches, LINK_SCHEMA)
+        shares = thinned.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(n_shares))).groupBy("share")
         forest = materialize(shares.applyInArrow(_unite_share, LINK_SCHEMA))
         if n_shares == 1:
             break
@@ -61,7 +62,7 @@ def _unite(links: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
 
 
 def _unite_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ahead of any shuffle, leave each node with one link per batch, however many neighbours it has."""
+    """Ahead of the shuffle, leave each node with one link per batch, however many neighbours it has."""
     return map(_unite, batches)
 
 

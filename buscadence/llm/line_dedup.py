@@ -31,6 +31,7 @@ TILE_BYTES = 1 << 17
 
 _CHUNK_BYTES = 4 << 20
 _TYPICAL_LINE_BYTES, _LINE_OVERHEAD_BYTES = 200, 256
+_CACHED_LINES = 4_096
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _MINORITY, _MAJORITY = 0, 1
 
@@ -157,10 +158,11 @@ def _compare_tiles(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]
     """One link for each two components that have alike lines in a pair of tiles."""
     for batch in batches:
         links: set[tuple[int, int]] = set()
+        shingles = lru_cache(_CACHED_LINES)(similarity.shingles)
         for pair in zip(batch["left"], batch["right"], strict=True):
             ours, theirs = (tile.values.field("root").to_pylist() for tile in pair)
             if len({*ours, *theirs}) > 1:
-                left, right = (list(map(similarity.shingles, tile.values.field("line").to_pylist())) for tile in pair)
+                left, right = (list(map(shingles, tile.values.field("line").to_pylist())) for tile in pair)
                 possible = similarity.may_be_alike(left, right) & np.not_equal.outer(ours, theirs)
                 for here, there in np.argwhere(possible).tolist():
                     link = max(ours[here], theirs[there]), min(ours[here], theirs[there])

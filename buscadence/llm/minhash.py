@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -39,7 +40,7 @@ class LineSimilarity:
     def shingles(self, line: bytes) -> np.ndarray:
         """All different shingles of a line, as sorted 64-bit codes."""
         points = np.frombuffer(self._padded(line).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        codes = np.correlate(points, np.full(self.shingle_characters, _GOLDEN_64).cumprod())
+        codes = np.correlate(points, self._place_values)
         codes.sort()
         first = np.ones(len(codes), bool)
         np.not_equal(codes[1:], codes[:-1], out=first[1:])
@@ -97,6 +98,10 @@ class LineSimilarity:
             np.minimum(signatures, least[chosen] | attempt << (32 - attempt_bits), out=signatures)
         return signatures
 
+    @cached_property
+    def _place_values(self) -> np.ndarray:
+        return np.full(self.shingle_characters, _GOLDEN_64).cumprod()
+
     def _padded(self, line: bytes) -> str:
         return line.decode(errors="replace").ljust(self.shingle_characters, "\n")
 
