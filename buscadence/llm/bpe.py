@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from buscadence.llm.arrays import chunks, offsets
-from buscadence.llm.documents import utf8
+from buscadence.llm.documents import unused_name, utf8
 
 # The published split of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The same for ASCII text, which the standard engine splits faster.
+_ASCII_PIECES = re.compile(r"""'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+""", re.ASCII)
 _CACHED_PIECES, _LONGEST_CACHED_PIECE = 600_000, 40
 _TEXT_BYTES_AT_ONCE, _DOCUMENTS_DECODED_AT_ONCE = 1 << 20, 256
 _GONE = -1
@@ -57,6 +60,10 @@ class Vocabulary:
             special_ids=special_ids,
         )
 
+    def spellings(self) -> pa.Array:
+        """The tokens, followed by an empty one that stands for every unknown id."""
+        return pa.array([*self.tokens, b""], pa.binary())
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, without any shuffle.
@@ -64,16 +71,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special token is added, but one that is spelled out in a text gets its id. A null or empty text
     has no tokens, and malformed UTF-8 is read as U+FFFD. Each row is encoded alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.merges, vocabulary.byte_ids, vocabulary.special_ids))
+    shared = _broadcast(docs, vocabulary)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(*shared.value)
-        for texts in batches:
-            for chunk in chunks(texts, _TEXT_BYTES_AT_ONCE):
-                packed = [encoder.packed_ids(text.decode(errors="replace")) for text in texts[chunk].to_pylist()]
-                bounds = offsets([len(ids) // 4 for ids in packed]).astype(np.int32)
-                yield pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        yield from _encode_batches(Vocabulary(**shared.value), batches)
 
     return docs.withColumn("token_ids", token_ids(utf8()))
 
@@ -84,24 +86,56 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that do not form a
     character become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""], pa.binary()))
+    shared = _broadcast(encoded, vocabulary)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spellings = Vocabulary(**shared.value).spellings()
         for id_lists in batches:
             for start in range(0, len(id_lists), _DOCUMENTS_DECODED_AT_ONCE):
-                yield _concatenate(shared.value, id_lists.slice(start, _DOCUMENTS_DECODED_AT_ONCE))
+                yield _concatenate(spellings, id_lists.slice(start, _DOCUMENTS_DECODED_AT_ONCE))
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
+    shared, both, names = _broadcast(docs, vocabulary), unused_name(docs, "both"), ["token_ids", "decoded"]
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        local = Vocabulary(**shared.value)
+        spellings = local.spellings()
+        for id_lists in _encode_batches(local, batches):
+            yield pa.StructArray.from_arrays([id_lists, _concatenate(spellings, id_lists)], names)
+
+    results = {name: F.col(both)[name] for name in names}
+    return docs.withColumn(both, there_and_back(utf8())).withColumns(results).drop(both)
+
+
+def _broadcast(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
+
+
+def _encode_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    encoder = _Encoder(vocabulary.merges, vocabulary.byte_ids, vocabulary.special_ids)
+    for texts in batches:
+        for chunk in chunks(texts, _TEXT_BYTES_AT_ONCE):
+            packed = [encoder.packed_ids(text.decode(errors="replace")) for text in texts[chunk].to_pylist()]
+            bounds = offsets([len(ids) // 4 for ids in packed]).astype(np.int32)
+            yield pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+
+
 class _Encoder(dict):
     """Maps pieces of text to their ids, packed as 32-bit integers, and remembers a bounded number of them."""
 
     def __init__(self, merges: list[tuple[int, int, int]], byte_ids: list[int], special_ids: dict[str, int]) -> None:
         super().__init__()
         self.merges, self.byte_ids, self.special_ids = merges, byte_ids, special_ids
-        self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        # By left and then right symbol. The last, empty table is that of a symbol that is gone.
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(*byte_ids, *map(max, merges)) + 2)]
+        for rank, (left, right, _) in enumerate(merges):
+            self.ranks[left][right] = rank
         longest_first = "|".join(map(regex.escape, sorted(special_ids, key=len, reverse=True)))
         self.specials = regex.compile(f"({longest_first or '(?!)'})")
 
@@ -122,43 +156,46 @@ class _Encoder(dict):
     def _merge(self, piece: bytes) -> list[int]:
         """Apply merges, lowest rank first and then leftmost, to a doubly linked list of symbols.
 
-        A merge leaves the queue's entries for its neighbours in place; they are skipped once found stale.
+        An entry of the queue is one number, ``rank * size + place``. A merge leaves the entries for its
+        neighbours where they are, and they are skipped once found stale.
         """
-        merges, rank_of = self.merges, self.ranks.get
-        symbols = [self.byte_ids[byte] for byte in piece]
-        queue = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        merges, ranks, size = self.merges, self.ranks, len(piece)
+        # The last cell is the neighbour of both ends, as index -1 and as index size.
+        symbols = [*map(self.byte_ids.__getitem__, piece), _GONE]
+        preceding, following = [*range(-1, size)], [*range(1, size + 1)]
+        queue = [
+            rank * size + at for at in range(size - 1) if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ]
         heapify(queue)
-        # The last cell is the neighbour of both ends, as index -1 and as index len(piece).
-        symbols.append(_GONE)
-        preceding, following = list(range(-1, len(piece))), list(range(1, len(piece) + 1))
         while queue:
-            rank, at = heappop(queue)
-            left, right, joined = merges[rank]
-            after = following[at]
-            if symbols[at] != left or symbols[after] != right:
+            entry = heappop(queue)
+            at = entry % size
+            left, right, joined = merges[entry // size]
+            if symbols[at] != left or symbols[after := following[at]] != right:
                 continue
             symbols[at], symbols[after] = joined, _GONE
             before, after = preceding[at], following[after]
             following[at], preceding[after] = after, at
-            if (rank := rank_of((symbols[before], joined))) is not None:
-                heappush(queue, (rank, before))
-            if (rank := rank_of((joined, symbols[after]))) is not None:
-                heappush(queue, (rank, at))
+            if (rank := ranks[symbols[before]].get(joined)) is not None:
+                heappush(queue, rank * size + before)
+            if (rank := ranks[joined].get(symbols[after])) is not None:
+                heappush(queue, rank * size + at)
         return [symbol for symbol in symbols if symbol != _GONE]
 
 
 def _split(text: str) -> list[str]:
-    if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+    if text.isascii():
+        return _ASCII_PIECES.findall(text)
+    if text.replace("\n", " ").isprintable() or "Cn" not in map(unicodedata.category, set(text)):
         return _PIECES.findall(text)
     # Regex engines disagree on whether the newest characters are letters; the file format's own splitter decides.
     spans = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
     return [text[start:end] for _, (start, end) in spans]
 
 
-def _concatenate(tokens: pa.Array, id_lists: pa.Array) -> pa.Array:
-    """The last of the ``tokens`` is empty, and stands for every id that has none."""
-    ids, nothing = id_lists.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
-    strings = tokens.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
+def _concatenate(spellings: pa.Array, id_lists: pa.Array) -> pa.Array:
+    ids, nothing = id_lists.flatten().fill_null(-1).to_numpy(), len(spellings) - 1
+    strings = spellings.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
     bounds = offsets(id_lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
     joined = pc.binary_join(pa.ListArray.from_arrays(bounds, strings), b"")
     return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())

@@ -47,8 +47,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the token ids and of the text decoded from them."""
-    vocabulary = load_vocabulary()
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), load_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -36,7 +36,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
     docs = corpus.with_clashing_columns(corpus.table(spark, rows)).selectExpr("*", "0 AS token_ids", "0 AS decoded")
     vocabulary = queries.load_vocabulary()
     results = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
-    assert len(results) == len(rows)
+    assert len(results) == len(rows) and bpe.round_trip(docs, vocabulary).collect() == results
     for row in results:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")
