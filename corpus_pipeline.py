@@ -44,8 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: its token ids, their number, and whether they decode to the text again. A null text has no tokens."""
-    vocabulary = load_vocabulary()
-    return bpe.decode(bpe.encode(spread(docs.select("doc_id", "text")), vocabulary), vocabulary).select(
+    return bpe.round_trip(spread(docs.select("doc_id", "text")), load_vocabulary()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
