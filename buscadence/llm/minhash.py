@@ -8,11 +8,10 @@ from functools import cached_property
 
 import numpy as np
 
-from buscadence.llm.arrays import character_grams
-
 _GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
+_GOLDEN_32 = np.uint32(0x9E3779B1)
 _EMPTY_BIN = np.iinfo(np.uint32).max
-_LINES_AT_ONCE = 256
+_LINES_AT_ONCE, _CHARACTERS_AT_ONCE = 256, 1 << 15
 _BITMAP_BITS = 12
 
 
@@ -58,45 +57,30 @@ class LineSimilarity:
 
         Each bit in which the bitmaps of two sets differ proves a shingle that only one of them has.
         """
-        theirs = _bitmaps(right)
-        unshared = np.array([np.bitwise_count(ours ^ theirs).sum(axis=1, dtype=np.int64) for ours in _bitmaps(left)])
+        theirs = np.ascontiguousarray(_bitmaps(right).T)
+        unshared = np.empty((len(left), len(right)), np.uint16)
+        for ours, counts in zip(_bitmaps(left), unshared, strict=True):
+            np.add.reduce(np.bitwise_count(ours[:, None] ^ theirs), dtype=np.uint16, out=counts)
         total = np.add.outer([len(codes) for codes in left], [len(codes) for codes in right])
         return (total - unshared) / (total + unshared) >= self.threshold
 
     def band_keys(self, lines: Sequence[bytes]) -> np.ndarray:
-        """A 64-bit key for each line and band."""
+        """A 64-bit key for each line and band: a randomly weighted sum of that band of the line's signature.
+
+        Signatures are MinHash by one permutation with optimal densification (Shrivastava, 2017).
+        """
         n_bins = self.bands * self.rows
-        donors = np.random.RandomState(n_bins).rand(n_bins, n_bins).argsort(axis=0)
-        keys = np.repeat(np.arange(1, self.bands + 1, dtype=np.uint64)[:, None] * _GOLDEN_64, len(lines), axis=1)
+        draw = np.random.RandomState(n_bins)
+        donors = draw.rand(n_bins, n_bins).argsort(axis=0)
+        weights = draw.randint(0, 2**64, (n_bins, 1), np.uint64) | 1
+        keys = np.empty((len(lines), self.bands), np.uint64)
         # Lines of similar length have similarly many empty bins, and so are finished together.
-        by_length = np.argsort([len(line) for line in lines])
+        by_length = np.argsort(np.fromiter(map(len, lines), np.int64))
         for start in range(0, len(lines), _LINES_AT_ONCE):
             some = by_length[start : start + _LINES_AT_ONCE]
-            mixed = keys[:, some]
-            for row in np.split(self._signatures([lines[no] for no in some.tolist()], donors), self.rows):
-                mixed = (mixed ^ row) * _GOLDEN_64
-                mixed ^= mixed >> 29
-            keys[:, some] = mixed
-        return keys.T
-
-    def _signatures(self, lines: Sequence[bytes], donors: np.ndarray) -> np.ndarray:
-        """MinHash by one permutation with optimal densification (Shrivastava, 2017), as bins by lines.
-
-        Shingles fall into bins, which keep their least hash. An empty bin copies the first filled one in
-        its own column of ``donors``: a donation is led by the number of its attempt, so the first is the least.
-        """
-        n_bins, attempt_bits = len(donors), len(donors).bit_length()
-        least = np.full((n_bins, len(lines)), _EMPTY_BIN, np.uint32)
-        for owners, hashes in character_grams([self._padded(line) for line in lines], [self.shingle_characters]):
-            cells = ((hashes & 0xFFFF) * n_bins >> 16) * len(lines) + owners
-            np.minimum.at(least.reshape(-1), cells.astype(np.int64), hashes >> attempt_bits)
-
-        signatures = least.copy()
-        for attempt, chosen in enumerate(donors, 1):
-            if signatures.max() < _EMPTY_BIN:
-                break
-            np.minimum(signatures, least[chosen] | attempt << (32 - attempt_bits), out=signatures)
-        return signatures
+            least = _least_hashes([self._padded(lines[no]) for no in some.tolist()], self.shingle_characters, n_bins)
+            keys[some] = (_densified(least, donors) * weights).reshape(self.rows, self.bands, -1).sum(axis=0).T
+        return keys ^ keys >> 32
 
     @cached_property
     def _place_values(self) -> np.ndarray:
@@ -106,8 +90,51 @@ class LineSimilarity:
         return line.decode(errors="replace").ljust(self.shingle_characters, "\n")
 
 
+def _least_hashes(lines: Sequence[str], width: int, n_bins: int) -> np.ndarray:
+    """As bins by lines, the least hash of the shingles that fall into each bin. Its top bits are left free."""
+    joined, ends = "".join(lines), np.fromiter(map(len, lines), np.int64).cumsum()
+    # A line's shingles are followed by windows that run into the next line. Those go to a spare row.
+    bounds = np.append(0, np.add.outer(ends, [1 - width, 0]))
+    row_starts = np.full(2 * len(lines), len(lines) * n_bins)
+    row_starts[::2] = np.arange(len(lines)) * n_bins
+
+    least = np.full((len(lines) + 1, n_bins), _EMPTY_BIN, np.uint32)
+    for start in range(0, len(joined) - width + 1, _CHARACTERS_AT_ONCE):
+        hashes = _window_hashes(joined[start : start + _CHARACTERS_AT_ONCE + width - 1], width)
+        cells = row_starts.repeat(np.diff(bounds.clip(start, start + len(hashes))))
+        cells += (hashes >> 16) * n_bins >> 16
+        np.minimum.at(least.reshape(-1), cells, hashes >> n_bins.bit_length())
+    return np.ascontiguousarray(least[:-1].T)
+
+
+def _window_hashes(text: str, width: int) -> np.ndarray:
+    """A 32-bit hash of every ``width`` consecutive characters: their polynomial, scrambled once."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    count = len(points) - width + 1
+    hashes = points[:count] * _GOLDEN_32
+    for shift in range(1, width):
+        hashes += points[shift : shift + count]
+        hashes *= _GOLDEN_32
+    hashes ^= hashes >> 15
+    hashes *= _GOLDEN_32
+    return hashes
+
+
+def _densified(least: np.ndarray, donors: np.ndarray) -> np.ndarray:
+    """Let each empty bin copy the first filled one in its own column of ``donors``.
+
+    A donation is led by the number of its attempt, so the first is the least.
+    """
+    signatures = least.copy()
+    for attempt, chosen in enumerate(donors, 1):
+        if signatures.max() < _EMPTY_BIN:
+            break
+        np.minimum(signatures, least[chosen] | attempt << (32 - len(donors).bit_length()), out=signatures)
+    return signatures
+
+
 def _bitmaps(shingle_sets: Sequence[np.ndarray]) -> np.ndarray:
-    present = np.zeros((len(shingle_sets), 1 << _BITMAP_BITS), bool)
-    for row, codes in zip(present, shingle_sets, strict=True):
-        row[(codes >> (64 - _BITMAP_BITS)).view(np.int64)] = True
-    return np.packbits(present, axis=1).view(np.uint64)
+    present = np.zeros(len(shingle_sets) << _BITMAP_BITS, bool)
+    row_starts = np.arange(0, len(present), 1 << _BITMAP_BITS).repeat([len(codes) for codes in shingle_sets])
+    present[row_starts + (np.concatenate(shingle_sets) >> (64 - _BITMAP_BITS)).view(np.int64)] = True
+    return np.packbits(present).view(np.uint64).reshape(len(shingle_sets), -1)
