@@ -47,6 +47,8 @@ MAX_RIDGE_PRODUCTS = 500_000
 _OUTPUT = "_output"
 _DEEPEST_TREE = 30
 _THRESHOLD_BINS = 255
+# Every boosting task carries the trees grown since the residuals were last stored.
+_TREES_PER_CHECKPOINT = 4
 _FEWEST_ROWS_PER_TREE_TASK, _MOST_ROWS_PER_TREE_TASK = 5_000, 1_000_000
 
 
@@ -244,6 +246,7 @@ class Boosting(TreeLearner):
             maxIter=trees,
             minInstancesPerNode=min_leaf_rows,
             maxBins=max_bins,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
         return self._fit(booster)
