@@ -1,14 +1,17 @@
 """Tree models have no closed form, so they are tested by held-out accuracy and by what must hold exactly."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from buscadence.jobs.train import train, tune
+from buscadence.ml import algorithms
 from buscadence.ml.algorithms import ALGORITHMS, Boosting, algorithm_named
 from buscadence.ml.early_stopping import stopping_point
-from buscadence.ml.model import fit_model, load_card
+from buscadence.ml.model import ModelCard, fit_model, load_card, load_model, save_model
 from buscadence.ml.splits import training_side
 from buscadence.ml.tuning import CrossValidation
 from buscadence.queries import models
@@ -136,3 +139,26 @@ def test_only_the_split_by_row_shares_routes(spark, odd_dir):
     assert (by_route.n_test_rows, by_route.n_shared_routes) == ((bands.split == "teste").sum(), 0)
     assert (by_row.n_test_rows, by_row.n_train_rows) == (-(-len(bands) // 4), len(bands) * 3 // 4)
     assert by_row.n_shared_routes > 40 and min(by_route.test_r2, by_row.test_r2) > 0.7
+
+
+@pytest.mark.parametrize(
+    ("algorithm", "parameters"),
+    [("boosting", {"trees": 3}), ("arvore", {"max_depth": 4}), ("floresta", {"trees": 3, "max_depth": 4})],
+)
+def test_large_fits_grow_the_same_trees_from_half_as_many_slots(spark, tmp_path, algorithm, parameters):
+    rows = spark.range(2000).selectExpr(
+        "id",
+        "id % 5 AS x",
+        "if(id < 10, 'rare', string(nullif(id % 8, 0))) AS kind",
+        "string(id div 8 % 2) AS side",
+        "exp(id % 5 / 7 + sin(id % 8) + id div 8 % 2 + if(id < 10, 3, 0) + sin(id) / 9) AS y",
+    )
+    settings = Settings(features=FeatureSpec(("x",), ("kind", "side"), "y", ("id",)))
+    plain = fit_model(rows, algorithm, parameters, settings)
+    with mock.patch.object(algorithms, "_FEWEST_ROWS_TO_PAIR_SLOTS", 2000):
+        fitted = fit_model(rows, algorithm, parameters, settings)
+    save_model(spark, fitted, ModelCard(algorithm, parameters), str(tmp_path))
+    paired = load_model(spark, str(tmp_path))
+    assert [Boosting.regressor_of(model).numFeatures for model in (plain, paired)] == [12, 7]
+    scored = rows.union(rows.where("kind = 'rare'").withColumn("kind", F.lit("unseen")))
+    assert_same_rows(paired.transform(scored).collect(), plain.transform(scored).collect())
