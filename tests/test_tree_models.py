@@ -5,12 +5,14 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from buscadence.jobs.train import train, tune
 from buscadence.ml import algorithms
 from buscadence.ml.algorithms import ALGORITHMS, Boosting, algorithm_named
 from buscadence.ml.early_stopping import stopping_point
+from buscadence.ml.encoding import VECTOR, fit_encoding
 from buscadence.ml.model import ModelCard, fit_model, load_card, load_model, save_model
 from buscadence.ml.splits import training_side
 from buscadence.ml.tuning import CrossValidation
@@ -162,3 +164,11 @@ def test_large_fits_grow_the_same_trees_from_half_as_many_slots(spark, tmp_path,
     assert [Boosting.regressor_of(model).numFeatures for model in (plain, paired)] == [12, 7]
     scored = rows.union(rows.where("kind = 'rare'").withColumn("kind", F.lit("unseen")))
     assert_same_rows(paired.transform(scored).collect(), plain.transform(scored).collect())
+
+
+def test_a_deep_tree_is_not_sent_with_every_job_and_is_the_same_tree(bands):
+    learner = algorithms.DecisionTree(bands, fit_encoding(bands, DEFAULTS.features, 20), DEFAULTS)
+    tree = learner.regressor_of(learner.fit())
+    stock = DecisionTreeRegressor(featuresCol=VECTOR, labelCol=algorithms.LABEL, maxDepth=30, maxBins=255, seed=42)
+    assert tree.getCacheNodeIds() and tree.depth > 8
+    assert tree.toDebugString.splitlines()[1:] == stock.fit(learner.vectors).toDebugString.splitlines()[1:]
