@@ -172,3 +172,22 @@ def test_a_deep_tree_is_not_sent_with_every_job_and_is_the_same_tree(bands):
     stock = DecisionTreeRegressor(featuresCol=VECTOR, labelCol=algorithms.LABEL, maxDepth=30, maxBins=255, seed=42)
     assert tree.getCacheNodeIds() and tree.depth > 8
     assert tree.toDebugString.splitlines()[1:] == stock.fit(learner.vectors).toDebugString.splitlines()[1:]
+
+
+def test_a_search_runs_no_more_fits_at_once_than_memory_holds(spark, bands):
+    settings = DEFAULTS.with_training(folds=2, grids={"boosting": {"trees": [1, 2]}})
+    folds, run = CrossValidation(training_side(bands), settings), Boosting._run
+    expected, running, crowds = [score.fold_mae_s for score in folds.search("boosting")], [], []
+
+    def watched(learner, regressor):
+        running.append(regressor)
+        fitted = run(learner, regressor)
+        crowds.append(len(running))
+        running.remove(regressor)
+        return fitted
+
+    room_for_one = folds.rows.count() // spark.sparkContext.defaultParallelism + 1
+    with mock.patch.object(algorithms, "_CACHED_ROWS_PER_CORE", room_for_one):
+        with mock.patch.object(Boosting, "_run", watched):
+            assert_same_rows([score.fold_mae_s for score in folds.search("boosting")], expected)
+    assert crowds == [1, 1, 1, 1]
