@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from buscadence.functions import labels
 from buscadence.functions.geo import haversine_km
 from buscadence.functions.parsing import number, sequence_number, service_seconds
-from buscadence.operators.joins import skew_join
+from buscadence.operators.joins import lookup_join, skew_join
 from buscadence.plans.stops import routes_per_stop
-from buscadence.runtime import materialize
+from buscadence.runtime import in_small_tasks, materialize, materialize_counted
 from buscadence.settings import City
 from buscadence.sources.gtfs import ROUTE, SHAPE, STOP, TRIP, Timetables
 
@@ -45,6 +45,8 @@ PROFILE_COLUMNS = (
     *LABEL_COLUMNS,
 )
 
+MAX_BROADCAST_STOPS = 1_000_000
+
 
 def parse_visits(stop_times: DataFrame) -> DataFrame:
     """Stop visits with a numeric sequence and an arrival in seconds, each null if malformed."""
@@ -70,10 +72,10 @@ def trip_attributes(stop_times: DataFrame) -> DataFrame:
         F.col("stop_sequence").isNotNull() & F.col("stop_id").isNotNull(),
         F.struct("stop_sequence", "stop_id"),
     )
+    visits = parse_visits(stop_times).where(F.col("trip_id").isNotNull())
     # Aggregating structs makes Spark sort by the keys, which is much faster when a hash leads them.
     return (
-        parse_visits(stop_times)
-        .where(F.col("trip_id").isNotNull())
+        in_small_tasks(visits, TRIP, stop_times.count())
         .groupBy(F.xxhash64(*TRIP).alias("_sort_prefix"), *TRIP)
         .agg(
             F.count("*").alias("n_stops"),
@@ -108,7 +110,7 @@ def weighted_stops(matches: DataFrame) -> DataFrame:
 
 def visits_to(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """The trips that visit each row of ``stops``, once per visit, with that row's columns."""
-    return skew_join(stop_times.select(*TRIP, "stop_id").where(F.col("trip_id").isNotNull()), stops, STOP)
+    return _join_by_stop(stop_times.select(*TRIP, "stop_id").where(F.col("trip_id").isNotNull()), stops, "inner")
 
 
 def with_corridor_coverage(attributes: DataFrame, weighted: DataFrame) -> DataFrame:
@@ -189,3 +191,11 @@ def trip_profiles(trips: DataFrame, timetables: Timetables, matches: DataFrame,
         .transform(with_labels, timetables.routes)
         .select(*PROFILE_COLUMNS)
     )
+
+
+def _join_by_stop(visits: DataFrame, stops: DataFrame, how: str) -> DataFrame:
+    """The visits are never sorted, and not even shuffled if a count shows that the ``stops`` are few."""
+    stops, n_stops = materialize_counted(stops)
+    if n_stops <= MAX_BROADCAST_STOPS:
+        return skew_join(visits, F.broadcast(stops), STOP, how)
+    return lookup_join(visits, stops, STOP, how)
