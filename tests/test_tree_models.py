@@ -191,3 +191,9 @@ def test_a_search_runs_no_more_fits_at_once_than_memory_holds(spark, bands):
         with mock.patch.object(Boosting, "_run", watched):
             assert_same_rows([score.fold_mae_s for score in folds.search("boosting")], expected)
     assert crowds == [1, 1, 1, 1]
+
+
+def test_boosting_tasks_stop_growing_with_the_rows(spark, bands):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = [Boosting.arrange(bands, n * cores, DEFAULTS).rdd.getNumPartitions() for n in (250_000, 700_000)]
+    assert tasks == [cores, 3 * cores]
