@@ -59,11 +59,16 @@ def parse_visits(stop_times: DataFrame) -> DataFrame:
 
 
 def tag_visits(stop_times: DataFrame, trips: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every visit with its route and corridor. An unknown stop counts as outside any corridor."""
-    visits = parse_visits(stop_times)
-    routed = skew_join(visits, trips.select(*TRIP, "route_id"), TRIP, "left")
-    tagged = skew_join(routed, matches.select(*STOP, "in_corridor", "corridor_name"), STOP, "left")
-    return tagged.fillna({"in_corridor": False}).select(*visits.columns, "route_id", "in_corridor", "corridor_name")
+    """Every visit with its route and corridor. An unknown stop counts as outside any corridor.
+
+    So does a stop that is listed once and lies off the corridors, and only the few others are looked up.
+    """
+    visits, listings = parse_visits(stop_times), materialize(matches.select(*STOP, "in_corridor", "corridor_name"))
+    is_unusual = F.bool_or(F.col("in_corridor") | F.col("corridor_name").isNotNull()) | (F.count("*") > 1)
+    unusual = listings.groupBy(*STOP).agg(is_unusual.alias("unusual")).where("unusual").select(*STOP)
+    tagged = _join_by_stop(visits, lookup_join(listings, unusual, STOP, "left_semi"), "left")
+    routed = lookup_join(tagged, trips.select(*TRIP, "route_id"), TRIP, "left")
+    return routed.fillna({"in_corridor": False}).select(*visits.columns, "route_id", "in_corridor", "corridor_name")
 
 
 def trip_attributes(stop_times: DataFrame) -> DataFrame:
