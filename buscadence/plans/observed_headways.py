@@ -32,7 +32,7 @@ def observed_headways(polls: DataFrame, timetables: Timetables, tracking: Tracki
     """
     keys = [*LINE, *TIME_SLOT]
     interval = F.col("interval_s")
-    observed = (
+    observed = materialize(
         intervals(passages(polls, timetables, tracking))
         .groupBy(*keys)
         .agg(
@@ -42,7 +42,8 @@ def observed_headways(polls: DataFrame, timetables: Timetables, tracking: Tracki
             F.try_divide(F.avg(interval * interval), 2 * F.avg(interval)).alias("mean_wait_s"),
         )
     )
-    return observed.join(scheduled_headways(timetables), keys, "left").withColumn(
+    scheduled = scheduled_headways(timetables, observed.select(*LINE).distinct())
+    return observed.join(scheduled, keys, "left").withColumn(
         "headway_ratio", F.try_divide("observed_headway_s", "scheduled_headway_s")
     )
 
@@ -75,12 +76,12 @@ def intervals(passed: DataFrame) -> DataFrame:
     ).dropna(subset=["interval_s"])
 
 
-def scheduled_headways(timetables: Timetables) -> DataFrame:
-    """The scheduled seconds per departure in each slot, over all bands that run in it."""
+def scheduled_headways(timetables: Timetables, lines: DataFrame | None = None) -> DataFrame:
+    """The scheduled seconds per departure in each slot of the ``lines``, over all bands that run in it."""
     day_class = F.when(F.col("weekday") == 6, "S").when(F.col("weekday") == 7, "D").otherwise("U")
     seconds = F.sum(F.col("departures") * F.col("headway_s"))
     return (
-        weekly_schedule(timetables)
+        weekly_schedule(timetables, lines)
         .groupBy(*LINE, day_class.alias("day_class"), "clock_hour")
         .agg((seconds / F.sum("departures")).alias("scheduled_headway_s"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buscadence.functions import labels
 from buscadence.functions.parsing import number, service_seconds
-from buscadence.operators.joins import fact_join
+from buscadence.operators.joins import fact_join, lookup_join
 from buscadence.sources.gtfs import LINE, TRIP, Timetables
 from buscadence.sources.tables import require_columns
 
@@ -22,15 +22,18 @@ def trips_by_line(timetables: Timetables) -> DataFrame:
     return routed.withColumn("direction", labels.direction_label(F.col("direction_id")))
 
 
-def weekly_schedule(timetables: Timetables) -> DataFrame:
+def weekly_schedule(timetables: Timetables, lines: DataFrame | None = None) -> DataFrame:
     """``departures`` and ``headway_s`` per line, ``weekday`` (1 is Monday) and ``clock_hour`` with any service.
 
     A band counts in every hour that it overlaps, for the seconds that it does. Times past 24:00 fall on
-    the next day, and Sunday night on Monday. Repeated trips and bands change nothing.
+    the next day, and Sunday night on Monday. Repeated trips and bands change nothing. Given distinct
+    ``lines``, only those are worked out.
     """
     service = F.col("service_id")
     served = sum(F.when(service.contains(letter), bits).otherwise(0) for letter, bits in _WEEKDAY_BITS.items())
     known = trips_by_line(timetables).where(service.isin(*labels.DAY_TYPES))
+    if lines is not None:
+        known = lookup_join(known, lines, LINE, "left_semi")
     runs = known.groupBy(*LINE, "trip_id").agg(F.bit_or(served).alias("days"))
 
     hour, start, end = F.col("hour"), F.col("start_s"), F.col("end_s")
