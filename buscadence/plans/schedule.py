@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from buscadence.functions import labels
 from buscadence.functions.parsing import number, service_seconds
 from buscadence.operators.joins import fact_join, lookup_join
+from buscadence.runtime import in_small_tasks, materialize_counted, tasks_for
 from buscadence.sources.gtfs import LINE, TRIP, Timetables
 from buscadence.sources.tables import require_columns
 
@@ -38,18 +39,23 @@ def weekly_schedule(timetables: Timetables, lines: DataFrame | None = None) -> D
 
     hour, start, end = F.col("hour"), F.col("start_s"), F.col("end_s")
     overlap_s = F.least(end, (hour + 1) * _HOUR_S) - F.greatest(start, hour * _HOUR_S)
-    # Days that share a timetable stay together until the bands have been summed by hour.
+    first, last = F.floor(start / _HOUR_S), F.floor((end - 1) / _HOUR_S)
+    bands, _, n_hours = materialize_counted(_bands(timetables), F.sum(last - first + 1))
+    # Days that share a timetable stay together until the bands have been summed by hour. One shuffle serves
+    # both sums, so the rows of single days are never shuffled; it is sized for seven of them per hour.
     hours = (
-        fact_join(_bands(timetables), runs, TRIP)
-        .withColumn("hour", F.explode(F.sequence(F.floor(start / _HOUR_S), F.floor((end - 1) / _HOUR_S))))
-        .groupBy(*LINE, "days", "hour")
-        .agg(F.sum(overlap_s).alias("seconds"), F.sum(overlap_s / F.col("headway_s")).alias("departures"))
+        fact_join(bands, runs, TRIP)
+        .withColumn("hour", F.explode(F.sequence(first, last)))
+        .withColumns({"clock_hour": (hour % 24).cast("int"), "seconds": overlap_s})
+        .repartition(tasks_for(bands.sparkSession, 7 * (n_hours or 0)), *LINE, "clock_hour")
+        .groupBy(*LINE, "clock_hour", "days", "hour")
+        .agg(F.sum("seconds").alias("seconds"), F.sum(F.col("seconds") / F.col("headway_s")).alias("departures"))
     )
     weekday = ((F.col("day") + F.floor(hour / 24)) % 7 + 1).cast("int").alias("weekday")
     return (
         hours.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .where(F.bit_get("days", "day") == 1)
-        .groupBy(*LINE, weekday, (hour % 24).cast("int").alias("clock_hour"))
+        .groupBy(*LINE, weekday, "clock_hour")
         .agg(F.sum("departures").alias("departures"), (F.sum("seconds") / F.sum("departures")).alias("headway_s"))
     )
 
@@ -61,4 +67,5 @@ def _bands(timetables: Timetables) -> DataFrame:
         service_seconds(F.col("end_time")).alias("end_s"),
         number(F.col("headway_secs")).alias("headway_s"),
     )
-    return parsed.where("headway_s > 0 AND start_s < end_s").distinct()
+    valid = parsed.where("headway_s > 0 AND start_s < end_s")
+    return in_small_tasks(valid, TRIP, timetables.frequencies.count()).distinct()
