@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buscadence.functions.parsing import is_number
-from buscadence.operators.joins import skew_join
+from buscadence.operators.joins import lookup_join
 from buscadence.operators.ranking import top_k_per_group
 from buscadence.operators.spatial import nearest_within_radius
+from buscadence.runtime import in_small_tasks
 from buscadence.settings import DEFAULTS
 from buscadence.sources.gtfs import STOP, TRIP
 
@@ -50,7 +51,8 @@ def routes_per_stop(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 
     The distinct count shuffles by stop and route, so a busy terminal is spread over many tasks.
     """
-    visits = _visits_with_routes(stop_times, trips)
+    visits = _visits_with_routes(stop_times, trips).select(*STOP, "route_id")
+    visits = in_small_tasks(visits, visits.columns, stop_times.count())
     return visits.groupBy(*STOP).agg(F.count_distinct("route_id").alias("n_routes"))
 
 
@@ -78,4 +80,4 @@ def transfer_hubs(route_counts: DataFrame, stops: DataFrame, matches: DataFrame,
 
 def _visits_with_routes(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     visits = stop_times.where(F.col("stop_id").isNotNull()).select(*TRIP, "stop_id")
-    return skew_join(visits, trips.select(*TRIP, "route_id").dropna().distinct(), TRIP, "left")
+    return lookup_join(visits, trips.select(*TRIP, "route_id").dropna().distinct(), TRIP, "left")
