@@ -197,3 +197,12 @@ def test_boosting_tasks_stop_growing_with_the_rows(spark, bands):
     cores = spark.sparkContext.defaultParallelism
     tasks = [Boosting.arrange(bands, n * cores, DEFAULTS).rdd.getNumPartitions() for n in (250_000, 700_000)]
     assert tasks == [cores, 3 * cores]
+
+
+def test_a_forest_on_many_rows_stores_no_node_per_row_and_is_the_same_forest(bands):
+    learner = algorithms.RandomForest(bands, fit_encoding(bands, DEFAULTS.features, 20), DEFAULTS)
+    walked = learner.fit(trees=3, max_depth=3)
+    with mock.patch.object(algorithms, "_MOST_TRACKED_ROWS_PER_LEAF", learner.encoding.n_rows):
+        tracked = learner.fit(trees=3, max_depth=3)
+    assert [learner.regressor_of(model).getCacheNodeIds() for model in (walked, tracked)] == [False, True]
+    assert_same_rows(walked.transform(bands).collect(), tracked.transform(bands).collect())
