@@ -9,7 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from buscadence.jobs.train import train, tune
-from buscadence.ml import algorithms
+from buscadence.ml import algorithms, experiments
 from buscadence.ml.algorithms import ALGORITHMS, Boosting, algorithm_named
 from buscadence.ml.early_stopping import stopping_point
 from buscadence.ml.encoding import VECTOR, fit_encoding
@@ -206,3 +206,20 @@ def test_a_forest_on_many_rows_stores_no_node_per_row_and_is_the_same_forest(ban
         tracked = learner.fit(trees=3, max_depth=3)
     assert [learner.regressor_of(model).getCacheNodeIds() for model in (walked, tracked)] == [False, True]
     assert_same_rows(walked.transform(bands).collect(), tracked.transform(bands).collect())
+
+
+def test_split_schemes_take_turns_when_memory_holds_only_one_fit(spark, bands):
+    steps = []
+
+    def watched(training, algorithm, settings):
+        steps.append("begun")
+        model = fit_model(training, algorithm, {"trees": 1}, settings)
+        steps.append("ended")
+        return model
+
+    room_for_one = bands.count() // spark.sparkContext.defaultParallelism
+    with mock.patch.object(algorithms, "_CACHED_ROWS_PER_CORE", room_for_one):
+        with mock.patch.object(experiments, "fit_model", watched):
+            compared = experiments.compare_split_schemes(bands.drop("split"), "band_id")
+    assert steps == ["begun", "ended"] * 2
+    assert sorted(row.scheme for row in compared.collect()) == ["route", "row"]
