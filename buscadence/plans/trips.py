@@ -143,13 +143,14 @@ def with_endpoints(trips: DataFrame, route_counts: DataFrame, placed: DataFrame,
     """Add for ``origin_stop`` and ``dest_stop`` their position, routes and distance to the city center.
 
     ``route_counts`` needs to cover only the :func:`terminals`, which are few. An end that is not among the
-    ``placed`` stops gets nulls, for its route count too.
+    ``placed`` stops gets nulls, for its route count too. The trips are not sorted, since all those of a busy
+    terminal reach the same task.
     """
-    ends = skew_join(placed.select(*STOP, "stop_lat", "stop_lon"), route_counts, STOP)
+    ends = lookup_join(placed.select(*STOP, "stop_lat", "stop_lon"), route_counts, STOP)
     center = F.lit(city.center_lat), F.lit(city.center_lon)
     for end in ("origin", "dest"):
         described = ends.toDF("feed_id", f"{end}_stop", f"{end}_lat", f"{end}_lon", f"{end}_routes")
-        trips = skew_join(trips, described, ["feed_id", f"{end}_stop"], "left").withColumn(
+        trips = lookup_join(trips, described, ["feed_id", f"{end}_stop"], "left").withColumn(
             f"{end}_center_km", haversine_km(F.col(f"{end}_lat"), F.col(f"{end}_lon"), *center)
         )
     return trips
@@ -157,7 +158,7 @@ def with_endpoints(trips: DataFrame, route_counts: DataFrame, placed: DataFrame,
 
 def with_labels(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the route's names, and the operating area, line type, day type and direction."""
-    named = skew_join(trips, routes.select(*ROUTE, *NAME_COLUMNS), ROUTE, "left")
+    named = lookup_join(trips, routes.select(*ROUTE, *NAME_COLUMNS), ROUTE, "left")
     code = labels.route_code(F.col("route_short_name"), F.col("route_id"))
     return named.withColumn("_code", code).select(
         *named.columns,
@@ -189,9 +190,9 @@ def trip_profiles(trips: DataFrame, timetables: Timetables, matches: DataFrame,
     notable = terminals(measured).unionByName(weighted_stops(matches), allowMissingColumns=True)
     visits = materialize(visits_to(timetables.stop_times, notable))
     return (
-        with_endpoints(measured, routes_per_stop(visits.where("is_terminal"), timetables.trips), matches, city)
-        .transform(with_corridor_coverage, visits.where(F.col("is_terminal").isNull()))
-        .transform(skew_join, shape_lengths(timetables.shapes), SHAPE, "left")
+        with_corridor_coverage(measured, visits.where(F.col("is_terminal").isNull()))
+        .transform(with_endpoints, routes_per_stop(visits.where("is_terminal"), timetables.trips), matches, city)
+        .transform(lookup_join, shape_lengths(timetables.shapes), SHAPE, "left")
         .transform(with_ratios)
         .transform(with_labels, timetables.routes)
         .select(*PROFILE_COLUMNS)
