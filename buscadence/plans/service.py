@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from buscadence.functions import labels
 from buscadence.functions.parsing import checked_service_seconds, is_number, is_service_time
-from buscadence.operators.joins import fact_join, skew_join
+from buscadence.operators.joins import fan_out_join, skew_join
 from buscadence.plans.stops import match_corridors
 from buscadence.plans.trips import trip_profiles
 from buscadence.settings import DEFAULTS, City
@@ -51,7 +51,7 @@ def candidate_bands(timetables: Timetables, matches: DataFrame, city: City = DEF
     """
     banded = skew_join(timetables.trips, timetables.frequencies.select(*TRIP).distinct(), TRIP, "left_semi")
     profiles = trip_profiles(banded, timetables, matches, city)
-    return fact_join(profiles, frequency_bands(timetables.frequencies), TRIP)
+    return fan_out_join(profiles, frequency_bands(timetables.frequencies), TRIP)
 
 
 def plausibility_rules() -> dict[str, Column]:
