@@ -223,3 +223,17 @@ def test_split_schemes_take_turns_when_memory_holds_only_one_fit(spark, bands):
             compared = experiments.compare_split_schemes(bands.drop("split"), "band_id")
     assert steps == ["begun", "ended"] * 2
     assert sorted(row.scheme for row in compared.collect()) == ["route", "row"]
+
+
+def test_large_fits_get_even_tasks_with_the_bands_of_a_route_side_by_side(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 50000, NULL, id % 1000) AS route", "id % 7 AS position", "1D AS y")
+    settings = Settings(features=FeatureSpec(("position",), (), "y", ("route",)))
+    laid_out, again = (
+        Boosting.arrange(table, 100_000, settings).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+        for table in (rows, rows.repartition(3))
+    )
+    pd.testing.assert_frame_equal(laid_out, again)
+    given = rows.toArrow().to_pandas().fillna(-1)
+    assert laid_out[rows.columns].fillna(-1).value_counts().to_dict() == given.value_counts().to_dict()
+    assert laid_out.route.fillna(-1).diff().ne(0).sum() < 1_500
+    assert np.ptp(laid_out.task.value_counts()) <= 256
