@@ -237,3 +237,18 @@ def test_large_fits_get_even_tasks_with_the_bands_of_a_route_side_by_side(spark)
     assert laid_out[rows.columns].fillna(-1).value_counts().to_dict() == given.value_counts().to_dict()
     assert laid_out.route.fillna(-1).diff().ne(0).sum() < 1_500
     assert np.ptp(laid_out.task.value_counts()) <= 256
+
+
+def fitted_in_both_layouts(spark, early_stopping):
+    """The predictions of a small boosted model, with its rows laid out as few and as many would be."""
+    rows = spark.range(2000).selectExpr("id div 20 AS route", "id % 20 AS hour", "sin(id div 20) AS length")
+    rows = rows.selectExpr("*", "exp(sin(hour) + length + sin(route * hour) / 9) AS y")
+    settings = Settings(features=FeatureSpec(("hour", "length"), (), "y", ("route",)))
+    for fewest in (2001, 2000):
+        with mock.patch.object(algorithms, "_FEWEST_ROWS_TO_ORDER", fewest):
+            model = fit_model(rows, "boosting", {"trees": 3}, settings.with_training(early_stopping=early_stopping))
+        yield model.transform(rows).collect()
+
+
+def test_boosting_predicts_the_same_from_rows_in_route_order(spark):
+    assert_same_rows(*fitted_in_both_layouts(spark, early_stopping=False))
