@@ -252,3 +252,7 @@ def fitted_in_both_layouts(spark, early_stopping):
 
 def test_boosting_predicts_the_same_from_rows_in_route_order(spark):
     assert_same_rows(*fitted_in_both_layouts(spark, early_stopping=False))
+
+
+def test_early_stopping_predicts_the_same_from_rows_in_route_order(spark):
+    assert_same_rows(*fitted_in_both_layouts(spark, early_stopping=True))
