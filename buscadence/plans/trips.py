@@ -14,7 +14,7 @@ from buscadence.functions.geo import haversine_km
 from buscadence.functions.parsing import number, sequence_number, service_seconds
 from buscadence.operators.joins import lookup_join, skew_join
 from buscadence.plans.stops import routes_per_stop
-from buscadence.runtime import in_small_tasks, materialize, materialize_counted
+from buscadence.runtime import in_small_tasks, materialize, materialize_counted, sum_in_small_tasks
 from buscadence.settings import City
 from buscadence.sources.gtfs import ROUTE, SHAPE, STOP, TRIP, Timetables
 
@@ -118,20 +118,18 @@ def visits_to(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     return _join_by_stop(stop_times.select(*TRIP, "stop_id").where(F.col("trip_id").isNotNull()), stops, "inner")
 
 
-def with_corridor_coverage(attributes: DataFrame, weighted: DataFrame) -> DataFrame:
+def with_corridor_coverage(attributes: DataFrame, weighted: DataFrame, n_weighted: int = 0) -> DataFrame:
     """Add to :func:`trip_attributes` the share of visits on a corridor, and the most visited corridor.
 
     A visit counts once per listing of its stop, and once if the stop is unknown. Most stops are
     listed once and lie off the corridors; their visits are already in ``n_stops``, so ``weighted``
-    holds only the visits to :func:`weighted_stops`.
+    holds only the visits to :func:`weighted_stops`. Their rough number, ``n_weighted``, sizes the tasks.
     """
-    sums = [F.sum("inside").alias("inside"), F.sum("surplus").alias("surplus")]
+    amounts = ["inside", "surplus"]
+    by_corridor = sum_in_small_tasks(weighted.select(*TRIP, "corridor_name", *amounts), TRIP, amounts, n_weighted)
     most_visited = F.when(F.col("corridor_name").isNotNull(), F.struct(-F.col("inside"), "corridor_name"))
-    tallies = (
-        weighted.groupBy(*TRIP, "corridor_name")
-        .agg(*sums)
-        .groupBy(*TRIP)
-        .agg(*sums, F.min(most_visited)["corridor_name"].alias("main_corridor"))
+    tallies = by_corridor.groupBy(*TRIP).agg(
+        *(F.sum(name).alias(name) for name in amounts), F.min(most_visited)["corridor_name"].alias("main_corridor")
     )
     share = F.coalesce(F.col("inside") / (F.col("n_stops") + F.col("surplus")), F.lit(0.0))
     return skew_join(attributes, tallies, TRIP, "left").select(
@@ -188,9 +186,10 @@ def trip_profiles(trips: DataFrame, timetables: Timetables, matches: DataFrame,
     """
     measured = materialize(skew_join(trips.select(*TRIP_COLUMNS), trip_attributes(timetables.stop_times), TRIP))
     notable = terminals(measured).unionByName(weighted_stops(matches), allowMissingColumns=True)
-    visits = materialize(visits_to(timetables.stop_times, notable))
+    is_weighted = F.col("is_terminal").isNull()
+    visits, _, n_weighted = materialize_counted(visits_to(timetables.stop_times, notable), F.count_if(is_weighted))
     return (
-        with_corridor_coverage(measured, visits.where(F.col("is_terminal").isNull()))
+        with_corridor_coverage(measured, visits.where(is_weighted), n_weighted)
         .transform(with_endpoints, routes_per_stop(visits.where("is_terminal"), timetables.trips), matches, city)
         .transform(lookup_join, shape_lengths(timetables.shapes), SHAPE, "left")
         .transform(with_ratios)

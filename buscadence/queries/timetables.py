@@ -57,7 +57,7 @@ def corridor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's share of visits on a corridor, and its main corridor."""
     feeds, matches = _feeds_and_matches(spark, data_dir)
     weighted = trips.visits_to(feeds.stop_times, trips.weighted_stops(matches))
-    covered = trips.with_corridor_coverage(trips.trip_attributes(feeds.stop_times), weighted)
+    covered = trips.with_corridor_coverage(trips.trip_attributes(feeds.stop_times), weighted, feeds.stop_times.count())
     return covered.select(*TRIP, *trips.COVERAGE_COLUMNS)
 
 
