@@ -186,10 +186,10 @@ def trip_profiles(trips: DataFrame, timetables: Timetables, matches: DataFrame,
     """
     measured = materialize(skew_join(trips.select(*TRIP_COLUMNS), trip_attributes(timetables.stop_times), TRIP))
     notable = terminals(measured).unionByName(weighted_stops(matches), allowMissingColumns=True)
-    is_weighted = F.col("is_terminal").isNull()
-    visits, _, n_weighted = materialize_counted(visits_to(timetables.stop_times, notable), F.count_if(is_weighted))
+    visits = materialize(visits_to(timetables.stop_times, notable))
+    weighted = visits.where(F.col("is_terminal").isNull())
     return (
-        with_corridor_coverage(measured, visits.where(is_weighted), n_weighted)
+        with_corridor_coverage(measured, weighted, weighted.count())
         .transform(with_endpoints, routes_per_stop(visits.where("is_terminal"), timetables.trips), matches, city)
         .transform(lookup_join, shape_lengths(timetables.shapes), SHAPE, "left")
         .transform(with_ratios)
