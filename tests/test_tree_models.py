@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from buscadence.jobs.train import train, tune
+from buscadence.jobs import evaluate
+from buscadence.jobs.train import TrainedModel, train, tune
 from buscadence.ml import algorithms, experiments
 from buscadence.ml.algorithms import ALGORITHMS, Boosting, algorithm_named
 from buscadence.ml.early_stopping import stopping_point
@@ -18,9 +19,12 @@ from buscadence.ml.splits import training_side
 from buscadence.ml.tuning import CrossValidation
 from buscadence.queries import models
 from buscadence.queries.inputs import split_history
+from buscadence.runtime import materialize, short_methods
 from buscadence.settings import DEFAULTS, FeatureSpec, Settings
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
+
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 @pytest.fixture(scope="module")
@@ -256,3 +260,35 @@ def test_boosting_predicts_the_same_from_rows_in_route_order(spark):
 
 def test_early_stopping_predicts_the_same_from_rows_in_route_order(spark):
     assert_same_rows(*fitted_in_both_layouts(spark, early_stopping=True))
+
+
+def with_method_limits(module, work):
+    """The result of ``work``, and the limits on generated methods under which ``module`` stored rows for it."""
+    limits = []
+
+    def watched(rows):
+        limits.append(rows.sparkSession.conf.get(METHOD_LIMIT))
+        return materialize(rows)
+
+    with mock.patch.object(module, "materialize", watched):
+        return work(), limits
+
+
+def test_a_session_keeps_its_own_method_limit_and_a_failure_leaves_none_behind(spark):
+    with pytest.raises(ZeroDivisionError), short_methods(spark):
+        raise ZeroDivisionError
+    assert spark.conf.get(METHOD_LIMIT, None) is None
+    other = spark.newSession()
+    with configured(other, {METHOD_LIMIT: "9000"}):
+        with short_methods(other):
+            assert other.conf.get(METHOD_LIMIT) == "9000"
+        assert other.conf.get(METHOD_LIMIT) == "9000"
+
+
+def test_a_model_is_assessed_the_same_by_methods_that_the_jvm_compiles(bands):
+    model = fit_model(training_side(bands), "boosting", {"trees": 2})
+    trained = TrainedModel(model, ModelCard("boosting", {}), bands)
+    results, limits = with_method_limits(evaluate, lambda: evaluate.assess(trained))
+    assert limits == ["8000"] * 3
+    fused = evaluate.permutation_importance(model, bands.where("split = 'teste'"))
+    assert_same_rows(results.importance.collect(), fused.collect())
