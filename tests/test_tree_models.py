@@ -274,6 +274,13 @@ def with_method_limits(module, work):
         return work(), limits
 
 
+def test_fitted_and_held_back_rows_are_encoded_by_methods_that_the_jvm_compiles(spark, bands):
+    settings = DEFAULTS.with_training(early_stopping=True, folds=2, grids={"boosting": {"trees": [1]}})
+    _, limits = with_method_limits(algorithms, lambda: tune(bands.drop("split"), settings))
+    # Two layouts, and the fitted and held-back vectors of each fold and of the refit.
+    assert limits == ["8000"] * 8 and spark.conf.get(METHOD_LIMIT, None) is None
+
+
 def test_a_session_keeps_its_own_method_limit_and_a_failure_leaves_none_behind(spark):
     with pytest.raises(ZeroDivisionError), short_methods(spark):
         raise ZeroDivisionError
