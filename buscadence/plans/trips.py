@@ -14,7 +14,7 @@ from buscadence.functions.geo import haversine_km
 from buscadence.functions.parsing import number, sequence_number, service_seconds
 from buscadence.operators.joins import lookup_join, skew_join
 from buscadence.plans.stops import routes_per_stop
-from buscadence.runtime import in_small_tasks, materialize, materialize_counted, sum_in_small_tasks
+from buscadence.runtime import count_copies, in_small_tasks, materialize, materialize_counted, sum_in_small_tasks
 from buscadence.settings import City
 from buscadence.sources.gtfs import ROUTE, SHAPE, STOP, TRIP, Timetables
 
@@ -107,9 +107,13 @@ def terminals(trips: DataFrame) -> DataFrame:
 
 
 def weighted_stops(matches: DataFrame) -> DataFrame:
-    """What a visit adds at unusual stops: listings ``inside`` a corridor, and ``surplus`` listings."""
+    """What a visit adds at unusual stops: listings ``inside`` a corridor, and ``surplus`` listings.
+
+    Nearly every stop is listed once, so a task that counts listings holds about as many stops as it reads rows.
+    """
     inside = matches.where("in_corridor").groupBy(*STOP, "corridor_name").agg(F.count("*").alias("inside"))
-    repeated = matches.groupBy(*STOP).agg((F.count("*") - 1).alias("surplus")).where(F.col("surplus") > 0)
+    listings = count_copies(matches.select(*STOP), matches.count())
+    repeated = listings.where(F.col("n") > 1).select(*STOP, (F.col("n") - 1).alias("surplus"))
     return inside.unionByName(repeated, allowMissingColumns=True).fillna(0, ["inside", "surplus"])
 
 
